@@ -37,9 +37,9 @@ WEB_FIRMWARE = "WEB-1.0"
 LOG_ROW = ["id", "card_id", "direction", "device_serial", "ip_address", "firmware", "scanned_at"]
 
 
-def scan_outcomes(requests: DataFrame, workers: DataFrame) -> DataFrame:
-    """Every distinct request with its decoded fields, registry entry and outcome."""
-    d = lookup_worker(decoded_requests(requests), workers)
+def gate_requests(decoded: DataFrame, workers: DataFrame) -> DataFrame:
+    """Registry lookup and outcome for requests already split into their fields."""
+    d = lookup_worker(decoded, workers)
     outcome = (F.when(~F.col("parsed"), F.lit("malformed"))
                .when(F.col("card_id").isNull() | F.col("serial").isNull(), F.lit("missing_field"))
                .when(~F.col("registered"), F.lit("unregistered"))
@@ -49,6 +49,11 @@ def scan_outcomes(requests: DataFrame, workers: DataFrame) -> DataFrame:
     return d.withColumn("outcome", outcome)
 
 
+def scan_outcomes(requests: DataFrame, workers: DataFrame) -> DataFrame:
+    """Every distinct request with its decoded fields, registry entry and outcome."""
+    return gate_requests(decoded_requests(requests), workers)
+
+
 def punch_outcomes(punches: DataFrame, workers: DataFrame) -> DataFrame:
     """Every punch with its trimmed card, registry entry and outcome."""
     p = punches.withColumn("_sent_card", F.col("card_id")).withColumn("card_id", clean("card_id"))
@@ -125,3 +130,24 @@ def ingest_punches(punches: DataFrame, workers: DataFrame) -> DataFrame:
                     F.col("explicit_direction").alias("direction"),
                     F.col("log_serial").alias("device_serial"), F.col("log_ip").alias("ip_address"),
                     F.col("log_firmware").alias("firmware"), F.col("log_time").alias("scanned_at"))
+
+
+def admit_reads(requests: DataFrame, workers: DataFrame) -> DataFrame:
+    """Admission of reader-generated requests (card, in/out, serial, ip, fw as columns).
+
+    These come from the terminal itself, so they are always well formed and
+    always name a direction.
+    """
+    decoded = requests.select(
+        "event_id", "received_at", F.lit(True).alias("parsed"),
+        F.when(~blank("card_id"), F.col("card_id")).alias("card_id"),
+        F.when(~blank("serial"), F.col("serial")).alias("serial"), "ip", "fw",
+        F.upper("direction").alias("explicit_direction"), F.lit(False).alias("bad_direction"),
+        F.coalesce((F.length(F.rtrim("serial")) > 50) | (F.length(F.rtrim("ip")) > 45)
+                   | (F.length(F.rtrim("fw")) > 10), F.lit(False)).alias("too_long"))
+    g = gate_requests(decoded, workers)
+    ok = F.col("outcome") == "accepted"
+    return g.select("event_id", "received_at", "card_id", "outcome",
+                    F.when(ok, F.col("explicit_direction")).alias("direction"),
+                    F.when(ok, site_time("received_at")).alias("scanned_at"),
+                    "serial", "ip", "fw")

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 FIELDS = ("card_id", "direction", "serial", "ip", "fw")
 
 
-def _json_type(v: Column) -> Column:
-    """JSON type name of a VARIANT value: string, number, boolean, null, object, array."""
-    t = F.schema_of_variant(v)
-    return (F.when(v.isNull(), F.lit(None).cast("string"))
+def _json_type(v: str, schema: str) -> Column:
+    """JSON type name of a VARIANT column: string, number, boolean, null, object, array."""
+    t = F.col(schema)
+    return (F.when(F.col(v).isNull(), F.lit(None).cast("string"))
             .when(t == "STRING", F.lit("string"))
             .when(t == "BOOLEAN", F.lit("boolean"))
             .when(t == "VOID", F.lit("null"))
@@ -33,19 +33,26 @@ def parse_scan_bodies(requests: DataFrame, body: str = "body") -> DataFrame:
     surrounding white space allowed).  Field values are text: strings as sent,
     numbers in JSON spelling, ``true``/``false``, and NULL for JSON null or an
     absent key.  ``<field>_type`` holds the JSON type, NULL when absent.
+
+    Each intermediate VARIANT is a named column, parsed once per row; the
+    expressions that use it refer to it by name, which keeps the generated
+    code small.
     """
-    v = F.try_parse_json(F.col(body))
-    is_object = (F.schema_of_variant(v).startswith("OBJECT")
-                 & F.rtrim(F.col(body)).endswith("}"))
-    parsed = F.coalesce(is_object, F.lit(False))
-    out = requests.withColumn("_v", F.when(parsed, v)).withColumn("parsed", parsed)
+    out = requests.withColumn("_pv", F.try_parse_json(F.col(body)))
+    out = out.withColumn("parsed", F.coalesce(F.schema_of_variant("_pv").startswith("OBJECT")
+                                              & F.rtrim(F.col(body)).endswith("}"), F.lit(False)))
+    out = out.select("*", *[F.when(F.col("parsed"), F.try_variant_get("_pv", f"$.{f}", "variant"))
+                            .alias(f"_{f}_v") for f in FIELDS])
+    out = out.select("*", *[F.schema_of_variant(f"_{f}_v").alias(f"_{f}_s") for f in FIELDS])
+    cols = []
     for f in FIELDS:
-        fv = F.try_variant_get(F.col("_v"), f"$.{f}", "variant")
-        out = out.withColumn(f"{f}_type", _json_type(fv))
-        out = out.withColumn(f, F.try_variant_get(F.col("_v"), f"$.{f}", "string"))
-        out = out.withColumn(f"_{f}_num", F.when(F.col(f"{f}_type") == "number",
-                                                  F.try_variant_get(F.col("_v"), f"$.{f}", "double")))
-    return out.drop("_v")
+        cols += [_json_type(f"_{f}_v", f"_{f}_s").alias(f"{f}_type"),
+                 F.try_variant_get(f"_{f}_v", "$", "string").alias(f),
+                 F.when(F.col(f"_{f}_s") != "STRING", F.try_variant_get(f"_{f}_v", "$", "double"))
+                 .alias(f"_{f}_num")]
+    keep = [c for c in requests.columns if c not in FIELDS]
+    out = out.select(*keep, "parsed", *cols)
+    return out
 
 
 def _falsy(name: str) -> Column:
