@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from badgelog.session import checkpoint_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -23,18 +25,26 @@ def newest_first() -> list[Column]:
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position",
                   partitions: int | None = None) -> DataFrame:
-    """Add the exact 1-based rank of every row in ``order``, which must be total."""
+    """Add the exact 1-based rank of every row in ``order``, which must be total.
+
+    The range-partitioned, sorted and locally numbered rows are
+    checkpointed to the session's checkpoint folder before the partition
+    counts are taken.  Both the counts and the rows then read the same
+    partitions: recomputing a range partitioning could place its boundaries
+    differently, and a lost executor must not change any position.
+    """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # An explicit partition count keeps the partition numbering fixed: adaptive
-    # execution never merges partitions of a repartition with a given number.
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = (ranged.withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
+    numbered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                .withColumn("_mid", F.monotonically_increasing_id())
+                .checkpoint(eager=True))
+    tagged = (numbered.withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
               .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # One row per partition: the broadcast side is bounded by the partition count.
     out = tagged.join(F.broadcast(offsets), "_part")
     return (out.withColumn(name, (F.col("_offset") + F.col("_idx") + 1).cast("bigint"))
             .drop("_mid", "_part", "_idx", "_offset"))

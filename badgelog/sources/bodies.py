@@ -67,11 +67,11 @@ def _falsy(name: str) -> Column:
 def decoded_requests(requests: DataFrame) -> DataFrame:
     """Distinct request events with decoded fields and the flags admission needs.
 
-    Replayed envelopes (same ``event_id``) are copies and count once; the
-    de-duplication aggregates map-side, so heavily replayed ids do not
-    concentrate in one task.
+    Replayed envelopes (same ``event_id``) are exact copies and count once.
+    ``distinct`` runs as a hash aggregate with a map-side pre-aggregation, so
+    an envelope replayed many times is collapsed before the shuffle.
     """
-    distinct = requests.dropDuplicates(["event_id"])
+    distinct = requests.distinct()
     p = parse_scan_bodies(distinct)
     dtype = F.col("direction_type")
     explicit = F.when((dtype == "string") & F.upper(F.col("direction")).isin("IN", "OUT"),
