@@ -51,8 +51,11 @@ def parse_scan_bodies(requests: DataFrame, body: str = "body") -> DataFrame:
                  F.when(F.col(f"_{f}_s") != "STRING", F.try_variant_get(f"_{f}_v", "$", "double"))
                  .alias(f"_{f}_num")]
     keep = [c for c in requests.columns if c not in FIELDS]
-    out = out.select(*keep, "parsed", *cols)
-    return out
+    # The decoded fields leave through a generator.  Filters on them then stay
+    # above it; pushed below, they would repeat the JSON parse once for every
+    # reference to a decoded field.
+    decoded = F.inline(F.array(F.struct(F.col("parsed"), *cols)))
+    return out.select(*keep, decoded)
 
 
 def _falsy(name: str) -> Column:
