@@ -56,13 +56,19 @@ def alert_events(requests: DataFrame, workers: DataFrame, commands: DataFrame,
 def open_alerts(requests: DataFrame, workers: DataFrame, commands: DataFrame,
                 dismissals: DataFrame) -> DataFrame:
     """One row per open alert: id, serial, ip and time of its latest scan, and list position."""
+    return open_alerts_from(unknown_scans(requests, workers), accepted_registrations(workers, commands),
+                            dismissals)
+
+
+def open_alerts_from(unknown: DataFrame, registrations: DataFrame, dismissals: DataFrame) -> DataFrame:
+    """Open alerts from unknown scans, accepted registrations and dismissals."""
     ord_ = F.struct("received_at", "event_id")
-    regs = accepted_registrations(workers, commands).withColumn("_ord", ord_)
+    regs = registrations.withColumn("_ord", ord_)
     first_reg = regs.groupBy("card_id").agg(F.min("_ord").alias("_reg"))
     clears = (dismissals.select(clean("card_id").alias("card_id"), ord_.alias("_ord"))
               .unionByName(regs.select("card_id", "_ord"))
               .groupBy("card_id").agg(F.max("_ord").alias("_clear")))
-    scans = (unknown_scans(requests, workers).withColumn("_ord", ord_)
+    scans = (unknown.withColumn("_ord", ord_)
              .join(first_reg, "card_id", "left")
              .where(F.col("_reg").isNull() | (F.col("_ord") < F.col("_reg")))
              .join(clears, "card_id", "left")

@@ -74,8 +74,12 @@ def decoded_requests(requests: DataFrame) -> DataFrame:
     ``distinct`` runs as a hash aggregate with a map-side pre-aggregation, so
     an envelope replayed many times is collapsed before the shuffle.
     """
-    distinct = requests.distinct()
-    p = parse_scan_bodies(distinct)
+    return decode_fields(requests.distinct())
+
+
+def decode_fields(requests: DataFrame) -> DataFrame:
+    """The fields and flags admission needs, for requests that are already distinct."""
+    p = parse_scan_bodies(requests)
     dtype = F.col("direction_type")
     explicit = F.when((dtype == "string") & F.upper(F.col("direction")).isin("IN", "OUT"),
                       F.upper(F.col("direction")))

@@ -7,6 +7,7 @@ cannot change the types a job sees.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,12 @@ def read_stream(spark: SparkSession, name: str, location: str,
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(location, name))
+    path = table_path(location, name)
+    if os.path.isfile(path):
+        # The file source watches folders; a table stored as one file is read
+        # through a pattern that matches exactly that file.
+        path = path[:-1] + "[" + path[-1] + "]"
+    return reader.parquet(path)
 
 
 class Tables:
