@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from badgelog import schemas
@@ -36,7 +37,8 @@ def append_logs(rows: DataFrame, location: str) -> int:
     """
     spark = rows.sparkSession
     new = rows.select(*LOG_COLUMNS).withColumn("scan_date", F.to_date("scanned_at"))
-    reader = spark.read.schema(schemas.ATTENDANCE_LOGS.add("scan_date", "date"))
+    stored = T.StructType(schemas.ATTENDANCE_LOGS.fields + [T.StructField("scan_date", T.DateType())])
+    reader = spark.read.schema(stored)
     if _exists(reader, location):
         days = new.select("scan_date").distinct()
         have = (reader.parquet(location).join(days, "scan_date", "left_semi").select("id"))

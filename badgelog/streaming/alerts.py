@@ -23,7 +23,7 @@ from badgelog.sources.tables import Tables, read_stream
 from badgelog.streaming.common import latest_version, read_sink, run_folder, run_to_end, start
 
 EVENT_SCHEMA = ("event_id long, received_at timestamp_ntz, kind string, card_id string, serial string, "
-                "ip string, name string, surname string, status string, op string, batch long")
+                "ip string, name string, surname string, status string, op string")
 ALERT_SCHEMA = "card_id string, id string, serial string, ip string, timestamp string, position long"
 
 
@@ -58,8 +58,7 @@ def run_alerts_stream(spark: SparkSession, tables_dir: str, out_dir: str, once:
     workers = Tables(spark, tables_dir).workers
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.dropDuplicates(["event_id"]).withColumn("batch", F.lit(batch_id).cast("long")) \
-            .write.mode("overwrite").parquet(f"{out_dir}/events/batch={batch_id}")
+        batch.dropDuplicates(["event_id"]).write.mode("overwrite").parquet(f"{out_dir}/events/batch={batch_id}")
         log = (read_sink(spark, f"{out_dir}/events", EVENT_SCHEMA).where(F.col("batch") <= batch_id)
                .dropDuplicates(["event_id"]))
         alerts = alerts_from_log(log, workers)

@@ -27,7 +27,7 @@ def run_commands_stream(spark: SparkSession, tables_dir: str, out_dir: str, once
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.distinct().write.mode("overwrite").parquet(f"{out_dir}/commands/batch={batch_id}")
-        log = (read_sink(spark, f"{out_dir}/commands", schemas.WORKER_COMMANDS.add("batch", "long"))
+        log = (read_sink(spark, f"{out_dir}/commands", schemas.WORKER_COMMANDS)
                .where(F.col("batch") <= batch_id).drop("batch").dropDuplicates(["event_id"]))
         outcomes = reg.command_outcomes(workers, log)
         reg.apply_commands(workers, log, outcomes).write.mode("overwrite") \
