@@ -113,7 +113,11 @@ def ingest_scans(requests: DataFrame, workers: DataFrame, logs: DataFrame) -> Da
     Refused requests and resolved accepted ones are unioned rather than
     joined back, so the request set is never shuffled a second time.
     """
-    outcomes = scan_outcomes(requests, workers)
+    return ingest_from_outcomes(scan_outcomes(requests, workers), logs)
+
+
+def ingest_from_outcomes(outcomes: DataFrame, logs: DataFrame) -> DataFrame:
+    """``ingest_scans`` for requests that were already decoded and gated."""
     refused = outcomes.where(F.col("outcome") != "accepted").select(
         "event_id", "outcome", "card_id", F.lit(None).cast("string").alias("direction"),
         F.lit(None).cast("timestamp_ntz").alias("scanned_at"))

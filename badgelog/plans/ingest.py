@@ -112,14 +112,19 @@ def ingest_raw_reads_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_scan_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
     """Admit the request feed: write outcomes, quarantine bad bodies, append accepted rows.
 
-    Appending skips ids already in the log, so rerunning after a stop does
-    not log a request twice.  Unregistered requests are written as the input
-    of the unknown-card alert list.
+    The decoded and gated requests are written once (``decoded_requests``)
+    and every later step reads them, so each body is parsed once however
+    many outputs use it.  Appending skips ids already in the log, so
+    rerunning after a stop does not log a request twice.  Unregistered
+    requests are written as the input of the unknown-card alert list.
     """
     t = Tables(spark, tables_dir)
-    outcomes = adm.scan_outcomes(t.scan_requests, t.workers)
-    result = adm.ingest_scans(t.scan_requests, t.workers, t.attendance_logs)
-    sinks.write_table(result, f"{out_dir}/scan_outcomes")
+    keep = ["event_id", "received_at", "body", "parsed", "card_id", "serial", "ip", "fw",
+            "explicit_direction", "outcome", "name", "surname", "status"]
+    sinks.write_table(adm.scan_outcomes(t.scan_requests, t.workers).select(*keep),
+                      f"{out_dir}/decoded_requests")
+    outcomes = spark.read.parquet(f"{out_dir}/decoded_requests")
+    sinks.write_table(adm.ingest_from_outcomes(outcomes, t.attendance_logs), f"{out_dir}/scan_outcomes")
     sinks.quarantine(outcomes.where(~F.col("parsed")).select("event_id", "received_at", "body"),
                      f"{out_dir}/quarantine/scan_requests")
     sinks.write_table(al.unknown_scans(t.scan_requests, t.workers, outcomes), f"{out_dir}/unknown_scans")

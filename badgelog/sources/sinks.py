@@ -46,7 +46,17 @@ def append_logs(rows: DataFrame, location: str) -> int:
     obs = Observation(f"append-{uuid.uuid4().hex[:8]}")
     (new.observe(obs, F.count(F.lit(1)).alias("n"))
      .repartition("scan_date").write.mode("append").partitionBy("scan_date").parquet(location))
-    return int(obs.get["n"])
+    return _observed(obs, "n")
+
+
+def _observed(obs: Observation, name: str) -> int:
+    """An observed count; a write that ran no task reports no metrics, which means zero rows."""
+    try:
+        return int(obs.get.get(name, 0))
+    except Exception as exc:
+        if "assertion failed" in str(exc):
+            return 0
+        raise
 
 
 def write_table(df: DataFrame, location: str, mode: str = "overwrite") -> None:
@@ -80,7 +90,7 @@ def export_json_documents(docs: DataFrame, location: str, doc_column: str = "doc
     spark = docs.sparkSession
     obs = Observation(f"json-{uuid.uuid4().hex[:8]}")
     docs.observe(obs, F.count(F.lit(1)).alias("count")).select(doc_column).write.mode("overwrite").text(location)
-    count = int(obs.get["count"])
+    count = _observed(obs, "count")
     spark.createDataFrame([(json.dumps({"count": count}),)], "value string") \
         .coalesce(1).write.mode("overwrite").text(location.rstrip("/") + "_count")
     return count
