@@ -73,3 +73,37 @@ def out_of_order_requests(requests: DataFrame, id_bucket_bits: int = 16) -> Data
     return (r.where(F.col("_max_received_at") > F.col("received_at"))
             .select("event_id", "card_id", "received_at",
                     F.col("_max_received_at").alias("ahead_received_at")))
+
+
+def passive_denials(requests: DataFrame, workers: DataFrame) -> DataFrame:
+    """Per disabled worker, the device requests refused because of the status.
+
+    Disabled badges that keep being presented point to cards that were not
+    collected when a worker was deactivated.
+    """
+    o = scan_outcomes(requests, workers).where(F.col("outcome") == "passive")
+    return (o.groupBy("card_id")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("attempts"),
+                 F.count_distinct("serial").cast("bigint").alias("devices"),
+                 F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen"),
+                 F.first("name").alias("name"), F.first("surname").alias("surname"),
+                 F.first("status").alias("status")))
+
+
+def card_text_mismatches(requests: DataFrame, workers: DataFrame) -> DataFrame:
+    """Unregistered card texts that equal a registered card after trimming and upper-casing.
+
+    Card lookup is exact, so a terminal or import that pads or lower-cases
+    ids makes known workers look unknown.  Refused requests are reduced to
+    one row per card text before they meet the registry.
+    """
+    from badgelog.functions.text import clean
+    refused = (scan_outcomes(requests, workers).where(F.col("outcome") == "unregistered")
+               .groupBy("card_id")
+               .agg(F.count(F.lit(1)).cast("bigint").alias("attempts"),
+                    F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen"))
+               .withColumn("_norm", F.upper(clean("card_id"))))
+    known = workers.select(F.col("card_id").alias("registered_card"),
+                           F.upper(clean("card_id")).alias("_norm"))
+    return (refused.join(known, "_norm", "inner")
+            .select("card_id", "registered_card", "attempts", "first_seen", "last_seen"))

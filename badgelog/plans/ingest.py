@@ -74,6 +74,16 @@ def out_of_order_requests_report(spark: SparkSession, tables_dir: str) -> DataFr
     return rq.out_of_order_requests(Tables(spark, tables_dir).scan_requests)
 
 
+def passive_denials_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return rq.passive_denials(t.scan_requests, t.workers)
+
+
+def card_text_mismatches_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return rq.card_text_mismatches(t.scan_requests, t.workers)
+
+
 def unknown_card_frequency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return al.unknown_card_frequency(t.scan_requests, t.workers)

@@ -66,3 +66,25 @@ def test_direction_rules_on_hand_made_cases(spark):
     logs2 = spark.createDataFrame([(9, "A1", "out", "S", "ip", "fw", t0)], logs.schema)
     first = ingest_scans(requests.where("event_id = 1"), workers, logs2).collect()[0]
     assert first.direction == "OUT"
+
+
+def test_passive_denials_and_card_mismatches_match_model(spark, odd):
+    from badgelog.operators.requests import card_text_mismatches, passive_denials
+    t = Tables(spark, odd)
+    workers = {w["card_id"]: w for w in _rows(t.workers)}
+    seen, per_card, unknown = set(), {}, {}
+    for r in _rows(t.scan_requests):
+        if r["event_id"] in seen:
+            continue
+        seen.add(r["event_id"])
+        outcome, card, _ = models.admit_scan(r["body"], workers)
+        if outcome == "passive":
+            per_card[card] = per_card.get(card, 0) + 1
+        if outcome == "unregistered":
+            unknown[card] = unknown.get(card, 0) + 1
+    got = {r.card_id: r.attempts for r in passive_denials(t.scan_requests, t.workers).collect()}
+    assert got == per_card
+    norm = lambda c: models.js_trim(c).upper()
+    want = {(c, w, n) for c, n in unknown.items() for w in workers if norm(c) == norm(w)}
+    got = {(r.card_id, r.registered_card, r.attempts) for r in card_text_mismatches(t.scan_requests, t.workers).collect()}
+    assert got == want
