@@ -27,6 +27,9 @@ OUT_SCHEMA = ("event_id long, received_at timestamp_ntz, uid binary, reader stri
 
 
 def _fold(gap_us: int):
+    """The per-terminal state function, built as a closure so that it ships to workers by value."""
+    columns = list(READ_COLUMNS)
+
     def fold(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(["received_at", "event_id"], kind="mergesort")
         have = state.exists
@@ -47,7 +50,7 @@ def _fold(gap_us: int):
             late.append(False)
         if have:
             state.update((last_t, last_event, last_kept))
-        out = pdf[READ_COLUMNS].copy()
+        out = pdf[columns].copy()
         out["kept"] = kept
         out["late"] = late
         yield out
