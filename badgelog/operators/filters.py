@@ -54,5 +54,10 @@ def since_day(logs: DataFrame, today: _dt.date | str, column: str = "scanned_at"
     The bound is a literal timestamp, so Parquet row groups and date
     partitions before the day are skipped at the scan.
     """
-    midnight = _dt.datetime.combine(as_date(today), _dt.time())
-    return logs.where(F.col(column) >= F.lit(midnight).cast("timestamp_ntz"))
+    day = as_date(today)
+    midnight = _dt.datetime.combine(day, _dt.time())
+    kept = logs.where(F.col(column) >= F.lit(midnight).cast("timestamp_ntz"))
+    if "scan_date" in logs.columns:
+        # A log written partitioned by site day: the same bound prunes whole folders.
+        kept = kept.where(F.col("scan_date") >= F.lit(day))
+    return kept
