@@ -32,3 +32,10 @@ def alert_id(scan_time: Column | str, event_id: Column | str, card_id: Column |
     suffix = F.lower(F.lpad(F.conv(F.substring(digest, 1, 6), 16, 36), 4, "0"))
     suffix = F.substring(suffix, -4, 4)
     return F.concat(F.lit("unk_"), epoch_millis(scan_time).cast("string"), F.lit("_"), suffix)
+
+
+def hash_columns(df, columns: list[str], salt: str):
+    """Replace each named column by its salted SHA-256 (for exports shared outside the site)."""
+    for c in columns:
+        df = df.withColumn(c, salted_sha256(c, salt))
+    return df

@@ -68,3 +68,15 @@ def ilike_any(cols: list[Column | str], pattern: str) -> Column:
         m = F.coalesce(F.lower(c).like(pat), F.lit(False))
         out = m if out is None else (out | m)
     return out
+
+
+def default(c: Column | str, value: str, empty_is_null: bool = False) -> Column:
+    """Replace NULL (and, when asked, the empty string) with a default value.
+
+    Database defaults only replace NULL; the service's own defaults, such as
+    the desk name of a manual punch, also replace "".
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    if empty_is_null:
+        c = F.nullif(c, F.lit(""))
+    return F.coalesce(c, F.lit(value))

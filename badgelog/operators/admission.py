@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from badgelog.functions.status import device_admitted, punch_admitted
-from badgelog.functions.text import blank, clean
+from badgelog.functions.text import blank, clean, default
 from badgelog.functions.time import site_time
 from badgelog.operators.direction import resolve_directions
 from badgelog.operators.joins import lookup_worker
@@ -69,8 +69,7 @@ def punch_outcomes(punches: DataFrame, workers: DataFrame) -> DataFrame:
     ok = F.col("outcome") == "accepted"
     return (p.withColumn("outcome", outcome)
             .withColumn("explicit_direction", F.when(ok, upper))
-            .withColumn("log_serial", F.when(ok, F.when(blank("device_serial"), F.lit(WEB_SERIAL))
-                                             .otherwise(F.col("device_serial"))))
+            .withColumn("log_serial", F.when(ok, default("device_serial", WEB_SERIAL, empty_is_null=True)))
             .withColumn("log_ip", F.when(ok, F.lit(WEB_IP)))
             .withColumn("log_firmware", F.when(ok, F.lit(WEB_FIRMWARE)))
             .withColumn("log_time", F.when(ok, site_time("received_at"))))

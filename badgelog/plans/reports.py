@@ -25,6 +25,7 @@ from badgelog.operators.latest import (
     LOG_COLUMNS, history_seeds, last_scan_for_card, latest_scan, next_inferred, with_last_scan,
 )
 from badgelog.operators.ordering import newest_first, rows_in_range, top_k, with_position
+from badgelog.sources import sinks
 from badgelog.sources.tables import Tables
 
 DEFAULT_DAY = _dt.date(2026, 4, 20)
@@ -374,3 +375,39 @@ def attendance_csv_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attendance_log_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation_problems(_t(spark, tables_dir).attendance_logs)
+
+
+# --------------------------------------------------------------------------- export jobs
+
+def run_csv_export(spark: SparkSession, tables_dir: str, location: str) -> None:
+    """Write the whole enriched log as CSV, newest first, across ordered part files.
+
+    The order comes from a range partitioning on the sort key, so the export
+    needs no positions and no single-task sort.
+    """
+    t = _t(spark, tables_dir)
+    rows = enrich_logs(t.attendance_logs, t.workers)
+    text = rows.select("id", "scanned_at", *[F.coalesce(c, F.lit("")).alias(n) for n, c in {
+        "log_id": F.col("id").cast("string"), "timestamp": iso_millis("scanned_at"),
+        "card_id": F.col("card_id"), "first_name": F.col("worker_name"), "last_name": F.col("worker_surname"),
+        "worker_status": F.col("worker_status"), "direction": F.col("direction"),
+        "device_serial": F.col("device_serial"), "ip_address": F.col("ip_address"),
+        "firmware": F.col("firmware")}.items()])
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = text.repartitionByRange(n, *newest_first()).sortWithinPartitions(*newest_first())
+    (ordered.select(*[F.col(c).alias(h) for c, h in zip(EXPORT_COLUMNS, EXPORT_HEADER)])
+     .write.mode("overwrite").option("header", True).option("quoteAll", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("emptyValue", "").csv(location))
+
+
+def run_roster_json_export(spark: SparkSession, tables_dir: str, location: str) -> int:
+    """Write one JSON document per worker and the roster count beside them; returns the count."""
+    t = _t(spark, tables_dir)
+    return sinks.export_json_documents(roster_documents(t.workers, t.attendance_logs), location)
+
+
+def run_pseudonymized_export(spark: SparkSession, tables_dir: str, location: str, salt: str) -> None:
+    """Write the log with hashed card ids and names; no clear-text id or name is written."""
+    t = _t(spark, tables_dir)
+    pseudonymized_logs(t.attendance_logs, t.workers, salt).write.mode("overwrite").parquet(location)

@@ -89,3 +89,25 @@ def test_pseudonymized_export_hides_clear_text(spark, sf001):
     cards = {r.card_id for r in Tables(spark, sf001).attendance_logs.select("card_id").distinct().collect()} - {None}
     data = b"".join(open(os.path.join(out, f), "rb").read() for f in os.listdir(out) if f.endswith(".parquet"))
     assert not any(c.encode() in data for c in list(cards)[:50] if len(c) >= 8)
+
+
+def test_csv_export_job_writes_whole_log_in_order(spark, sf001):
+    out = os.path.join(_tmp(), "export")
+    reports.run_csv_export(spark, sf001, out)
+    parts = sorted(f for f in os.listdir(out) if f.endswith(".csv"))
+    ids = []
+    for p in parts:
+        with open(os.path.join(out, p), encoding="utf-8") as fh:
+            ids += [line.split('","')[0].strip('"') for line in fh.read().splitlines()[1:]]
+    want = [r.log_id for r in reports.attendance_csv_report(spark, sf001).orderBy("position").collect()]
+    assert ids == want
+
+
+def test_default_and_hash_columns(spark):
+    from badgelog.functions import default, hash_columns
+    df = spark.createDataFrame([(None, "a"), ("", "b"), ("x", None)], "s string, t string")
+    assert [r[0] for r in df.select(default("s", "D")).collect()] == [ "D", "", "x"]
+    assert [r[0] for r in df.select(default("s", "D", empty_is_null=True)).collect()] == ["D", "D", "x"]
+    hashed = hash_columns(df, ["t"], "salt").collect()
+    import hashlib
+    assert hashed[0].t == hashlib.sha256(b"asalt").hexdigest() and hashed[2].t is None
