@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from badgelog.operators.admission import gate_requests
 from badgelog.operators.alerts import ALERT_COLUMNS, open_alerts_from

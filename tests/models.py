@@ -8,7 +8,6 @@ set-based plans.
 from __future__ import annotations
 
 import json
-import re
 
 WS = "\t\n\x0b\x0c\r                  　﻿"
 

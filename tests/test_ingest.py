@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from badgelog.operators.admission import ingest_punches, ingest_scans, new_log_rows, punch_outcomes, scan_outcomes
 from badgelog.sources.tables import Tables

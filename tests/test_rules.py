@@ -7,7 +7,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from badgelog.functions.ids import alert_id, card_uid
 from badgelog.operators import aggregates as agg
