@@ -26,8 +26,14 @@ def _one(df: DataFrame) -> DataFrame:
 
 
 def dashboard(workers: DataFrame, logs: DataFrame, today: _dt.date | str,
-              alerts: DataFrame | None = None, k: int = 5) -> DataFrame:
-    """Counters plus the ``k`` newest scans (and open alerts when given), as one row."""
+              alerts: DataFrame | None = None, k: int = 5, alert_limit: int = 1000) -> DataFrame:
+    """Counters plus the ``k`` newest scans (and open alerts when given), as one row.
+
+    The open-alert list has no natural bound, so at most ``alert_limit``
+    alerts (in list order) are attached as ``unknown_scans`` and
+    ``unknown_scans_total`` gives the full count; the alert table itself is
+    the complete list.
+    """
     recent = recent_scans(logs, workers, k)
     feed = recent.agg(F.transform(
         F.array_sort(F.collect_list(F.struct("position", *RECENT_FIELDS))),
@@ -36,14 +42,17 @@ def dashboard(workers: DataFrame, logs: DataFrame, today: _dt.date | str,
              agg.currently_present(logs, workers), feed]
     if alerts is not None:
         fields = [c for c in alerts.columns if c != "position"]
-        parts.append(alerts.agg(F.transform(
+        head = alerts.where(F.col("position") <= alert_limit)
+        parts.append(head.agg(F.transform(
             F.array_sort(F.collect_list(F.struct("position", *fields))),
             lambda r: F.struct(*[r[f].alias(f) for f in fields])).alias("unknown_scans")))
+        parts.append(alerts.agg(F.count(F.lit(1)).cast("bigint").alias("unknown_scans_total")))
     out = _one(parts[0])
     for p in parts[1:]:
         out = out.join(F.broadcast(_one(p)), "_one")   # every side is exactly one row
     cols = ["total_workers", "passive_workers", "scans_today", "currently_present",
-            "active_devices", "recent_scans"] + (["unknown_scans"] if alerts is not None else [])
+            "active_devices", "recent_scans"] + (["unknown_scans", "unknown_scans_total"]
+                                                 if alerts is not None else [])
     return out.select(*cols)
 
 

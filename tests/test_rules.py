@@ -7,6 +7,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from badgelog.functions.ids import alert_id, card_uid
 from badgelog.operators import aggregates as agg
@@ -189,3 +190,21 @@ def test_empty_dashboard(spark):
     r = row[0]
     assert (r.total_workers, r.passive_workers, r.scans_today, r.currently_present, r.active_devices) == (0, 0, 0, 0, 0)
     assert r.recent_scans == []
+
+
+def test_positions_small_and_distributed_agree(spark):
+    from badgelog.operators.ordering import with_position
+    df = spark.range(0, 5000).withColumn("k", (F.col("id") * 7919) % 5000)
+    a = {r.id: r.position for r in with_position(df, [F.col("k"), F.col("id")]).collect()}
+    b = {r.id: r.position for r in with_position(df, [F.col("k"), F.col("id")], small=0).collect()}
+    assert a == b and sorted(a.values()) == list(range(1, 5001))
+
+
+def test_dashboard_attaches_bounded_alerts(spark, odd):
+    from badgelog.plans import ingest
+    from badgelog.sources.tables import Tables
+    t = Tables(spark, odd)
+    alerts = ingest.unknown_card_alerts_report(spark, odd)
+    row = dashboard(t.workers, t.attendance_logs, "2026-04-20", alerts=alerts, alert_limit=3).collect()[0]
+    assert row.unknown_scans_total == alerts.count()
+    assert [a.card_id for a in row.unknown_scans] == [a.card_id for a in alerts.orderBy("position").limit(3).collect()]
