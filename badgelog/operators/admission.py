@@ -116,14 +116,19 @@ def ingest_scans(requests: DataFrame, workers: DataFrame, logs: DataFrame) -> Da
 
 
 def ingest_from_outcomes(outcomes: DataFrame, logs: DataFrame) -> DataFrame:
-    """``ingest_scans`` for requests that were already decoded and gated."""
-    refused = outcomes.where(F.col("outcome") != "accepted").select(
-        "event_id", "outcome", "card_id", F.lit(None).cast("string").alias("direction"),
-        F.lit(None).cast("timestamp_ntz").alias("scanned_at"))
-    accepted = new_log_rows(outcomes, None, logs).select(
-        F.col("id").alias("event_id"), F.lit("accepted").alias("outcome"), "card_id",
-        "direction", "scanned_at")
-    return refused.unionByName(accepted)
+    """``ingest_scans`` for requests that were already decoded and gated.
+
+    Refused requests travel through the direction scan with weight 0, so
+    every request is decoded and shuffled once on its way to the result.
+    """
+    ok = F.col("outcome") == "accepted"
+    rows = outcomes.select("event_id", "received_at", "card_id", "outcome",
+                           F.when(ok, F.col("explicit_direction")).alias("explicit_direction"),
+                           ok.cast("int").alias("_take"))
+    resolved = resolve_directions(rows, logs, weight="_take")
+    return resolved.select("event_id", "outcome", "card_id",
+                           F.when(ok, F.col("direction")).alias("direction"),
+                           F.when(ok, site_time("received_at")).alias("scanned_at"))
 
 
 def ingest_punches(punches: DataFrame, workers: DataFrame) -> DataFrame:

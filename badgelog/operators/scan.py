@@ -27,15 +27,26 @@ from pyspark.sql import functions as F
 
 def keyed_running(df: DataFrame, keys: list[str], bucket: Column, order: list[str],
                   count: bool = False, maxes: tuple[str, ...] = (), lasts: tuple[str, ...] = (),
-                  previous: tuple[str, ...] = (), exclusive_max: bool = False) -> DataFrame:
-    """Add running values per ``keys`` in ``order``; ``bucket`` must not decrease along it."""
+                  previous: tuple[str, ...] = (), exclusive_max: bool = False,
+                  weight: str | None = None) -> DataFrame:
+    """Add running values per ``keys`` in ``order``; ``bucket`` must not decrease along it.
+
+    With ``weight`` (a 0/1 column), ``_n`` and the ``_lastpos_*`` ranks count
+    only the rows of weight 1, so rows that take no part in the sequence can
+    travel along without changing it.
+    """
     part = keys + ["_bucket"]
     d = df.withColumn("_bucket", bucket)
     w = Window.partitionBy(*part).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
 
-    d = d.withColumn("_ln", F.row_number().over(w))
+    if weight is None:
+        d = d.withColumn("_ln", F.row_number().over(w))
+        unit = F.lit(1)
+    else:
+        d = d.withColumn("_ln", F.sum(F.col(weight).cast("long")).over(upto))
+        unit = F.col(weight).cast("long")
     for m in maxes:
         d = d.withColumn(f"_lmax_{m}", F.max(m).over(before if exclusive_max else upto))
     for c in lasts:
@@ -46,7 +57,7 @@ def keyed_running(df: DataFrame, keys: list[str], bucket: Column, order: list[st
         d = d.withColumn("_lprev", F.lag(F.struct(*previous), 1).over(w))
 
     # Per (key, bucket) totals, then the totals of all earlier buckets of the key.
-    aggs = [F.count(F.lit(1)).alias("_bn")]
+    aggs = [F.sum(unit).alias("_bn")]
     aggs += [F.max(m).alias(f"_bmax_{m}") for m in maxes]
     aggs += [F.max(F.when(F.col(c).isNotNull(), F.struct(F.col("_ln").alias("p"), F.col(c).alias("v"))))
              .alias(f"_blast_{c}") for c in lasts]
