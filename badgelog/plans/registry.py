@@ -80,3 +80,28 @@ def run_registry_update(spark: SparkSession, tables_dir: str, registry_root: str
                       .select("event_id", "received_at", F.col("card").alias("card_id")),
                       f"{path}_alert_clears")
     return {"version": path}
+
+
+def _version(version: str | None) -> str:
+    return version or _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+
+
+def run_registry_backfill(spark: SparkSession, tables_dir: str, registry_root: str,
+                          version: str | None = None) -> dict:
+    """Publish the registry with a status column, missing statuses set to ACTIVE, as a new version."""
+    rows = registry_backfill_status_report(spark, tables_dir)
+    return {"version": sinks.write_registry_version(rows, registry_root, _version(version))}
+
+
+def run_registrations_load(spark: SparkSession, tables_dir: str, registry_root: str,
+                           version: str | None = None) -> dict:
+    """Publish snapshot plus first valid registration of every new card as a new version.
+
+    Re-running the load on its own output with the same requests changes
+    nothing, because cards already present are never inserted again.
+    """
+    rows = insert_workers_if_absent_report(spark, tables_dir)
+    path = sinks.write_registry_version(rows, registry_root, _version(version))
+    t = Tables(spark, tables_dir)
+    sinks.write_table(reg.registrations(t.workers, t.worker_commands), f"{path}_outcomes")
+    return {"version": path}

@@ -411,3 +411,13 @@ def run_pseudonymized_export(spark: SparkSession, tables_dir: str, location: str
     """Write the log with hashed card ids and names; no clear-text id or name is written."""
     t = _t(spark, tables_dir)
     pseudonymized_logs(t.attendance_logs, t.workers, salt).write.mode("overwrite").parquet(location)
+
+
+def run_log_validation(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Split the imported log into clean rows and quarantined rows with their problems."""
+    logs = _t(spark, tables_dir).attendance_logs
+    problems = validation_problems(logs)
+    sinks.write_table(problems, f"{out_dir}/problems")
+    found = spark.read.parquet(f"{out_dir}/problems")
+    sinks.write_table(logs.join(found.select("id"), "id", "left_anti"), f"{out_dir}/clean_logs")
+    sinks.write_table(logs.join(found, "id", "inner"), f"{out_dir}/quarantine")

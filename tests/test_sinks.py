@@ -111,3 +111,22 @@ def test_default_and_hash_columns(spark):
     hashed = hash_columns(df, ["t"], "salt").collect()
     import hashlib
     assert hashed[0].t == hashlib.sha256(b"asalt").hexdigest() and hashed[2].t is None
+
+
+def test_validation_job_splits_clean_and_quarantined_rows(spark, odd):
+    out = _tmp()
+    reports.run_log_validation(spark, odd, out)
+    total = Tables(spark, odd).attendance_logs.count()
+    clean = spark.read.parquet(os.path.join(out, "clean_logs")).count()
+    bad = spark.read.parquet(os.path.join(out, "quarantine"))
+    assert clean + bad.count() == total and bad.where("size(problems) = 0").count() == 0
+
+
+def test_registry_backfill_and_registration_versions(spark, sf001):
+    root = _tmp()
+    a = registry.run_registry_backfill(spark, sf001, root, version="b1")
+    assert spark.read.parquet(a["version"]).where("status IS NULL").count() == 0
+    b = registry.run_registrations_load(spark, sf001, root, version="r1")
+    loaded = spark.read.parquet(b["version"])
+    assert loaded.count() == loaded.select("card_id").distinct().count()
+    assert os.path.isdir(a["version"])   # the earlier version stays
