@@ -64,11 +64,24 @@ def debounced_stream(reads: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
 
 
 def repair(decided: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
-    """All reads with their final ``kept`` flag; terminals with late reads are recomputed."""
-    late_serials = decided.where(F.col("late")).select("serial").distinct()
-    affected = decided.join(late_serials, "serial", "left_semi").select(*READ_COLUMNS)
-    fixed = debounce(affected, gap_ms)
-    kept = decided.join(late_serials, "serial", "left_anti").select(*READ_COLUMNS, "kept")
+    """All reads with their final ``kept`` flag; terminals with late reads are recomputed.
+
+    Decisions before a terminal's earliest late read are final.  The batch
+    debounce is re-run from the last read kept before that point (it is kept
+    again as the first read of the subset, and every later decision follows
+    from it), so only the tail of each affected terminal is recomputed.
+    """
+    order = F.struct("received_at", "event_id")
+    d = decided.withColumn("_ord", order)
+    first_late = d.where(F.col("late")).groupBy("serial").agg(F.min("_ord").alias("_from"))
+    scoped = d.join(first_late, "serial", "inner")
+    anchor = (scoped.where(F.col("kept") & (F.col("_ord") < F.col("_from"))).groupBy("serial")
+              .agg(F.max("_ord").alias("_anchor")))
+    tail = (scoped.join(anchor, "serial", "left")
+            .where(F.col("_anchor").isNull() | (F.col("_ord") >= F.col("_anchor")))
+            .select(*READ_COLUMNS))
+    fixed = debounce(tail, gap_ms)
+    kept = decided.join(fixed.select("event_id"), "event_id", "left_anti").select(*READ_COLUMNS, "kept")
     return kept.unionByName(fixed)
 
 

@@ -94,6 +94,7 @@ def test_streams_equal_batch_across_restart(spark, split_data):
     assert decided.where("late").count() > 0   # the split really produced late rows
 
     reads = spark.read.schema(read_streams.OUT_SCHEMA).parquet(os.path.join(out["reads"], "reads"))
+    assert reads.where("late").count() > 0
     kept = read_streams.repair(reads).where("kept").select(*rd.READ_COLUMNS)
     assert _same(kept, rd.kept_reads(Tables(spark, full).raw_reads))
 
