@@ -276,3 +276,42 @@ def debounce(reads, gap_ms=2000):
             kept.add(r["event_id"])
             last[s] = t
     return kept
+
+
+def replay(requests, punches, workers_rows, commands, logs):
+    """Scans and punches admitted against the registry as changed by earlier commands."""
+    registry = {w["card_id"]: dict(w) for w in workers_rows}
+    _, cmd_out = apply_commands(workers_rows, commands)
+    norm = lambda s: "PASSIVE" if s is not None and s.upper() == "PASSIVE" else "ACTIVE"
+    events, seen = [], set()
+    for r in requests:
+        if r["event_id"] not in seen:
+            seen.add(r["event_id"])
+            events.append(("scan", r))
+    events += [("punch", p) for p in punches] + [("command", c) for c in commands]
+    events.sort(key=lambda e: (e[1]["received_at"], e[1]["event_id"]))
+    state = DirectionState(logs)
+    out = {}
+    for kind, e in events:
+        if kind == "command":
+            op, card, outcome = cmd_out[e["event_id"]]
+            if outcome != "accepted":
+                continue
+            if op == "register":
+                registry[card] = {"card_id": card, "name": js_trim(e["name"]), "surname": js_trim(e["surname"]),
+                                  "status": norm(e["status"])}
+            elif op == "update":
+                registry[card].update(name=js_trim(e["name"]), surname=js_trim(e["surname"]), status=norm(e["status"]))
+            elif op == "set_status":
+                registry[card]["status"] = e["status"].upper()
+            else:
+                registry[card]["status"] = "PASSIVE"
+            continue
+        if kind == "scan":
+            outcome, card, explicit = admit_scan(e["body"], registry)
+        else:
+            outcome, card = admit_punch(e, registry)
+            explicit = e["direction"].upper() if outcome == "accepted" else None
+        direction = state.resolve(card, explicit) if outcome == "accepted" else None
+        out[e["event_id"]] = (kind, outcome, card, direction)
+    return out

@@ -87,3 +87,16 @@ def test_passive_denials_and_card_mismatches_match_model(spark, odd):
     want = {(c, w, n) for c, n in unknown.items() for w in workers if norm(c) == norm(w)}
     got = {(r.card_id, r.registered_card, r.attempts) for r in card_text_mismatches(t.scan_requests, t.workers).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_replay_with_registry_changes_matches_model(spark, data_root, dataset):
+    from badgelog.operators.replay import ingest_with_registry_changes
+    t = Tables(spark, os.path.join(data_root, dataset))
+    want = models.replay(_rows(t.scan_requests), _rows(t.manual_punches), _rows(t.workers),
+                         _rows(t.worker_commands), _rows(t.attendance_logs))
+    got = {r.event_id: (r.feed, r.outcome, r.card_id, r.direction) for r in
+           ingest_with_registry_changes(t.scan_requests, t.manual_punches, t.workers, t.worker_commands,
+                                        t.attendance_logs).collect()}
+    bad = {k: (want.get(k), got.get(k)) for k in set(want) | set(got) if want.get(k) != got.get(k)}
+    assert list(bad.items())[:5] == []
