@@ -144,13 +144,24 @@ def run_scan_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
 
 
 def run_all_feeds_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
-    """Admit device requests and manual punches together and append the new log rows."""
+    """Admit device requests and manual punches together and append the new log rows.
+
+    Both feeds are gated once and written (``decoded_requests``,
+    ``punch_outcomes``); outcomes and log rows are then computed from the
+    written tables, so each body is parsed once.
+    """
     t = Tables(spark, tables_dir)
-    scans = adm.scan_outcomes(t.scan_requests, t.workers)
-    punches = adm.punch_outcomes(t.manual_punches, t.workers)
-    sinks.write_table(adm.ingest_scans(t.scan_requests, t.workers, t.attendance_logs),
-                      f"{out_dir}/scan_outcomes")
-    sinks.write_table(adm.ingest_punches(t.manual_punches, t.workers), f"{out_dir}/punch_outcomes")
+    keep = ["event_id", "received_at", "body", "parsed", "card_id", "serial", "ip", "fw",
+            "explicit_direction", "outcome", "name", "surname", "status"]
+    sinks.write_table(adm.scan_outcomes(t.scan_requests, t.workers).select(*keep), f"{out_dir}/decoded_requests")
+    sinks.write_table(adm.punch_outcomes(t.manual_punches, t.workers), f"{out_dir}/gated_punches")
+    scans = spark.read.parquet(f"{out_dir}/decoded_requests")
+    punches = spark.read.parquet(f"{out_dir}/gated_punches")
+    sinks.write_table(adm.ingest_from_outcomes(scans, t.attendance_logs), f"{out_dir}/scan_outcomes")
+    sinks.write_table(punches.select("event_id", "outcome", "card_id", F.col("explicit_direction").alias("direction"),
+                                     F.col("log_serial").alias("device_serial"), F.col("log_ip").alias("ip_address"),
+                                     F.col("log_firmware").alias("firmware"), F.col("log_time").alias("scanned_at")),
+                      f"{out_dir}/punch_outcomes")
     rows = adm.new_log_rows(scans, punches, t.attendance_logs).select(*adm.LOG_ROW)
     return {"appended": sinks.append_logs(rows, f"{out_dir}/attendance_logs")}
 

@@ -130,3 +130,14 @@ def test_registry_backfill_and_registration_versions(spark, sf001):
     loaded = spark.read.parquet(b["version"])
     assert loaded.count() == loaded.select("card_id").distinct().count()
     assert os.path.isdir(a["version"])   # the earlier version stays
+
+
+def test_all_feeds_job_appends_every_accepted_event_once(spark, sf001):
+    out = _tmp()
+    first = ingest.run_all_feeds_ingest(spark, sf001, out)
+    again = ingest.run_all_feeds_ingest(spark, sf001, out)
+    assert again["appended"] == 0
+    logs = spark.read.parquet(os.path.join(out, "attendance_logs")).drop("scan_date")
+    want = ingest.ingest_all_feeds_report(spark, sf001)
+    assert first["appended"] == want.count()
+    assert sorted(map(repr, logs.collect())) == sorted(map(repr, want.collect()))
