@@ -129,18 +129,18 @@ def run_scan_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
     requests are written as the input of the unknown-card alert list.
     """
     t = Tables(spark, tables_dir)
+    run = sinks.new_run_folder(out_dir)
     keep = ["event_id", "received_at", "body", "parsed", "card_id", "serial", "ip", "fw",
             "explicit_direction", "outcome", "name", "surname", "status"]
-    sinks.write_table(adm.scan_outcomes(t.scan_requests, t.workers).select(*keep),
-                      f"{out_dir}/decoded_requests")
-    outcomes = spark.read.parquet(f"{out_dir}/decoded_requests")
-    sinks.write_table(adm.ingest_from_outcomes(outcomes, t.attendance_logs), f"{out_dir}/scan_outcomes")
+    sinks.write_table(adm.scan_outcomes(t.scan_requests, t.workers).select(*keep), f"{run}/decoded_requests")
+    outcomes = spark.read.parquet(f"{run}/decoded_requests")
+    sinks.write_table(adm.ingest_from_outcomes(outcomes, t.attendance_logs), f"{run}/scan_outcomes")
     sinks.quarantine(outcomes.where(~F.col("parsed")).select("event_id", "received_at", "body"),
                      f"{out_dir}/quarantine/scan_requests")
-    sinks.write_table(al.unknown_scans(t.scan_requests, t.workers, outcomes), f"{out_dir}/unknown_scans")
+    sinks.write_table(al.unknown_scans(t.scan_requests, t.workers, outcomes), f"{run}/unknown_scans")
     rows = adm.new_log_rows(outcomes, None, t.attendance_logs).select(*adm.LOG_ROW)
     appended = sinks.append_logs(rows, f"{out_dir}/attendance_logs")
-    return {"appended": appended}
+    return {"appended": appended, "run": run}
 
 
 def run_all_feeds_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
@@ -151,30 +151,32 @@ def run_all_feeds_ingest(spark: SparkSession, tables_dir: str, out_dir: str) ->
     written tables, so each body is parsed once.
     """
     t = Tables(spark, tables_dir)
+    run = sinks.new_run_folder(out_dir)
     keep = ["event_id", "received_at", "body", "parsed", "card_id", "serial", "ip", "fw",
             "explicit_direction", "outcome", "name", "surname", "status"]
-    sinks.write_table(adm.scan_outcomes(t.scan_requests, t.workers).select(*keep), f"{out_dir}/decoded_requests")
-    sinks.write_table(adm.punch_outcomes(t.manual_punches, t.workers), f"{out_dir}/gated_punches")
-    scans = spark.read.parquet(f"{out_dir}/decoded_requests")
-    punches = spark.read.parquet(f"{out_dir}/gated_punches")
-    sinks.write_table(adm.ingest_from_outcomes(scans, t.attendance_logs), f"{out_dir}/scan_outcomes")
+    sinks.write_table(adm.scan_outcomes(t.scan_requests, t.workers).select(*keep), f"{run}/decoded_requests")
+    sinks.write_table(adm.punch_outcomes(t.manual_punches, t.workers), f"{run}/gated_punches")
+    scans = spark.read.parquet(f"{run}/decoded_requests")
+    punches = spark.read.parquet(f"{run}/gated_punches")
+    sinks.write_table(adm.ingest_from_outcomes(scans, t.attendance_logs), f"{run}/scan_outcomes")
     sinks.write_table(punches.select("event_id", "outcome", "card_id", F.col("explicit_direction").alias("direction"),
                                      F.col("log_serial").alias("device_serial"), F.col("log_ip").alias("ip_address"),
                                      F.col("log_firmware").alias("firmware"), F.col("log_time").alias("scanned_at")),
-                      f"{out_dir}/punch_outcomes")
+                      f"{run}/punch_outcomes")
     rows = adm.new_log_rows(scans, punches, t.attendance_logs).select(*adm.LOG_ROW)
-    return {"appended": sinks.append_logs(rows, f"{out_dir}/attendance_logs")}
+    return {"appended": sinks.append_logs(rows, f"{out_dir}/attendance_logs"), "run": run}
 
 
 def run_reads_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
     """Terminal path end to end: debounce, build requests, admit, append accepted reads."""
     t = Tables(spark, tables_dir)
+    run = sinks.new_run_folder(out_dir)
     requests = rd.reads_to_requests(t.raw_reads)
-    sinks.write_table(requests.select("event_id", "received_at", "body"), f"{out_dir}/scan_requests")
+    sinks.write_table(requests.select("event_id", "received_at", "body"), f"{run}/scan_requests")
     admitted = adm.admit_reads(requests, t.workers)
     sinks.write_table(admitted.select("event_id", "card_id", "outcome", "direction", "scanned_at"),
-                      f"{out_dir}/read_outcomes")
+                      f"{run}/read_outcomes")
     rows = admitted.where(F.col("outcome") == "accepted").select(
         F.col("event_id").alias("id"), "card_id", "direction", F.col("serial").alias("device_serial"),
         F.col("ip").alias("ip_address"), F.col("fw").alias("firmware"), "scanned_at")
-    return {"appended": sinks.append_logs(rows, f"{out_dir}/attendance_logs")}
+    return {"appended": sinks.append_logs(rows, f"{out_dir}/attendance_logs"), "run": run}

@@ -396,7 +396,7 @@ def run_csv_export(spark: SparkSession, tables_dir: str, location: str) -> None:
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = text.repartitionByRange(n, *newest_first()).sortWithinPartitions(*newest_first())
     (ordered.select(*[F.col(c).alias(h) for c, h in zip(EXPORT_COLUMNS, EXPORT_HEADER)])
-     .write.mode("overwrite").option("header", True).option("quoteAll", True).option("escape", '"')
+     .write.mode("errorifexists").option("header", True).option("quoteAll", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("emptyValue", "").csv(location))
 
@@ -410,14 +410,18 @@ def run_roster_json_export(spark: SparkSession, tables_dir: str, location: str)
 def run_pseudonymized_export(spark: SparkSession, tables_dir: str, location: str, salt: str) -> None:
     """Write the log with hashed card ids and names; no clear-text id or name is written."""
     t = _t(spark, tables_dir)
-    pseudonymized_logs(t.attendance_logs, t.workers, salt).write.mode("overwrite").parquet(location)
+    sinks.write_table(pseudonymized_logs(t.attendance_logs, t.workers, salt), location)
 
 
-def run_log_validation(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Split the imported log into clean rows and quarantined rows with their problems."""
+def run_log_validation(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Split the imported log into clean rows and quarantined rows with their problems.
+
+    Returns the run folder holding ``problems``, ``clean_logs`` and ``quarantine``.
+    """
     logs = _t(spark, tables_dir).attendance_logs
-    problems = validation_problems(logs)
-    sinks.write_table(problems, f"{out_dir}/problems")
-    found = spark.read.parquet(f"{out_dir}/problems")
-    sinks.write_table(logs.join(found.select("id"), "id", "left_anti"), f"{out_dir}/clean_logs")
-    sinks.write_table(logs.join(found, "id", "inner"), f"{out_dir}/quarantine")
+    run = sinks.new_run_folder(out_dir)
+    sinks.write_table(validation_problems(logs), f"{run}/problems")
+    found = spark.read.parquet(f"{run}/problems")
+    sinks.write_table(logs.join(found.select("id"), "id", "left_anti"), f"{run}/clean_logs")
+    sinks.write_table(logs.join(found, "id", "inner"), f"{run}/quarantine")
+    return run

@@ -6,6 +6,7 @@ driver.  Writes that a rerun could repeat are made idempotent by key.
 
 from __future__ import annotations
 
+import datetime as _dt
 import json
 import uuid
 
@@ -59,8 +60,15 @@ def _observed(obs: Observation, name: str) -> int:
         raise
 
 
-def write_table(df: DataFrame, location: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).parquet(location)
+def new_run_folder(location: str) -> str:
+    """A folder name for one run of a job under ``location``; nothing is ever written over."""
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{location.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def write_table(df: DataFrame, location: str) -> None:
+    """Write a new table; an existing table at ``location`` is an error, never replaced."""
+    df.write.mode("errorifexists").parquet(location)
 
 
 def quarantine(rows: DataFrame, location: str) -> None:
@@ -78,7 +86,7 @@ def export_csv(rows: DataFrame, location: str, header: list[str], columns: list[
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out = (rows.repartitionByRange(n, order_column).sortWithinPartitions(order_column)
            .select(*[F.col(c).alias(h) for c, h in zip(columns, header)]))
-    (out.write.mode("overwrite")
+    (out.write.mode("errorifexists")
      .option("header", True).option("quoteAll", True).option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("emptyValue", "").option("nullValue", "")
@@ -89,10 +97,10 @@ def export_json_documents(docs: DataFrame, location: str, doc_column: str = "doc
     """Write one JSON document per line and record the document count beside them."""
     spark = docs.sparkSession
     obs = Observation(f"json-{uuid.uuid4().hex[:8]}")
-    docs.observe(obs, F.count(F.lit(1)).alias("count")).select(doc_column).write.mode("overwrite").text(location)
+    docs.observe(obs, F.count(F.lit(1)).alias("count")).select(doc_column).write.mode("errorifexists").text(location)
     count = _observed(obs, "count")
     spark.createDataFrame([(json.dumps({"count": count}),)], "value string") \
-        .coalesce(1).write.mode("overwrite").text(location.rstrip("/") + "_count")
+        .coalesce(1).write.mode("errorifexists").text(location.rstrip("/") + "_count")
     return count
 
 

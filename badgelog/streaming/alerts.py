@@ -19,7 +19,7 @@ from badgelog.operators.alerts import ALERT_COLUMNS, open_alerts_from
 from badgelog.operators.registry import command_outcomes
 from badgelog.sources.bodies import decode_fields
 from badgelog.sources.tables import Tables, read_stream
-from badgelog.streaming.common import latest_version, read_sink, run_folder, run_to_end, start
+from badgelog.streaming.common import latest_version, read_log, run_folder, run_to_end, start, write_version
 
 EVENT_SCHEMA = ("event_id long, received_at timestamp_ntz, kind string, card_id string, serial string, "
                 "ip string, name string, surname string, status string, op string")
@@ -57,18 +57,16 @@ def run_alerts_stream(spark: SparkSession, tables_dir: str, out_dir: str, once:
     workers = Tables(spark, tables_dir).workers
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.dropDuplicates(["event_id"]).write.mode("overwrite").parquet(f"{out_dir}/events/batch={batch_id}")
-        log = (read_sink(spark, f"{out_dir}/events", EVENT_SCHEMA).where(F.col("batch") <= batch_id)
-               .dropDuplicates(["event_id"]))
-        alerts = alerts_from_log(log, workers)
-        alerts.write.mode("overwrite").parquet(f"{out_dir}/alerts/batch={batch_id}")
-        now = spark.read.schema(ALERT_SCHEMA).parquet(f"{out_dir}/alerts/batch={batch_id}")
+        write_version(batch.dropDuplicates(["event_id"]), f"{out_dir}/events", batch_id)
+        log = read_log(spark, f"{out_dir}/events", EVENT_SCHEMA, upto=batch_id)
+        written = write_version(alerts_from_log(log, workers), f"{out_dir}/alerts", batch_id)
+        now = spark.read.schema(ALERT_SCHEMA).parquet(written)
         before = latest_version(spark, f"{out_dir}/alerts", ALERT_SCHEMA, before=batch_id)
         opened = now.join(before.select("card_id", "id"), ["card_id", "id"], "left_anti") \
             .select("card_id", "id", F.lit("open").alias("change"))
         cleared = before.join(now.select("card_id"), "card_id", "left_anti") \
             .select("card_id", "id", F.lit("cleared").alias("change"))
-        opened.unionByName(cleared).write.mode("overwrite").parquet(f"{out_dir}/changes/batch={batch_id}")
+        write_version(opened.unionByName(cleared), f"{out_dir}/changes", batch_id)
 
     events = alert_event_stream(spark, tables_dir, workers, max_files_per_trigger)
     q = start(events.writeStream.foreachBatch(publish), f"{out_dir}/_checkpoint", once)

@@ -1,8 +1,17 @@
-"""Helpers shared by the streaming jobs: run modes, versioned tables, paths."""
+"""Helpers shared by the streaming jobs: run modes, versioned tables, paths.
+
+Micro-batch outputs are never written over.  Each micro-batch writes
+``<table>/batch=<id>/attempt=<uuid>``; a micro-batch replayed after a
+failure adds another attempt with the same content.  Readers of a
+versioned table take one complete attempt (one with ``_SUCCESS``) of the
+newest batch; readers of an event log read every attempt and drop repeated
+event ids.
+"""
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -24,13 +33,36 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def write_version(df: DataFrame, root: str, batch_id: int) -> None:
-    """Publish one version of a table as ``<root>/batch=<id>``.
-
-    Rewriting the same batch id replaces that version, so a micro-batch
-    replayed after a failure publishes the same data again, never twice.
-    """
-    df.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+def write_version(df: DataFrame, root: str, batch_id: int) -> str:
+    """Write one micro-batch's version of a table; returns the folder written."""
+    path = f"{root}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def _complete_attempts(spark: SparkSession, root: str) -> dict[int, str]:
+    """Batch id -> one complete attempt folder."""
+    found: dict[int, str] = {}
+    if "://" not in root and not root.startswith("file:"):
+        if not os.path.isdir(root):
+            return found
+        for b in os.listdir(root):
+            if not b.startswith("batch="):
+                continue
+            for a in sorted(os.listdir(f"{root}/{b}")):
+                if a.startswith("attempt=") and os.path.exists(f"{root}/{b}/{a}/_SUCCESS"):
+                    found[int(b.split("=", 1)[1])] = f"{root}/{b}/{a}"
+                    break
+        return found
+    try:
+        rows = spark.read.format("binaryFile").load(f"{root}/batch=*/attempt=*/_SUCCESS").select("path").collect()
+    except AnalysisException:
+        return found
+    for r in rows:
+        folder = r.path.rsplit("/", 1)[0]
+        b = int(folder.split("batch=")[1].split("/")[0])
+        found.setdefault(b, folder)
+    return found
 
 
 def latest_version(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
@@ -40,23 +72,22 @@ def latest_version(spark: SparkSession, root: str, schema, before: int | None =
     is what a micro-batch reads as its previous state -- also when it is
     replayed after a failure and its own version already exists.
     """
-    versions = []
-    if "://" not in root and os.path.isdir(root):
-        for name in os.listdir(root):
-            if name.startswith("batch=") and os.path.exists(f"{root}/{name}/_SUCCESS"):
-                versions.append(int(name.split("=", 1)[1]))
-    else:
-        try:
-            files = spark.read.format("binaryFile").load(f"{root}/batch=*/_SUCCESS").select("path").collect()
-            versions = [int(r.path.split("batch=")[1].split("/")[0]) for r in files]
-        except AnalysisException:
-            versions = []
+    versions = _complete_attempts(spark, root)
     if before is not None:
-        versions = [v for v in versions if v < before]
+        versions = {b: p for b, p in versions.items() if b < before}
     if not versions:
         return spark.createDataFrame([], schema)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{root}/batch={max(versions)}")
+    return reader.parquet(versions[max(versions)])
+
+
+def read_log(spark: SparkSession, root: str, schema, upto: int | None = None) -> DataFrame:
+    """All complete attempts of an event log (up to a batch), each event once."""
+    versions = _complete_attempts(spark, root)
+    paths = [p for b, p in sorted(versions.items()) if upto is None or b <= upto]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths).dropDuplicates(["event_id"])
 
 
 def read_sink(spark: SparkSession, path: str, schema) -> DataFrame:

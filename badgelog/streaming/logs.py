@@ -21,7 +21,7 @@ from badgelog.operators.latest import newest_key
 from badgelog.plans.dashboard import RECENT_FIELDS
 from badgelog.plans.reports import DEFAULT_DAY
 from badgelog.sources.tables import Tables, read_stream
-from badgelog.streaming.common import latest_version, run_folder, run_to_end, start
+from badgelog.streaming.common import latest_version, run_folder, run_to_end, start, write_version
 
 DAILY_SCHEMA = T.StructType([T.StructField("scan_day", T.DateType()), T.StructField("scans", T.LongType())])
 LATEST_SCHEMA = T.StructType([T.StructField("card_id", T.StringType()), T.StructField("id", T.LongType()),
@@ -54,7 +54,7 @@ def run_daily_counts(spark: SparkSession, tables_dir: str, out_dir: str, once: b
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         prev = _before(spark, root, DAILY_SCHEMA, batch_id)
-        _upsert(prev, batch, "scan_day").write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+        write_version(_upsert(prev, batch, "scan_day"), root, batch_id)
 
     stream = read_stream(spark, "attendance_logs", tables_dir, max_files_per_trigger)
     q = start(daily_counts_stream(stream).writeStream.outputMode("update").foreachBatch(publish),
@@ -95,11 +95,10 @@ def run_presence(spark: SparkSession, tables_dir: str, out_dir: str, once: bool
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         new = _upsert(_before(spark, root, LATEST_SCHEMA, batch_id), batch, "card_id")
-        new.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
-        latest = spark.read.schema(LATEST_SCHEMA).parquet(f"{root}/batch={batch_id}")
+        latest = spark.read.schema(LATEST_SCHEMA).parquet(write_version(new, root, batch_id))
         count = present_from_latest(latest, workers).agg(F.count(F.lit(1)).alias("present"))
-        count.select(F.lit(batch_id).cast("long").alias("batch"), F.col("present").cast("long")) \
-            .write.mode("overwrite").parquet(f"{out_dir}/present_count/batch={batch_id}")
+        write_version(count.select(F.lit(batch_id).cast("long").alias("batch"), F.col("present").cast("long")),
+                      f"{out_dir}/present_count", batch_id)
 
     stream = read_stream(spark, "attendance_logs", tables_dir, max_files_per_trigger)
     q = start(latest_per_card_stream(stream).writeStream.outputMode("update").foreachBatch(publish),
@@ -153,23 +152,23 @@ def run_dashboard(spark: SparkSession, tables_dir: str, out_dir: str, today=DEFA
         latest = (both.groupBy("card_id")
                   .agg(F.max_by(F.struct("id", "direction", "scanned_at"), newest_key()).alias("_l"))
                   .select("card_id", "_l.id", "_l.direction", "_l.scanned_at"))
-        latest.write.mode("overwrite").parquet(f"{roots['latest']}/batch={batch_id}")
+        written = {"latest": write_version(latest, roots["latest"], batch_id)}
         serials = (_before(spark, roots["serials"], SERIAL_SCHEMA, batch_id)
                    .unionByName(b.where(F.col("device_serial").isNotNull()).select("device_serial"))
                    .distinct())
-        serials.write.mode("overwrite").parquet(f"{roots['serials']}/batch={batch_id}")
+        written["serials"] = write_version(serials, roots["serials"], batch_id)
         prev_total = _before(spark, roots["totals"], TOTALS_SCHEMA, batch_id)
         totals = (prev_total.unionByName(b.agg(F.count_if(F.col("scanned_at") >= midnight).cast("long")
                                                .alias("scans_today")))
                   .agg(F.sum("scans_today").cast("long").alias("scans_today")))
-        totals.write.mode("overwrite").parquet(f"{roots['totals']}/batch={batch_id}")
+        written["totals"] = write_version(totals, roots["totals"], batch_id)
         recent = (_before(spark, roots["recent"], RECENT_SCHEMA, batch_id)
                   .unionByName(b.select("id", "card_id", "direction", "scanned_at"))
                   .orderBy(*_recent_order()).limit(k))
-        recent.write.mode("overwrite").parquet(f"{roots['recent']}/batch={batch_id}")
+        written["recent"] = write_version(recent, roots["recent"], batch_id)
         b.unpersist()
-        board = dashboard_from_state(spark, roots, batch_id, workers, k)
-        board.write.mode("overwrite").parquet(f"{roots['dashboard']}/batch={batch_id}")
+        board = dashboard_from_state(spark, written, workers, k)
+        write_version(board, roots["dashboard"], batch_id)
 
     stream = read_stream(spark, "attendance_logs", tables_dir, max_files_per_trigger)
     q = start(stream.writeStream.foreachBatch(publish), f"{out_dir}/_checkpoint_dashboard", once)
@@ -178,9 +177,9 @@ def run_dashboard(spark: SparkSession, tables_dir: str, out_dir: str, today=DEFA
     return q
 
 
-def dashboard_from_state(spark: SparkSession, roots: dict, batch_id: int, workers: DataFrame,
-                         k: int = 5) -> DataFrame:
-    read = lambda n, s: spark.read.schema(s).parquet(f"{roots[n]}/batch={batch_id}")
+def dashboard_from_state(spark: SparkSession, written: dict, workers: DataFrame, k: int = 5) -> DataFrame:
+    """The dashboard row from one micro-batch's state tables (``written`` maps name to folder)."""
+    read = lambda n, s: spark.read.schema(s).parquet(written[n])
     latest = read("latest", LATEST_SCHEMA)
     present = present_from_latest(latest, workers).agg(
         F.count(F.lit(1)).cast("long").alias("currently_present"))

@@ -11,12 +11,11 @@ version, with the outcome of every command, in its own folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from badgelog import schemas
 from badgelog.operators import registry as reg
 from badgelog.sources.tables import Tables, read_stream
-from badgelog.streaming.common import latest_version, read_sink, run_folder, run_to_end, start
+from badgelog.streaming.common import latest_version, read_log, run_folder, run_to_end, start, write_version
 
 REGISTRY_SCHEMA = schemas.WORKERS
 
@@ -26,13 +25,11 @@ def run_commands_stream(spark: SparkSession, tables_dir: str, out_dir: str, once
     workers = Tables(spark, tables_dir).workers
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.distinct().write.mode("overwrite").parquet(f"{out_dir}/commands/batch={batch_id}")
-        log = (read_sink(spark, f"{out_dir}/commands", schemas.WORKER_COMMANDS)
-               .where(F.col("batch") <= batch_id).drop("batch").dropDuplicates(["event_id"]))
+        write_version(batch.distinct(), f"{out_dir}/commands", batch_id)
+        log = read_log(spark, f"{out_dir}/commands", schemas.WORKER_COMMANDS, upto=batch_id)
         outcomes = reg.command_outcomes(workers, log)
-        reg.apply_commands(workers, log, outcomes).write.mode("overwrite") \
-            .parquet(f"{out_dir}/registry/batch={batch_id}")
-        reg.outcome_rows(workers, log).write.mode("overwrite").parquet(f"{out_dir}/outcomes/batch={batch_id}")
+        write_version(reg.apply_commands(workers, log, outcomes), f"{out_dir}/registry", batch_id)
+        write_version(reg.outcome_rows(workers, log), f"{out_dir}/outcomes", batch_id)
 
     stream = read_stream(spark, "worker_commands", tables_dir, max_files_per_trigger)
     q = start(stream.writeStream.foreachBatch(publish), f"{out_dir}/_checkpoint", once)

@@ -68,7 +68,8 @@ def test_scan_ingest_job_is_idempotent(spark, sf001):
     assert logs.count() == logs.select("id").distinct().count() == first["appended"]
     assert logs.select("scan_date").distinct().count() > 1
     quarantined = spark.read.parquet(os.path.join(out, "quarantine", "scan_requests"))
-    outcomes = spark.read.parquet(os.path.join(out, "scan_outcomes"))
+    outcomes = spark.read.parquet(os.path.join(first["run"], "scan_outcomes"))
+    assert first["run"] != again["run"]
     assert quarantined.select("event_id").distinct().count() == outcomes.where("outcome = 'malformed'").count()
 
 
@@ -114,11 +115,10 @@ def test_default_and_hash_columns(spark):
 
 
 def test_validation_job_splits_clean_and_quarantined_rows(spark, odd):
-    out = _tmp()
-    reports.run_log_validation(spark, odd, out)
+    run = reports.run_log_validation(spark, odd, _tmp())
     total = Tables(spark, odd).attendance_logs.count()
-    clean = spark.read.parquet(os.path.join(out, "clean_logs")).count()
-    bad = spark.read.parquet(os.path.join(out, "quarantine"))
+    clean = spark.read.parquet(os.path.join(run, "clean_logs")).count()
+    bad = spark.read.parquet(os.path.join(run, "quarantine"))
     assert clean + bad.count() == total and bad.where("size(problems) = 0").count() == 0
 
 
