@@ -1,3 +1,8 @@
+"""Admission and direction inference against the sequential model.
+
+Names and card ids in the hand-made cases are made up for the tests.
+"""
+
 import os
 
 import pytest

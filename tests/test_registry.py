@@ -1,3 +1,8 @@
+"""Registry command evaluation against the sequential model and hand-made cases.
+
+Names and card ids in the hand-made cases are made up for the tests.
+"""
+
 import datetime as dt
 import os
 
