@@ -62,6 +62,16 @@ def open_alerts(requests: DataFrame, workers: DataFrame, commands: DataFrame,
 
 def open_alerts_from(unknown: DataFrame, registrations: DataFrame, dismissals: DataFrame) -> DataFrame:
     """Open alerts from unknown scans, accepted registrations and dismissals."""
+    rows = alert_rows(unknown, registrations, dismissals)
+    return with_position(rows, [F.col("first_scan")]).select(*ALERT_COLUMNS)
+
+
+def alert_rows(unknown: DataFrame, registrations: DataFrame, dismissals: DataFrame) -> DataFrame:
+    """One row per open alert with its values and ``first_scan``, the key of its list order.
+
+    Everything here is per card text, so it can be recomputed for a subset
+    of cards; only the list positions need the whole set.
+    """
     ord_ = F.struct("received_at", "event_id")
     regs = registrations.withColumn("_ord", ord_)
     first_reg = regs.groupBy("card_id").agg(F.min("_ord").alias("_reg"))
@@ -77,13 +87,13 @@ def open_alerts_from(unknown: DataFrame, registrations: DataFrame, dismissals: D
         F.min("_ord").alias("_first"),
         F.max_by(F.struct("received_at", "event_id", "serial", "ip"), F.col("_ord")).alias("_last"))
     ip = F.col("_last.ip")
-    rows = per_card.select(
-        "card_id", "_first",
+    return per_card.select(
+        "card_id",
         alert_id("_last.received_at", "_last.event_id", "card_id").alias("id"),
         F.col("_last.serial").alias("serial"),
         F.when(ip.isNull() | (ip == ""), F.lit("—")).otherwise(ip).alias("ip"),
-        iso_millis("_last.received_at").alias("timestamp"))
-    return with_position(rows, [F.col("_first")]).select(*ALERT_COLUMNS)
+        iso_millis("_last.received_at").alias("timestamp"),
+        F.col("_first").alias("first_scan"))
 
 
 def alert_ids(alerts: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 Unregistered device requests (gated against the registry snapshot without
 state), dismissals and registration requests are merged into one event
-stream.  Each micro-batch appends its events to the alert event log and
-re-derives the open alerts from the whole log with the set-based alert
-rules, so events that arrive late still give the batch answer.  Each
-version is published with the changes since the previous one: ``open`` for
-new or refreshed alerts and ``cleared`` for alerts that disappeared.
+stream keyed by card text.  Each micro-batch appends its events to the
+alert event log and re-derives, with the set-based alert rules, the alerts
+of exactly the cards it touched, so events that arrive late still give the
+batch answer.  Each version is published with the changes since the
+previous one: ``open`` for new or refreshed alerts and ``cleared`` for
+alerts that disappeared.
 """
 
 from __future__ import annotations
@@ -14,34 +15,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from badgelog.functions.text import clean
 from badgelog.operators.admission import gate_requests
-from badgelog.operators.alerts import ALERT_COLUMNS, open_alerts_from
+from badgelog.operators.alerts import ALERT_COLUMNS, alert_rows
+from badgelog.operators.ordering import with_position
 from badgelog.operators.registry import command_outcomes
 from badgelog.sources.bodies import decode_fields
 from badgelog.sources.tables import Tables, read_stream
 from badgelog.streaming.common import latest_version, read_log, run_folder, run_to_end, start, write_version
 
 EVENT_SCHEMA = ("event_id long, received_at timestamp_ntz, kind string, card_id string, serial string, "
-                "ip string, name string, surname string, status string, op string")
+                "ip string, name string, surname string, status string, op string, card_key string")
 ALERT_SCHEMA = "card_id string, id string, serial string, ip string, timestamp string, position long"
+STATE_SCHEMA = ("card_id string, id string, serial string, ip string, timestamp string, "
+                "first_scan struct<received_at:timestamp_ntz,event_id:bigint>")
 
 
 def alert_event_stream(spark: SparkSession, tables_dir: str, workers: DataFrame,
                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Unknown scans, dismissals and registration requests as one stream, keyed by card text."""
     scans = read_stream(spark, "scan_requests", tables_dir, max_files_per_trigger)
     unknown = (gate_requests(decode_fields(scans), workers).where(F.col("outcome") == "unregistered")
-               .select("event_id", "received_at", F.lit("scan").alias("kind"), "card_id", "serial", "ip"))
+               .select("event_id", "received_at", F.lit("scan").alias("kind"), "card_id", "serial", "ip",
+                       F.col("card_id").alias("card_key")))
     dismissals = read_stream(spark, "dismissals", tables_dir, max_files_per_trigger).select(
-        "event_id", "received_at", F.lit("dismiss").alias("kind"), "card_id")
+        "event_id", "received_at", F.lit("dismiss").alias("kind"), "card_id", clean("card_id").alias("card_key"))
     registrations = (read_stream(spark, "worker_commands", tables_dir, max_files_per_trigger)
                      .where(F.col("op") == "register")
                      .select("event_id", "received_at", F.lit("register").alias("kind"), "card_id",
-                             "name", "surname", "status", "op"))
+                             "name", "surname", "status", "op", clean("card_id").alias("card_key")))
     return (unknown.unionByName(dismissals, allowMissingColumns=True)
             .unionByName(registrations, allowMissingColumns=True))
 
 
-def alerts_from_log(log: DataFrame, workers: DataFrame) -> DataFrame:
+def alert_state_from_log(log: DataFrame, workers: DataFrame) -> DataFrame:
+    """Open alerts (with their order key) of the cards present in ``log``."""
     unknown = log.where(F.col("kind") == "scan").select("event_id", "received_at", "card_id", "serial", "ip")
     dismissals = log.where(F.col("kind") == "dismiss").select("event_id", "received_at", "card_id")
     commands = log.where(F.col("kind") == "register").select(
@@ -49,17 +57,37 @@ def alerts_from_log(log: DataFrame, workers: DataFrame) -> DataFrame:
     o = command_outcomes(workers, commands)
     regs = (o.where(F.col("outcome") == "accepted")
             .select("event_id", "received_at", F.col("card").alias("card_id")))
-    return open_alerts_from(unknown, regs, dismissals)
+    return alert_rows(unknown, regs, dismissals)
+
+
+def alerts_from_log(log: DataFrame, workers: DataFrame) -> DataFrame:
+    state = alert_state_from_log(log, workers)
+    return with_position(state, [F.col("first_scan")]).select(*ALERT_COLUMNS)
 
 
 def run_alerts_stream(spark: SparkSession, tables_dir: str, out_dir: str, once: bool = True,
                       max_files_per_trigger: int | None = None):
+    """Maintain the alert list; each micro-batch recomputes only the cards it touched.
+
+    An alert depends only on the events of its own card text, so the cards
+    named in a micro-batch are re-derived from their events in the log and
+    replace their previous rows; list positions are then re-ranked over the
+    (small) alert table, and the open/cleared changes are published.
+    """
     workers = Tables(spark, tables_dir).workers
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_version(batch.dropDuplicates(["event_id"]), f"{out_dir}/events", batch_id)
-        log = read_log(spark, f"{out_dir}/events", EVENT_SCHEMA, upto=batch_id)
-        written = write_version(alerts_from_log(log, workers), f"{out_dir}/alerts", batch_id)
+        touched = batch.select("card_key").where(F.col("card_key").isNotNull()).distinct()
+        log = (read_log(spark, f"{out_dir}/events", EVENT_SCHEMA, upto=batch_id)
+               .join(touched, "card_key", "left_semi"))
+        fresh = alert_state_from_log(log, workers)
+        before_state = latest_version(spark, f"{out_dir}/state", STATE_SCHEMA, before=batch_id)
+        state = (before_state.join(touched.select(F.col("card_key").alias("card_id")), "card_id", "left_anti")
+                 .unionByName(fresh))
+        written = write_version(state, f"{out_dir}/state", batch_id)
+        ranked = with_position(spark.read.schema(STATE_SCHEMA).parquet(written), [F.col("first_scan")])
+        written = write_version(ranked.select(*ALERT_COLUMNS), f"{out_dir}/alerts", batch_id)
         now = spark.read.schema(ALERT_SCHEMA).parquet(written)
         before = latest_version(spark, f"{out_dir}/alerts", ALERT_SCHEMA, before=batch_id)
         opened = now.join(before.select("card_id", "id"), ["card_id", "id"], "left_anti") \
