@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from badgelog.llm import mixing, packing
+from badgelog.llm import mixing, packing, quality_rules
 from badgelog.sources.tables import table_path
 
 
@@ -21,3 +21,10 @@ def source_mix(spark: SparkSession, location: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, location: str) -> DataFrame:
     """Every document's pieces and their places in 1024-token training sequences."""
     return packing.pack_documents(_table(spark, location, "documents"))
+
+
+def quality_rules_report(spark: SparkSession, location: str) -> DataFrame:
+    """Word statistics of every document and whether the quality rules keep it."""
+    return quality_rules.judged(_table(spark, location, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "class_distance", "word_distance")
