@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from badgelog.llm import mixing, packing, quality_rules
+from badgelog.llm import license_scan, mixing, packing, personal_data, quality_rules
 from badgelog.sources.tables import table_path
 
 
@@ -28,3 +28,13 @@ def quality_rules_report(spark: SparkSession, location: str) -> DataFrame:
     return quality_rules.judged(_table(spark, location, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "class_distance", "word_distance")
+
+
+def license_notices(spark: SparkSession, location: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return license_scan.scan(_table(spark, location, "documents"))
+
+
+def personal_data_report(spark: SparkSession, location: str) -> DataFrame:
+    """Plain and disguised personal identifiers in every document."""
+    return personal_data.find_personal_data(_table(spark, location, "documents"))
