@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from badgelog.llm import license_scan, mixing, packing, personal_data, quality_rules
+from badgelog.llm import (html_text, license_scan, mixing, near_dedup, packing, personal_data,
+                          quality_model, quality_rules, token_counts, vector_search)
 from badgelog.sources.tables import table_path
 
 
@@ -38,3 +40,29 @@ def license_notices(spark: SparkSession, location: str) -> DataFrame:
 def personal_data_report(spark: SparkSession, location: str) -> DataFrame:
     """Plain and disguised personal identifiers in every document."""
     return personal_data.find_personal_data(_table(spark, location, "documents"))
+
+
+def token_counts_after_edits(spark: SparkSession, location: str) -> DataFrame:
+    """Tokens of every document before and after its repeated lines are removed."""
+    return token_counts.counts_after(token_counts.token_trees(_table(spark, location, "documents")))
+
+
+def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """The 10 nearest vectors found for every hundredth vector."""
+    vectors = _table(spark, location, "embeddings")
+    return vector_search.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def page_texts(spark: SparkSession, location: str) -> DataFrame:
+    """The visible text of every web page."""
+    return html_text.page_texts(_table(spark, location, "pages"))
+
+
+def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
+    """The class of near duplicates of every document."""
+    return near_dedup.duplicate_classes(_table(spark, location, "documents"))
+
+
+def quality_scores(spark: SparkSession, location: str) -> DataFrame:
+    """A learned quality score for every document."""
+    return quality_model.score_documents(_table(spark, location, "documents"), _table(spark, location, "labels"))
