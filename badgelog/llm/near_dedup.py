@@ -34,7 +34,7 @@ NEIGHBOURS = 4
 
 
 def text_key(text: Column) -> Column:
-    return F.md5(F.coalesce(text, F.lit("")).cast("binary"))
+    return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -74,12 +74,14 @@ def sketch(text: str | None) -> np.ndarray:
     runs = shingles(word_hashes(text))
     if not len(runs):
         return np.zeros(SKETCHES, np.int64)
-    runs, out = labelled(runs), np.zeros(SKETCHES, np.uint64)
+    runs = labelled(runs)
+    picked = np.empty((SKETCHES, min(PICKED, len(runs))), np.uint64)
     for k in range(SKETCHES):
         mixed = _mixed(runs, 0x51ED270B * (k + 1))
-        picked = np.argpartition(mixed, PICKED - 1)[:PICKED] if len(runs) > PICKED else np.arange(len(runs))
-        for value in mixed[np.sort(picked)]:
-            out[k:k + 1] = _mixed(out[k:k + 1] + value, 7)
+        picked[k] = mixed[np.sort(np.argpartition(mixed, PICKED - 1)[:PICKED])] if len(runs) > PICKED else mixed
+    out = np.arange(SKETCHES, dtype=np.uint64)
+    for column in picked.T:
+        out = _mixed(out + column, 7)
     return out.view(np.int64)
 
 
@@ -156,13 +158,11 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(text_key(F.col("text")).alias("key"), "text")
 
 
-def _checked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _checked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Each pair (a, b) of text keys and whether it is a link."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = saved(_texts(docs).join(wanted, "key", "left_semi").dropDuplicates(["key"]), "candidate-texts")
     side = lambda name: texts.select(F.col("key").alias(name), F.col("text").alias(f"text_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(
-        _verified, "a string, b string, linked boolean")
+        _verified, "a binary, b binary, linked boolean")
 
 
 def _neighbours(batches):
@@ -170,10 +170,11 @@ def _neighbours(batches):
     last: list[tuple] = []
     for batch in batches:
         pairs = set()
-        for row in batch[["order", "value", "key", "unlike"]].itertuples(index=False, name=None):
+        for value, key, unlike in batch[["value", "key", "unlike"]].itertuples(index=False, name=None):
+            row = (value, key, unlike)
             for other in last:
-                if other[:2] == row[:2] and (other[3] or row[3]):
-                    pairs.add((min(other[2], row[2]), max(other[2], row[2])))
+                if other[0] == value and (other[2] or unlike):
+                    pairs.add((min(other[1], key), max(other[1], key)))
             last = [*last[1 - NEIGHBOURS:], row]
         yield pd.DataFrame(sorted(pairs), columns=["a", "b"])
 
@@ -184,29 +185,31 @@ def _pair(one: str, other: str) -> list[Column]:
 
 def text_links(docs: DataFrame) -> DataFrame:
     """Links (a, b) between the keys of different texts, enough to connect every class."""
-    sketched = saved(_texts(docs).mapInPandas(_sketches, "key string, sketches array<long>")
+    sketched = saved(_texts(docs).mapInPandas(_sketches, "key binary, sketches array<long>")
                      .dropDuplicates(["key"]), "sketches")
-    members = sketched.select("key", F.posexplode("sketches").alias("order", "value"))
-    rank = F.xxhash64("key", F.col("order") % ORDERS)
-    leaders = (members.groupBy("order", "value")
+    members = sketched.select("key", F.explode("sketches").alias("value"))
+    rank = F.xxhash64("key", F.pmod("value", F.lit(ORDERS)))
+    leaders = (members.groupBy("value")
                .agg(F.min(F.struct(rank.alias("rank"), F.col("key").alias("leader"))).alias("first"),
                     F.count("*").alias("n"))
-               .where("n > 1").select("order", "value", "first.leader"))
-    led = saved(members.join(leaders, ["order", "value"]), "led")
-    first = saved(_checked(led.where("key <> leader").select(*_pair("key", "leader")).distinct(), docs), "led-pairs")
-    unlike = first.where("not linked").select(*_pair("a", "b"), F.lit(True).alias("unlike"))
+               .where("n > 1").select("value", "first.leader"))
+    led = saved(members.join(leaders, "value"), "led")
+    texts = saved(_texts(docs).join(led.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]),
+                  "candidate-texts")
+    first = saved(_checked(led.where("key <> leader").select(*_pair("key", "leader")).distinct(), texts), "led-pairs")
+    unlike = first.where("not linked").select("a", "b", F.lit(True).alias("unlike"))
     marked = saved(led.select("*", *_pair("key", "leader")).join(unlike, ["a", "b"], "left")
-                   .select("order", "value", "key", F.coalesce("unlike", F.lit(False)).alias("unlike")), "marked")
+                   .select("value", "key", F.coalesce("unlike", F.lit(False)).alias("unlike")), "marked")
     # Similar texts also agree in most other sketches, so these bring them together.
-    further = [F.get("sketches", (F.col("order") + i) % SKETCHES).alias(f"next_{i}") for i in range(1, 6)]
-    place = ["order", "value", *(f"next_{i}" for i in range(1, 6)), "key"]
-    mixed = marked.where("unlike").select("order", "value").distinct()
-    near = (marked.join(mixed, ["order", "value"], "left_semi").join(sketched, "key")
-            .select("order", "value", "key", "unlike", *further)
+    further = [F.get("sketches", ((F.array_position("sketches", F.col("value")) + i) % SKETCHES).cast("int"))
+               .alias(f"next_{i}") for i in range(5)]
+    place = ["value", *(f"next_{i}" for i in range(5)), "key"]
+    near = (marked.join(marked.where("unlike").select("value").distinct(), "value", "left_semi").join(sketched, "key")
+            .select("value", "key", "unlike", *further)
             .repartitionByRange(*place).sortWithinPartitions(*place)
-            .mapInPandas(_neighbours, "a string, b string").distinct()
+            .mapInPandas(_neighbours, "a binary, b binary").distinct()
             .join(first, ["a", "b"], "left_anti"))
-    second = saved(_checked(saved(near, "neighbours"), docs), "neighbour-pairs")
+    second = saved(_checked(near, texts), "neighbour-pairs")
     return first.unionByName(second).where("linked").select("a", "b")
 
 
@@ -243,8 +246,9 @@ def _rooted(docs: DataFrame) -> DataFrame:
 def duplicate_classes(docs: DataFrame) -> DataFrame:
     """doc_id, class_id (the smallest doc_id of the near duplicates) and class_size of every row.
 
-    Null texts count as empty, and empty texts are copies of one another.  Texts of
-    fewer than five words have exact copies only.  Equal rows are in one class.
+    Null texts count as empty, and texts with the same words are copies of one
+    another, also those without words.  Texts of fewer than five words have no other
+    near duplicates.  Equal rows are in one class.
     """
     rows = saved(_rooted(docs), "rooted")
     classes = rows.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
