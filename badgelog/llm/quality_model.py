@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE = 8000
+SAMPLE = 5000
 BUCKETS = 1 << 14
 WIDTH = 48
 HIDDEN = 32
@@ -65,16 +65,16 @@ def word_vectors(texts: list[tuple[np.ndarray, np.ndarray]], seed: int = 3) -> n
     for _ in range(4):
         index[np.arange(BUCKETS), rng.integers(WIDTH, size=BUCKETS)] += rng.choice([-1, 1], size=BUCKETS)
     context = np.zeros((BUCKETS, WIDTH), dtype=np.float32)
-    pairs = []
-    for word, shape in texts:
-        for a, b in ((word[1:], word[:-1]), (word, shape), (shape[1:], shape[:-1])):
-            pairs.append(a * BUCKETS + b)
-            if a is not word:
-                pairs.append(b * BUCKETS + a)
-    seen, times = np.unique(np.concatenate(pairs or [np.zeros(0, np.int64)]), return_counts=True)
-    a, b = np.divmod(seen, BUCKETS)
-    for k in range(WIDTH):
-        context[:, k] = np.bincount(a, weights=index[b, k] * times, minlength=BUCKETS)
+    for i in range(0, len(texts), 250):                    # a few texts at a time, for bounded memory
+        words, shapes = (np.concatenate(ids) for ids in zip(*texts[i:i + 250]))
+        words, shapes = words.astype(np.int64), shapes.astype(np.int64)
+        pairs = []
+        for a, b in ((words[1:], words[:-1]), (words, shapes), (shapes[1:], shapes[:-1])):
+            pairs += [a * BUCKETS + b, b * BUCKETS + a]
+        seen, times = np.unique(np.concatenate(pairs), return_counts=True)
+        a, b = np.divmod(seen, BUCKETS)
+        for k in range(WIDTH):
+            context[:, k] += np.bincount(a, weights=index[b, k] * times, minlength=BUCKETS)
     # A word never seen keeps its own random vector.
     context = np.where(np.any(context, axis=1, keepdims=True), context, index)
     return context / np.maximum(np.linalg.norm(context, axis=1, keepdims=True), 1e-6)
@@ -120,7 +120,7 @@ def train(texts: list[str | None], labels: np.ndarray, seed: int = 5, steps: int
     """
     rng = np.random.default_rng(seed)
     words = Words()
-    found = [buckets(t, words) for t in texts]
+    found = [tuple(ids.astype(np.int32) for ids in buckets(t, words)) for t in texts]
     vectors = word_vectors(found)
     labels = np.asarray(labels, dtype=np.float64)
     if len(set(labels)) < 2:
