@@ -23,6 +23,8 @@ SEQUENCE = 1024
 END = 2
 OPEN = 1 << 16
 TASK_DOCS = 100_000
+#: Rows handed back to Spark at once: with token ids, a row takes 4 kB.
+ROWS = 500
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
@@ -47,11 +49,16 @@ def load_encoding(path: str):
 
 
 def _cut(path: str, length: int, end: int, with_ids: bool):
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
+
     def pieces(batches):
         encoding = load_encoding(path)
         for batch in batches:
             out = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                if len(out) >= ROWS:
+                    yield pd.DataFrame(out, columns=columns).astype({"doc_id": batch["doc_id"].dtype})
+                    out = []
                 ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end)
                 ids = ids.astype("<u4")
                 start, stop = 0, len(ids) % length or length
@@ -59,10 +66,9 @@ def _cut(path: str, length: int, end: int, with_ids: bool):
                 while start < len(ids):
                     piece = ids[start:stop]
                     row = (doc_id, n, start, stop - start, zlib.crc32(piece.tobytes()))
-                    out.append(row + (piece.astype("i4"),) if with_ids else row)
+                    out.append(row + (piece.view("<i4"),) if with_ids else row)
                     start, stop, n = stop, stop + length, n + 1
-            yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32"]
-                               + ["ids"] * with_ids).astype({"doc_id": batch["doc_id"].dtype})
+            yield pd.DataFrame(out, columns=columns).astype({"doc_id": batch["doc_id"].dtype})
     return pieces
 
 
@@ -106,8 +112,10 @@ def _pack(length: int, most: int):
         sequences = OpenSequences(length, most)
         first = TaskContext.get().partitionId() << 40
         for batch in batches:
-            at = [sequences.place(n) for n in batch["length"]]
-            yield batch.assign(sequence_id=[first + s for s, _ in at], offset=[o for _, o in at])
+            for i in range(0, len(batch), ROWS):
+                rows = batch.iloc[i:i + ROWS]
+                at = [sequences.place(n) for n in rows["length"]]
+                yield rows.assign(sequence_id=[first + s for s, _ in at], offset=[o for _, o in at])
     return packed
 
 
