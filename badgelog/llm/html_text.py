@@ -173,7 +173,8 @@ def _flow(element: Element) -> tuple[str | None, list[str]]:
         else:
             flush()
             blocks = True
-            put(child.lines if child.lines is not None else _table(child.rows or []), child.name in SPACED)
+            put(child.lines if child.lines is not None else _table(child.rows or []),
+                child.name in SPACED and not (child.name in LISTS and element.name == "li"))
     if not blocks:
         return "".join(running), []
     flush()
