@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # Characters the admin forms strip from both ends of an id or a name: ASCII
 # white space (including vertical tab), every Unicode space, line and
 # paragraph separator, and the byte-order mark.  ``F.trim`` only strips spaces.
-WHITE_SPACE = r"[\s\x{0B}\p{Z}\x{FEFF}]"
-_TRIM = rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$"
+WHITE_SPACE = r"[\s\x{0B}\x{85}\p{Z}\x{FEFF}]"
+_TRIM = rf"\A{WHITE_SPACE}+|{WHITE_SPACE}+\z"
 
 
 def clean(c: Column | str) -> Column:
@@ -31,28 +31,28 @@ def like_pattern(term: str | None) -> str | None:
     """Turn a free-text search term into a LIKE pattern, or None for no filter.
 
     The term is trimmed and wrapped in ``%``.  ``%`` and ``_`` inside it stay
-    wildcards and a backslash makes the next character literal; a trailing
-    lone backslash matches itself.  An empty term disables the search, while
-    a blank one becomes ``%%``.
+    wildcards and a backslash makes the next character literal, also the closing
+    ``%``.  An empty term disables the search, while a blank one becomes ``%%``.
     """
     if term is None or term == "":
         return None
-    inner = term.strip()
+    inner = f"%{term.strip()}%"
     out = []
     i = 0
     while i < len(inner):
         ch = inner[i]
         if ch == "\\":
-            if i + 1 < len(inner):
-                nxt = inner[i + 1]
-                out.append("\\" + nxt if nxt in "%_\\" else nxt)
-                i += 2
-                continue
-            out.append("\\\\")
+            ch = inner[i + 1]
+            out.append("\\" + ch if ch in "%_\\" else ch)
+            i += 2
         else:
             out.append(ch)
-        i += 1
-    return "%" + "".join(out) + "%"
+            i += 1
+    return "".join(out)
+
+
+#: Letters whose full lower case is another one than their simple lower case.
+_SIMPLE_LOWER = {"\u0130": "i", "\u03a3": "\u03c3"}
 
 
 def ilike_any(cols: list[Column | str], pattern: str) -> Column:
@@ -61,11 +61,12 @@ def ilike_any(cols: list[Column | str], pattern: str) -> Column:
     Both sides are lower-cased with simple Unicode lower-casing, so the match
     does not depend on a collation.  NULL columns never match.
     """
-    pat = pattern.lower()
+    pat = pattern.translate(str.maketrans(_SIMPLE_LOWER)).lower()
+    simple = lambda c: F.lower(F.translate(c, "".join(_SIMPLE_LOWER), "".join(_SIMPLE_LOWER.values())))
     out = None
     for c in cols:
         c = F.col(c) if isinstance(c, str) else c
-        m = F.coalesce(F.lower(c).like(pat), F.lit(False))
+        m = F.coalesce(simple(c).like(pat), F.lit(False))
         out = m if out is None else (out | m)
     return out
 

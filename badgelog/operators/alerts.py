@@ -41,6 +41,11 @@ def accepted_registrations(workers: DataFrame, commands: DataFrame) -> DataFrame
             .select("event_id", "received_at", F.col("card").alias("card_id")))
 
 
+def by_hour(scans: DataFrame) -> DataFrame:
+    """Scans dealt out by card and hour (``_hour``), whatever the join before them did."""
+    return scans.withColumn("_hour", F.date_trunc("hour", "received_at")).repartition("card_id", "_hour")
+
+
 def alert_events(requests: DataFrame, workers: DataFrame, commands: DataFrame,
                  dismissals: DataFrame) -> DataFrame:
     """The three alert writers as one ordered event table with a ``kind`` column."""
@@ -83,9 +88,11 @@ def alert_rows(unknown: DataFrame, registrations: DataFrame, dismissals: DataFra
              .where(F.col("_reg").isNull() | (F.col("_ord") < F.col("_reg")))
              .join(clears, "card_id", "left")
              .where(F.col("_clear").isNull() | (F.col("_ord") > F.col("_clear"))))
-    per_card = scans.groupBy("card_id").agg(
+    # By card and hour first, so that a card tried all day is spread over many tasks.
+    per_hour = by_hour(scans).groupBy("card_id", "_hour").agg(
         F.min("_ord").alias("_first"),
-        F.max_by(F.struct("received_at", "event_id", "serial", "ip"), F.col("_ord")).alias("_last"))
+        F.max(F.struct("received_at", "event_id", "serial", "ip")).alias("_last"))
+    per_card = per_hour.groupBy("card_id").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
     ip = F.col("_last.ip")
     return per_card.select(
         "card_id",
@@ -103,7 +110,8 @@ def alert_ids(alerts: DataFrame) -> DataFrame:
 
 def unknown_card_frequency(requests: DataFrame, workers: DataFrame) -> DataFrame:
     """Per unregistered card text: attempts, distinct terminals, first and last attempt."""
-    return (unknown_scans(requests, workers).groupBy("card_id")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("attempts"),
-                 F.count_distinct("serial").cast("bigint").alias("devices"),
-                 F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen")))
+    per_hour = by_hour(unknown_scans(requests, workers)).groupBy("card_id", "_hour", "serial").agg(
+        F.count(F.lit(1)).alias("n"), F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    return per_hour.groupBy("card_id").agg(
+        F.sum("n").cast("bigint").alias("attempts"), F.count_distinct("serial").cast("bigint").alias("devices"),
+        F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))

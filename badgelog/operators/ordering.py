@@ -23,30 +23,19 @@ def newest_first() -> list[Column]:
     return [F.col("scanned_at").desc_nulls_first(), F.col("id").desc()]
 
 
-SMALL_RESULT = 100_000
-
-
 def with_position(df: DataFrame, order: list[Column], name: str = "position",
-                  partitions: int | None = None, small: int = SMALL_RESULT) -> DataFrame:
+                  partitions: int | None = None) -> DataFrame:
     """Add the exact 1-based rank of every row in ``order``, which must be total.
 
-    The input is checkpointed first to the session's checkpoint folder, so
-    its upstream plan runs once whatever follows.  A result of at most
-    ``small`` rows is then numbered by one ordered window, whose single task
-    holds a bounded number of rows.  Larger results are range-partitioned,
-    sorted and numbered per partition, and those numbered rows are
-    checkpointed as well before the partition counts are taken: both the
-    counts and the rows must read the same partitions, and recomputing a
-    range partitioning could place its boundaries differently.  A lost
-    executor therefore never changes a position.
+    The numbered rows are checkpointed before the partition counts are taken:
+    both must read the same partitions, and recomputing a range partitioning
+    could place its boundaries differently.  A lost executor therefore never
+    changes a position.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    base = df.checkpoint(eager=True)
-    if small and base.limit(small + 1).count() <= small:
-        return base.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = (base.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    numbered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                 .withColumn("_mid", F.monotonically_increasing_id())
                 .checkpoint(eager=True))
     tagged = (numbered.withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
@@ -73,16 +62,10 @@ def top_k(df: DataFrame, order: list[Column], k: int, name: str = "position") ->
 
 
 def rows_in_range(df: DataFrame, order: list[Column], first: int, last: int,
-                  name: str = "position", top_k_limit: int = 100_000) -> DataFrame:
+                  name: str = "position") -> DataFrame:
     """Rows whose position in ``order`` lies in ``[first, last]``.
 
-    Shallow pages use a top-k of ``last`` rows; deep pages switch to exact
-    distributed positions so that no single task has to hold ``last`` rows.
+    Only the page itself is numbered; the cost grows with the rows before it.
     """
-    if last < first:
-        return with_position(df.limit(0), order, name)
-    if last <= top_k_limit:
-        ranked = top_k(df, order, last, name)
-    else:
-        ranked = with_position(df, order, name, small=0)
-    return ranked.where(F.col(name).between(first, last))
+    page = df.orderBy(*order).offset(first - 1).limit(max(0, last - first + 1))
+    return page.withColumn(name, (F.row_number().over(Window.orderBy(*order)) + first - 1).cast("bigint"))

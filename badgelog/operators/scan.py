@@ -36,7 +36,8 @@ def keyed_running(df: DataFrame, keys: list[str], bucket: Column, order: list[st
     travel along without changing it.
     """
     part = keys + ["_bucket"]
-    d = df.withColumn("_bucket", bucket)
+    # Rows that a join has dealt out by key alone are dealt out again, by key and bucket.
+    d = df.withColumn("_bucket", bucket).repartition(*part)
     w = Window.partitionBy(*part).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)

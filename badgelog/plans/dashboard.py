@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from badgelog.operators import aggregates as agg
+from badgelog.operators.alerts import open_alerts
 from badgelog.plans.reports import DEFAULT_DAY, recent_scans
+from badgelog.sources import sinks
 from badgelog.sources.tables import Tables
 
 RECENT_FIELDS = ["id", "card_id", "direction", "scanned_at", "name", "surname", "status"]
@@ -25,37 +27,35 @@ def _one(df: DataFrame) -> DataFrame:
     return df.withColumn("_one", F.lit(1))
 
 
-def dashboard(workers: DataFrame, logs: DataFrame, today: _dt.date | str,
-              alerts: DataFrame | None = None, k: int = 5, alert_limit: int = 1000) -> DataFrame:
-    """Counters plus the ``k`` newest scans (and open alerts when given), as one row.
-
-    The open-alert list has no natural bound, so at most ``alert_limit``
-    alerts (in list order) are attached as ``unknown_scans`` and
-    ``unknown_scans_total`` gives the full count; the alert table itself is
-    the complete list.
-    """
+def dashboard(workers: DataFrame, logs: DataFrame, today: _dt.date | str, k: int = 5) -> DataFrame:
+    """Counters plus the ``k`` newest scans, as one row."""
     recent = recent_scans(logs, workers, k)
     feed = recent.agg(F.transform(
         F.array_sort(F.collect_list(F.struct("position", *RECENT_FIELDS))),
         lambda r: F.struct(*[r[f].alias(f) for f in RECENT_FIELDS])).alias("recent_scans"))
     parts = [agg.worker_counts(workers), agg.log_counts(logs, today),
              agg.currently_present(logs, workers), feed]
-    if alerts is not None:
-        fields = [c for c in alerts.columns if c != "position"]
-        head = alerts.where(F.col("position") <= alert_limit)
-        parts.append(head.agg(F.transform(
-            F.array_sort(F.collect_list(F.struct("position", *fields))),
-            lambda r: F.struct(*[r[f].alias(f) for f in fields])).alias("unknown_scans")))
-        parts.append(alerts.agg(F.count(F.lit(1)).cast("bigint").alias("unknown_scans_total")))
     out = _one(parts[0])
     for p in parts[1:]:
         out = out.join(F.broadcast(_one(p)), "_one")   # every side is exactly one row
-    cols = ["total_workers", "passive_workers", "scans_today", "currently_present",
-            "active_devices", "recent_scans"] + (["unknown_scans", "unknown_scans_total"]
-                                                 if alerts is not None else [])
-    return out.select(*cols)
+    return out.select("total_workers", "passive_workers", "scans_today", "currently_present",
+                      "active_devices", "recent_scans")
 
 
 def dashboard_report(spark: SparkSession, tables_dir: str, today=DEFAULT_DAY) -> DataFrame:
     t = Tables(spark, tables_dir)
     return dashboard(t.workers, t.attendance_logs, today)
+
+
+def run_dashboard(spark: SparkSession, tables_dir: str, out_dir: str, today=DEFAULT_DAY) -> str:
+    """Write the dashboard row and, beside it, every open unknown-card alert.
+
+    The alert list has no bound, so it stays a table (``unknown_scans``) and is
+    not packed into the row.  Returns the run folder.
+    """
+    t = Tables(spark, tables_dir)
+    run = sinks.new_run_folder(out_dir)
+    sinks.write_table(dashboard(t.workers, t.attendance_logs, today), f"{run}/dashboard")
+    sinks.write_table(open_alerts(t.scan_requests, t.workers, t.worker_commands, t.dismissals),
+                      f"{run}/unknown_scans")
+    return run

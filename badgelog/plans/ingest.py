@@ -119,6 +119,24 @@ def ingest_raw_reads_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- jobs that write
 
+def _history(t: Tables, out_dir: str, *feeds: DataFrame) -> DataFrame:
+    """The imported history and what earlier runs appended, without the events of this run's feeds.
+
+    Directions continue from it.  Leaving out the feeds' own events gives a
+    repeated run the answer of the first one.
+    """
+    log = sinks.appended_logs(t.spark, f"{out_dir}/attendance_logs").select(*sinks.LOG_COLUMNS)
+    for feed in feeds:
+        log = log.join(feed.select(F.col("event_id").alias("id")), "id", "left_anti")
+    return t.attendance_logs.select(*sinks.LOG_COLUMNS).unionByName(log)
+
+
+def _append(rows: DataFrame, run: str, out_dir: str) -> int:
+    """Keep a run's log rows in its folder and append them to the attendance log."""
+    sinks.write_table(rows, f"{run}/log_rows")
+    return sinks.append_logs(rows.sparkSession.read.parquet(f"{run}/log_rows"), f"{out_dir}/attendance_logs")
+
+
 def run_scan_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
     """Admit the request feed: write outcomes, quarantine bad bodies, append accepted rows.
 
@@ -134,13 +152,13 @@ def run_scan_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
             "explicit_direction", "outcome", "name", "surname", "status"]
     sinks.write_table(adm.scan_outcomes(t.scan_requests, t.workers).select(*keep), f"{run}/decoded_requests")
     outcomes = spark.read.parquet(f"{run}/decoded_requests")
-    sinks.write_table(adm.ingest_from_outcomes(outcomes, t.attendance_logs), f"{run}/scan_outcomes")
+    history = _history(t, out_dir, outcomes)
+    sinks.write_table(adm.ingest_from_outcomes(outcomes, history), f"{run}/scan_outcomes")
     sinks.quarantine(outcomes.where(~F.col("parsed")).select("event_id", "received_at", "body"),
                      f"{out_dir}/quarantine/scan_requests")
     sinks.write_table(al.unknown_scans(t.scan_requests, t.workers, outcomes), f"{run}/unknown_scans")
-    rows = adm.new_log_rows(outcomes, None, t.attendance_logs).select(*adm.LOG_ROW)
-    appended = sinks.append_logs(rows, f"{out_dir}/attendance_logs")
-    return {"appended": appended, "run": run}
+    rows = adm.new_log_rows(outcomes, None, history).select(*adm.LOG_ROW)
+    return {"appended": _append(rows, run, out_dir), "run": run}
 
 
 def run_all_feeds_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
@@ -158,25 +176,32 @@ def run_all_feeds_ingest(spark: SparkSession, tables_dir: str, out_dir: str) ->
     sinks.write_table(adm.punch_outcomes(t.manual_punches, t.workers), f"{run}/gated_punches")
     scans = spark.read.parquet(f"{run}/decoded_requests")
     punches = spark.read.parquet(f"{run}/gated_punches")
-    sinks.write_table(adm.ingest_from_outcomes(scans, t.attendance_logs), f"{run}/scan_outcomes")
+    history = _history(t, out_dir, scans, punches)
+    sinks.write_table(adm.ingest_from_outcomes(scans, history), f"{run}/scan_outcomes")
     sinks.write_table(punches.select("event_id", "outcome", "card_id", F.col("explicit_direction").alias("direction"),
                                      F.col("log_serial").alias("device_serial"), F.col("log_ip").alias("ip_address"),
                                      F.col("log_firmware").alias("firmware"), F.col("log_time").alias("scanned_at")),
                       f"{run}/punch_outcomes")
-    rows = adm.new_log_rows(scans, punches, t.attendance_logs).select(*adm.LOG_ROW)
-    return {"appended": sinks.append_logs(rows, f"{out_dir}/attendance_logs"), "run": run}
+    rows = adm.new_log_rows(scans, punches, history).select(*adm.LOG_ROW)
+    return {"appended": _append(rows, run, out_dir), "run": run}
 
 
 def run_reads_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
     """Terminal path end to end: debounce, build requests, admit, append accepted reads."""
     t = Tables(spark, tables_dir)
     run = sinks.new_run_folder(out_dir)
-    requests = rd.reads_to_requests(t.raw_reads)
-    sinks.write_table(requests.select("event_id", "received_at", "body"), f"{run}/scan_requests")
-    admitted = adm.admit_reads(requests, t.workers)
-    sinks.write_table(admitted.select("event_id", "card_id", "outcome", "direction", "scanned_at"),
-                      f"{run}/read_outcomes")
+    sinks.write_table(rd.reads_to_requests(t.raw_reads), f"{run}/scan_requests")
+    requests = spark.read.parquet(f"{run}/scan_requests")
+    sinks.write_table(adm.admit_reads(requests, t.workers), f"{run}/read_outcomes")
+    admitted = spark.read.parquet(f"{run}/read_outcomes")
     rows = admitted.where(F.col("outcome") == "accepted").select(
         F.col("event_id").alias("id"), "card_id", "direction", F.col("serial").alias("device_serial"),
         F.col("ip").alias("ip_address"), F.col("fw").alias("firmware"), "scanned_at")
-    return {"appended": sinks.append_logs(rows, f"{out_dir}/attendance_logs"), "run": run}
+    return {"appended": _append(rows, run, out_dir), "run": run}
+
+
+def run_alerts(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Write the open unknown-card alerts, so that they outlive a restart; returns the run folder."""
+    run = sinks.new_run_folder(out_dir)
+    sinks.write_table(unknown_card_alerts_report(spark, tables_dir), f"{run}/unknown_card_alerts")
+    return run

@@ -98,8 +98,8 @@ def page_bounds(page, limit) -> tuple[int, int]:
     """Page number and size; zero, empty or non-numeric values fall back to 1 and 50."""
     def parse(v, default):
         try:
-            n = int(str(v).strip())
-        except (TypeError, ValueError):
+            n = int(float(str(v).strip()))      # "2.0" is page 2
+        except (OverflowError, ValueError):
             return default
         if n < 0:
             raise ValueError("page and limit must not be negative")

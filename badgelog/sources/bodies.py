@@ -26,6 +26,17 @@ def _json_type(v: str, schema: str) -> Column:
             .otherwise(F.lit("number")))
 
 
+def _as_sent(body: str, field: str) -> Column:
+    """A field's value as text; a number in the spelling of the body, such as 1.50."""
+    text = F.try_variant_get(f"_{field}_v", "$", "string")
+    number = F.try_variant_get(f"_{field}_v", "$", "double")
+    spelled = F.regexp_extract_all(F.col(body), F.lit(rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(spelled, lambda s: F.try_cast(s, "double") == number) if hasattr(F, "try_cast") else \
+        F.filter(spelled, lambda s: s.try_cast("double") == number)
+    is_number = ~F.col(f"_{field}_s").isin("STRING", "BOOLEAN", "VOID") & number.isNotNull()
+    return F.when(is_number, F.coalesce(F.try_element_at(same, F.lit(-1)), text)).otherwise(text)
+
+
 def parse_scan_bodies(requests: DataFrame, body: str = "body") -> DataFrame:
     """One row per request with the five fields as text and their JSON types.
 
@@ -34,20 +45,28 @@ def parse_scan_bodies(requests: DataFrame, body: str = "body") -> DataFrame:
     numbers in JSON spelling, ``true``/``false``, and NULL for JSON null or an
     absent key.  ``<field>_type`` holds the JSON type, NULL when absent.
 
+    Parsing stops at the end of the first value, so the body is parsed as the one
+    element of an array.  Only a body with a ``]`` could end that array early; it
+    must also parse as a value of an object.
+
     Each intermediate VARIANT is a named column, parsed once per row; the
     expressions that use it refer to it by name, which keeps the generated
     code small.
     """
-    out = requests.withColumn("_pv", F.try_parse_json(F.col(body)))
+    wrapped = lambda before, after: F.try_parse_json(F.concat(F.lit(before), F.col(body), F.lit(after)))
+    out = requests.withColumn("_pa", wrapped("[", "]"))
+    out = out.select("*", F.try_variant_get("_pa", "$[0]", "variant").alias("_pv"))
+    whole = ~F.contains(F.col(body), F.lit("]")) | wrapped('{"v":', "}").isNotNull()
     out = out.withColumn("parsed", F.coalesce(F.schema_of_variant("_pv").startswith("OBJECT")
-                                              & F.rtrim(F.col(body)).endswith("}"), F.lit(False)))
+                                              & F.try_variant_get("_pa", "$[1]", "variant").isNull()
+                                              & whole, F.lit(False)))
     out = out.select("*", *[F.when(F.col("parsed"), F.try_variant_get("_pv", f"$.{f}", "variant"))
                             .alias(f"_{f}_v") for f in FIELDS])
     out = out.select("*", *[F.schema_of_variant(f"_{f}_v").alias(f"_{f}_s") for f in FIELDS])
     cols = []
     for f in FIELDS:
         cols += [_json_type(f"_{f}_v", f"_{f}_s").alias(f"{f}_type"),
-                 F.try_variant_get(f"_{f}_v", "$", "string").alias(f),
+                 _as_sent(body, f).alias(f),
                  F.when(F.col(f"_{f}_s") != "STRING", F.try_variant_get(f"_{f}_v", "$", "double"))
                  .alias(f"_{f}_num")]
     keep = [c for c in requests.columns if c not in FIELDS]

@@ -10,43 +10,42 @@ import datetime as _dt
 import json
 import uuid
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from badgelog import schemas
+from badgelog.sources.files import exists
 
 LOG_COLUMNS = [f.name for f in schemas.ATTENDANCE_LOGS.fields]
 
 
-def _exists(df_reader, path: str) -> bool:
-    try:
-        df_reader.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+def appended_logs(spark: SparkSession, location: str) -> DataFrame:
+    """The rows that earlier runs appended to the log at ``location``; none if there is no such log."""
+    stored = T.StructType(schemas.ATTENDANCE_LOGS.fields + [T.StructField("scan_date", T.DateType())])
+    if not exists(spark, location):
+        return spark.createDataFrame([], stored)
+    return spark.read.schema(stored).parquet(location)
 
 
 def append_logs(rows: DataFrame, location: str) -> int:
     """Append attendance rows to a log partitioned by site day, skipping ids already there.
 
     Skipping existing ids makes a rerun after a failure idempotent: a row
-    whose id (the event id) was written before is not written again.  Only
-    the day partitions the new rows touch are read to find them.
-    Returns the number of rows appended.
+    whose id (the event id) was written before is not written again.  The days
+    of the new rows (a short list) are a filter on the stored log, so only their
+    partitions are read.  ``rows`` are read twice and should come from storage.
+    A busy day is written by several tasks.  Returns the number of rows appended.
     """
-    spark = rows.sparkSession
     new = rows.select(*LOG_COLUMNS).withColumn("scan_date", F.to_date("scanned_at"))
-    stored = T.StructType(schemas.ATTENDANCE_LOGS.fields + [T.StructField("scan_date", T.DateType())])
-    reader = spark.read.schema(stored)
-    if _exists(reader, location):
-        days = new.select("scan_date").distinct()
-        have = (reader.parquet(location).join(days, "scan_date", "left_semi").select("id"))
-        new = new.join(have, "id", "left_anti")
+    days = [r["scan_date"] for r in new.select("scan_date").distinct().collect()]
+    touched = F.col("scan_date").isin([d for d in days if d is not None])
+    if None in days:
+        touched = touched | F.col("scan_date").isNull()
+    have = appended_logs(rows.sparkSession, location).where(touched).select("id")
     obs = Observation(f"append-{uuid.uuid4().hex[:8]}")
-    (new.observe(obs, F.count(F.lit(1)).alias("n"))
-     .repartition("scan_date").write.mode("append").partitionBy("scan_date").parquet(location))
+    (new.join(have, "id", "left_anti").observe(obs, F.count(F.lit(1)).alias("n"))
+     .hint("rebalance", F.col("scan_date")).write.mode("append").partitionBy("scan_date").parquet(location))
     return _observed(obs, "n")
 
 
@@ -72,7 +71,12 @@ def write_table(df: DataFrame, location: str) -> None:
 
 
 def quarantine(rows: DataFrame, location: str) -> None:
-    """Keep rejected input (for example bodies that are not JSON objects) apart for inspection."""
+    """Keep rejected input (for example bodies that are not JSON objects) apart for inspection.
+
+    Events that an earlier run has put there are not added again.
+    """
+    if exists(rows.sparkSession, location):
+        rows = rows.join(rows.sparkSession.read.parquet(location).select("event_id"), "event_id", "left_anti")
     rows.write.mode("append").parquet(location)
 
 

@@ -7,13 +7,13 @@ cannot change the types a job sees.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from badgelog import schemas
 from badgelog.session import configure
+from badgelog.sources.files import is_file
 
 
 def table_path(location: str, name: str) -> str:
@@ -32,7 +32,7 @@ def read_stream(spark: SparkSession, name: str, location: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(location, name)
-    if os.path.isfile(path):
+    if is_file(spark, path):
         # The file source watches folders; a table stored as one file is read
         # through a pattern that matches exactly that file.
         path = path[:-1] + "[" + path[-1] + "]"

@@ -10,7 +10,6 @@ event ids.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from badgelog.session import scratch_dir
+from badgelog.sources.files import exists, names_in
 
 
 def start(writer, checkpoint: str, once: bool, interval: str = "5 seconds") -> StreamingQuery:
@@ -40,29 +40,15 @@ def write_version(df: DataFrame, root: str, batch_id: int) -> str:
     return path
 
 
-def _complete_attempts(spark: SparkSession, root: str) -> dict[int, str]:
-    """Batch id -> one complete attempt folder."""
-    found: dict[int, str] = {}
-    if "://" not in root and not root.startswith("file:"):
-        if not os.path.isdir(root):
-            return found
-        for b in os.listdir(root):
-            if not b.startswith("batch="):
-                continue
-            for a in sorted(os.listdir(f"{root}/{b}")):
-                if a.startswith("attempt=") and os.path.exists(f"{root}/{b}/{a}/_SUCCESS"):
-                    found[int(b.split("=", 1)[1])] = f"{root}/{b}/{a}"
-                    break
-        return found
-    try:
-        rows = spark.read.format("binaryFile").load(f"{root}/batch=*/attempt=*/_SUCCESS").select("path").collect()
-    except AnalysisException:
-        return found
-    for r in rows:
-        folder = r.path.rsplit("/", 1)[0]
-        b = int(folder.split("batch=")[1].split("/")[0])
-        found.setdefault(b, folder)
-    return found
+def _complete_attempt(spark: SparkSession, root: str, batch: int) -> str | None:
+    """One complete attempt folder of a micro-batch."""
+    folder = f"{root}/batch={batch}"
+    return next((f"{folder}/{a}" for a in names_in(spark, folder)
+                 if a.startswith("attempt=") and exists(spark, f"{folder}/{a}/_SUCCESS")), None)
+
+
+def _batches(spark: SparkSession, root: str) -> list[int]:
+    return sorted(int(name.split("=", 1)[1]) for name in names_in(spark, root) if name.startswith("batch="))
 
 
 def latest_version(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
@@ -70,21 +56,26 @@ def latest_version(spark: SparkSession, root: str, schema, before: int | None =
 
     ``before`` limits the search to versions older than a micro-batch, which
     is what a micro-batch reads as its previous state -- also when it is
-    replayed after a failure and its own version already exists.
+    replayed after a failure and its own version already exists.  That version
+    is nearly always the micro-batch just before, so it is looked up directly.
     """
-    versions = _complete_attempts(spark, root)
-    if before is not None:
-        versions = {b: p for b, p in versions.items() if b < before}
-    if not versions:
+    batches = reversed(_batches(spark, root)) if before is None else range(before - 1, -1, -1)
+    path = next(filter(None, (_complete_attempt(spark, root, b) for b in batches)), None)
+    if path is None:
         return spark.createDataFrame([], schema)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(versions[max(versions)])
+    return reader.parquet(path)
+
+
+def complete_versions(spark: SparkSession, root: str, upto: int | None = None) -> list[str]:
+    """One complete attempt folder of each micro-batch (up to one), oldest first."""
+    found = (_complete_attempt(spark, root, b) for b in _batches(spark, root) if upto is None or b <= upto)
+    return [path for path in found if path]
 
 
 def read_log(spark: SparkSession, root: str, schema, upto: int | None = None) -> DataFrame:
     """All complete attempts of an event log (up to a batch), each event once."""
-    versions = _complete_attempts(spark, root)
-    paths = [p for b, p in sorted(versions.items()) if upto is None or b <= upto]
+    paths = complete_versions(spark, root, upto)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths).dropDuplicates(["event_id"])

@@ -44,6 +44,18 @@ def test_keyed_windows_are_partitioned_by_key_and_bucket(spark, sf001, name):
         assert "card_id" in spec   # no window runs over the whole feed in one partition
 
 
+def test_busy_cards_are_dealt_out_by_key_and_bucket(spark, sf001):
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")
+    try:
+        assert re.search(r"hashpartitioning\(card_id#\d+, _bucket#", plan_of(BATCH["ingest_scans"](spark, sf001)))
+        frequency = plan_of(ingest.unknown_card_frequency_report(spark, sf001))
+        assert re.search(r"hashpartitioning\(card_id#\d+, _hour#", frequency)
+    finally:
+        spark.conf.set(broadcast, before)
+
+
 def test_day_filter_and_columns_reach_the_scan(spark, sf001):
     plan = plan_of(reports.scans_since_midnight_report(spark, sf001))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(scanned_at", plan)

@@ -192,19 +192,69 @@ def test_empty_dashboard(spark):
     assert r.recent_scans == []
 
 
-def test_positions_small_and_distributed_agree(spark):
-    from badgelog.operators.ordering import with_position
+def test_positions_and_pages_follow_the_order(spark):
+    from badgelog.operators.ordering import rows_in_range, with_position
     df = spark.range(0, 5000).withColumn("k", (F.col("id") * 7919) % 5000)
     a = {r.id: r.position for r in with_position(df, [F.col("k"), F.col("id")]).collect()}
-    b = {r.id: r.position for r in with_position(df, [F.col("k"), F.col("id")], small=0).collect()}
-    assert a == b and sorted(a.values()) == list(range(1, 5001))
+    assert sorted(a.values()) == list(range(1, 5001))
+    page = {r.id: r.position for r in rows_in_range(df, [F.col("k"), F.col("id")], 4001, 4050).collect()}
+    assert page == {i: p for i, p in a.items() if 4001 <= p <= 4050}
 
 
-def test_dashboard_attaches_bounded_alerts(spark, odd):
+def test_dashboard_job_writes_every_alert(spark, odd, tmp_path):
     from badgelog.plans import ingest
-    from badgelog.sources.tables import Tables
-    t = Tables(spark, odd)
+    from badgelog.plans.dashboard import run_dashboard
+    run = run_dashboard(spark, odd, str(tmp_path))
+    assert spark.read.parquet(f"{run}/dashboard").count() == 1
     alerts = ingest.unknown_card_alerts_report(spark, odd)
-    row = dashboard(t.workers, t.attendance_logs, "2026-04-20", alerts=alerts, alert_limit=3).collect()[0]
-    assert row.unknown_scans_total == alerts.count()
-    assert [a.card_id for a in row.unknown_scans] == [a.card_id for a in alerts.orderBy("position").limit(3).collect()]
+    assert sorted(map(repr, spark.read.parquet(f"{run}/unknown_scans").collect())) == sorted(map(repr, alerts.collect()))
+
+
+def test_bodies_are_decoded_strictly(spark):
+    from badgelog.sources.bodies import parse_scan_bodies
+    # Made-up request bodies, most of them broken on purpose.
+    good = [' {"card_id":"a"} \n', '{"card_id":"a","x":[1]}\t', '{"card_id":"]"}']
+    bad = ['{"card_id":"a"}}', '{"card_id":"a"} {"x":1}', '{"card_id":"a"} junk }', '{"card_id":"a"}] junk',
+           '{"card_id":"a"}, {"x":1}', "[1]", "", None, "{'card_id':1}", '{"card_id":"a"']
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(good + bad)], "event_id long, body string")
+    got = {r.event_id: r.parsed for r in parse_scan_bodies(df).collect()}
+    assert [got[i] for i in range(len(got))] == [True] * len(good) + [False] * len(bad)
+
+
+def test_numbers_keep_their_spelling(spark):
+    from badgelog.sources.bodies import parse_scan_bodies
+    bodies = ['{"card_id": 1.50}', '{"card_id":1e3}', '{"card_id":"1.50"}', '{"card_id":1, "card_id": 2.0}', '{"card_id":true}']
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "event_id long, body string")
+    assert [r.card_id for r in parse_scan_bodies(df).orderBy("event_id").collect()] == ["1.50", "1e3", "1.50", "2.0", "true"]
+
+
+def test_search_trimming_and_pages(spark):
+    from badgelog.functions.text import clean, ilike_any, like_pattern
+    from badgelog.plans.reports import page_bounds
+    df = spark.createDataFrame([("\u0130pek",), ("xa%",), ("xab",), ("A1 \x85",), ("A 1\n",)], "t string")
+    find = lambda term: [r.t for r in df.where(ilike_any(["t"], like_pattern(term))).collect()]
+    assert find("ipek") == ["\u0130pek"] and find("a\\") == ["xa%"]
+    assert [r.c for r in df.select(clean("t").alias("c")).collect()][3:] == ["A1", "A 1"]
+    assert page_bounds("2.0", 0) == (2, 50) and page_bounds("x", "nan") == (1, 50)
+
+
+def test_daily_runs_continue_the_same_log(spark, tmp_path):
+    import json
+    from badgelog import schemas
+    from badgelog.plans.ingest import run_scan_ingest
+    import datetime as dt
+    body = json.dumps({"card_id": "C1", "serial": "S1"})      # made up for this test
+
+    def day(name, scans):
+        folder = f"{tmp_path}/{name}"
+        feed = [(i, dt.datetime(2026, 4, 27 + i, 9), body) for i in scans]
+        spark.createDataFrame(feed, schemas.TABLES["scan_requests"]).write.parquet(f"{folder}/scan_requests.parquet")
+        spark.createDataFrame([("C1", "A", "B", "ACTIVE")], schemas.TABLES["workers"]).write.parquet(f"{folder}/workers.parquet")
+        spark.createDataFrame([], schemas.TABLES["attendance_logs"]).write.parquet(f"{folder}/attendance_logs.parquet")
+        return folder
+
+    first, second = day("one", [1]), day("two", [2])
+    for folder in (first, second, second):
+        run_scan_ingest(spark, folder, f"{tmp_path}/out")
+    log = spark.read.parquet(f"{tmp_path}/out/attendance_logs").orderBy("id").collect()
+    assert [(r.id, r.direction) for r in log] == [(1, "IN"), (2, "OUT")]

@@ -76,7 +76,7 @@ def test_streams_equal_batch_across_restart(spark, split_data):
     half, full, base = split_data
     live = os.path.join(base, "live")
     shutil.copytree(half, live)
-    out = {n: os.path.join(base, f"out-{n}") for n in ("scan", "reads", "reg", "alerts")}
+    out = {n: "file://" + os.path.join(base, f"out-{n}") for n in ("scan", "reads", "reg", "alerts")}
     ingest_streams.run_scan_stream(spark, live, out["scan"], max_files_per_trigger=1)
     read_streams.run_debounce_stream(spark, live, out["reads"], max_files_per_trigger=1)
     registry_streams.run_commands_stream(spark, live, out["reg"], max_files_per_trigger=1)
@@ -87,9 +87,11 @@ def test_streams_equal_batch_across_restart(spark, split_data):
     registry_streams.run_commands_stream(spark, live, out["reg"], max_files_per_trigger=1)
     alert_streams.run_alerts_stream(spark, live, out["alerts"], max_files_per_trigger=1)
 
-    got = ingest_streams.final_outcomes(spark, live, out["scan"]).select(
+    got = ingest_streams.final_outcomes(spark, out["scan"]).select(
         "event_id", "outcome", "card_id", "direction", "scanned_at")
     assert _same(got, ingest.ingest_scans_report(spark, full))
+    log = ingest_streams.streamed_log(spark, out["scan"]).select("id", "card_id", "direction", "scanned_at")
+    assert _same(log, got.where("outcome = 'accepted'").select(got.event_id.alias("id"), "card_id", "direction", "scanned_at"))
     decided = spark.read.parquet(os.path.join(out["scan"], "outcomes"))
     assert decided.where("late").count() > 0   # the split really produced late rows
 
