@@ -7,8 +7,9 @@ until they hold enough entries.  These entries are ranked by their true
 distances.
 
 Equal vectors are one entry with their smallest ids, so a vector that makes up
-much of a table costs no more than any other.  Large cells are dealt out in
-blocks.
+much of a table costs no more than any other.  Queries meet the index in blocks:
+a block holds entries of all cells, and each query ranks those whose cells it
+visits.
 """
 
 from __future__ import annotations
@@ -23,11 +24,13 @@ from pyspark.sql import functions as F
 from badgelog.llm.store import saved
 
 SAMPLE = 8192
-#: Entries that a query sees at least, if there are so many.
+CENTROIDS = 256
+#: Entries that a query ranks: this share of all, and at least so many.
+SHARE = 0.35
 CANDIDATES = 4000
-#: Entries of a cell that one task compares with queries at once.
-BLOCK = 2000
-ENTRIES_A_CELL = 32
+#: Entries and queries that meet in one task at once.
+BLOCK = 4000
+ASKED = 1000
 
 
 def usable(vector: Column) -> Column:
@@ -81,41 +84,45 @@ def _cells(books: tuple[np.ndarray, np.ndarray], half: int):
     return F.pandas_udf(cells, "int")
 
 
-def _visits(books, half: int, held: dict[int, int], enough: int):
-    def visits(batches):
-        for batch in batches:
-            out = []
-            for key, vector in zip(batch["query"], batch["vector"]):
-                x = np.asarray(vector, dtype=np.float64)[None]
-                seen = 0
-                for i, j in cells_by_distance(_distances(x[:, :half], books[0])[0], _distances(x[:, half:], books[1])[0]):
-                    cell = i * len(books[1]) + j
-                    n = held.get(cell, 0)
-                    out += [(key, vector, cell, block) for block in range(-(-n // BLOCK))]
-                    seen += n
-                    if seen >= enough:
-                        break
-            yield pd.DataFrame(out, columns=["query", "vector", "cell", "block"]).astype({"query": batch["query"].dtype})
-    return visits
-
-
-def _ranked(k: int):
+def _reach(books, half: int, held: dict[int, int], enough: float):
+    """How far each query goes: the summed distance of the last cell that it visits."""
+    def reach(vectors: pd.Series) -> pd.Series:
+        out = []
+        for x in vectors:
+            first, second = _summands(np.asarray(x, dtype=np.float64), books, half)
+            seen, last = 0, 0.0
+            for i, j in cells_by_distance(first, second):
+                seen, last = seen + held.get(i * len(books[1]) + j, 0), first[i] + second[j]
+                if seen >= enough:
+                    break
+            out.append(last)
+        return pd.Series(out, dtype="float64")
+    return F.pandas_udf(reach, "double")
+
+
+def _summands(x: np.ndarray, books, half: int) -> tuple[np.ndarray, np.ndarray]:
+    return _distances(x[None, :half], books[0])[0], _distances(x[None, half:], books[1])[0]
+
+
+def _ranked(books, half: int, k: int):
     def ranked(queries: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(queries) and len(entries):
-            x = _matrix(entries["vector"])
-            ids = entries["ids"].to_numpy()
-            for key, vector in zip(queries["query"], queries["vector"]):
-                far = np.sqrt(((x - np.asarray(vector, dtype=np.float64)) ** 2).sum(axis=1))
+            vectors, ids = _matrix(entries["vector"]), entries["ids"].to_numpy()
+            one, two = np.divmod(entries["cell"].to_numpy(), len(books[1]))
+            for key, vector, reach in zip(queries["query"], queries["vector"], queries["reach"]):
+                x = np.asarray(vector, dtype=np.float64)
+                first, second = _summands(x, books, half)
+                seen = np.flatnonzero(first[one] + second[two] <= reach)
+                far = np.sqrt(((vectors[seen] - x) ** 2).sum(axis=1))
                 near = np.flatnonzero(far <= np.partition(far, k - 1)[k - 1]) if len(far) > k else range(len(far))
-                found = sorted((float(far[i]), int(v)) for i in near for v in ids[i])[:k]
-                out += [(key, v, d) for d, v in found]
+                out += [(key, v, d) for d, v in sorted((float(far[i]), int(v)) for i in near for v in ids[seen[i]])[:k]]
         return pd.DataFrame(out, columns=["query", "vec_id", "score"])
     return ranked
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, candidates: int = CANDIDATES,
-            sample: int = SAMPLE) -> DataFrame:
+            share: float = SHARE, sample: int = SAMPLE) -> DataFrame:
     """The ``k`` nearest vectors found for each query: query_id, rank, vec_id, score.
 
     Both tables have vec_id (a whole number) and embedding; the queries are rows
@@ -138,21 +145,24 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, candidates: int
     entries = saved(of_width(vectors).withColumn("place", place).where(F.col("place") <= k + 1)
                     .groupBy("vector").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")), "vectors")
     count = entries.count()
-    size = max(1, round((count / ENTRIES_A_CELL) ** 0.5))
+    size = max(1, min(CENTROIDS, count // 4))
     rows = entries.orderBy(F.xxhash64(F.col("ids")[0]), F.col("ids")[0]).limit(sample).select("vector").collect()
     points = np.array([r["vector"] for r in rows], dtype=np.float64)
     # A vector of one component has an empty second half, with one centroid.
     books = (codebook(points[:, :half], size, 1), codebook(points[:, half:], size if half < width else 1, 2))
     indexed = saved(entries.withColumn("cell", _cells(books, half)(F.col("vector"))), "vector-index")
     held = {r["cell"]: r["n"] for r in indexed.groupBy("cell").agg(F.count("*").alias("n")).collect()}
-    blocks = spark.createDataFrame([(c, -(-n // BLOCK)) for c, n in held.items()], "cell int, blocks int")
-    dealt = (indexed.join(F.broadcast(blocks), "cell")
-             .withColumn("block", F.pmod(F.xxhash64(F.col("ids")[0]), F.col("blocks")).cast("int")))
     asked = saved(of_width(queries).join(entries.select("vector", F.col("ids")[0].alias("query")), "vector"), "queries")
-    visits = (asked.select("query", "vector").dropDuplicates(["query"]).repartition("query")
-              .mapInPandas(_visits(books, half, held, candidates), "query long, vector array<double>, cell int, block int"))
-    found = (visits.groupBy("cell", "block").cogroup(dealt.select("cell", "block", "vector", "ids").groupBy("cell", "block"))
-             .applyInPandas(_ranked(k + 1), "query long, vec_id long, score double"))
+    different = asked.select("query", "vector").dropDuplicates(["query"])
+    blocks, parts = -(-count // BLOCK), -(-different.count() // ASKED)
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(max(1, n) - 1)))
+    dealt = lambda key, n: F.pmod(F.xxhash64(key), F.lit(max(1, n))).cast("int")
+    reach = _reach(books, half, held, max(candidates, share * count))
+    sent = (saved(different.repartition("query").withColumn("reach", reach(F.col("vector"))), "reach")
+            .withColumn("part", dealt("query", parts)).withColumn("block", every(blocks)))
+    stored = indexed.withColumn("block", dealt(F.col("ids")[0], blocks)).withColumn("part", every(parts))
+    found = (sent.groupBy("part", "block").cogroup(stored.groupBy("part", "block"))
+             .applyInPandas(_ranked(books, half, k + 1), "query long, vec_id long, score double"))
     by = lambda key: F.row_number().over(Window.partitionBy(key).orderBy("score", "vec_id"))
     best = found.withColumn("place", by("query")).where(F.col("place") <= k + 1).drop("place")
     own = asked.select(F.col("vec_id").alias("query_id"), "query")

@@ -107,7 +107,7 @@ def test_neighbours_match_brute_force(spark):
     rows = [(i, [float(x) for x in p]) for i, p in enumerate(points)]
     odd = [(900, None), (901, [0.0] * 8), (902, [1.0] * 7 + [float("nan")]), (903, [1.0] * 7 + [None]), (904, [1.0]), rows[5]]
     vectors = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
-    found = vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=10, candidates=300)
+    found = vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=10, candidates=300, share=0.3)
     got, hits = {}, 0
     for r in found.collect():
         got.setdefault(r["query_id"], {})[r["rank"]] = (r["score"], r["vec_id"])
