@@ -23,3 +23,17 @@ def scan_message(outcome: Column | str = "outcome", name: Column | str = "name",
             .when(o == "missing_field", F.lit("Missing card_id or serial"))
             .when(o == "invalid_value", F.lit("Internal Server Error"))
             .when(o == "malformed", F.lit("Malformed request")))
+
+
+def punch_message(outcome: str = "outcome", direction: str = "explicit_direction",
+                  name: str = "name", surname: str = "surname") -> Column:
+    """What an administrator reads after entering a punch by hand."""
+    o = F.col(outcome)
+    worker = F.concat(_text(F.col(name)), F.lit(" "), _text(F.col(surname)))
+    return (F.when(o == "accepted", F.concat(F.lit("Manual "), F.col(direction), F.lit(" log added for "), worker))
+            .when(o == "passive", F.concat(F.lit("Cannot log attendance for PASSIVE worker ("), worker,
+                                           F.lit("). Activate worker profile first.")))
+            .when(o == "missing_field", F.lit("Card ID and Direction (IN/OUT) are required"))
+            .when(o == "bad_direction", F.lit("Direction must be IN or OUT"))
+            .when(o == "unregistered", F.lit("Unregistered Card ID. Register worker first."))
+            .when(o == "invalid_value", F.lit("Failed to insert manual attendance log")))

@@ -125,9 +125,10 @@ def registrations(workers: DataFrame, commands: DataFrame) -> DataFrame:
 
 def registry_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Cards the new registry added or changed (NULL-safe, exact comparison)."""
-    o = old.select(*[F.col(c).alias(f"old_{c}") if c != "card_id" else F.col(c) for c in REGISTRY_COLUMNS])
+    o = old.select(*[F.col(c).alias(f"old_{c}") if c != "card_id" else F.col(c) for c in REGISTRY_COLUMNS],
+                   F.lit(True).alias("_was"))
     n = new.select(*[F.col(c).alias(f"new_{c}") if c != "card_id" else F.col(c) for c in REGISTRY_COLUMNS])
-    j = n.join(o, "card_id", "left").join(old.select("card_id", F.lit(True).alias("_was")), "card_id", "left")
+    j = n.join(o, "card_id", "left")
     same = (F.col("old_name").eqNullSafe(F.col("new_name"))
             & F.col("old_surname").eqNullSafe(F.col("new_surname"))
             & F.col("old_status").eqNullSafe(F.col("new_status")))

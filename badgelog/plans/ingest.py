@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from badgelog.functions.messages import punch_message
 from badgelog.operators import admission as adm
 from badgelog.operators import alerts as al
 from badgelog.operators import reads as rd
 from badgelog.operators import requests as rq
+from badgelog.operators.lateness import replay_bounds
 from badgelog.operators.replay import ingest_with_registry_changes
 from badgelog.sources import sinks
 from badgelog.sources.tables import Tables
@@ -29,6 +31,19 @@ def ingest_manual_punches_report(spark: SparkSession, tables_dir: str) -> DataFr
     return adm.ingest_punches(t.manual_punches, t.workers)
 
 
+def punch_outcome_messages_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return adm.punch_outcomes(t.manual_punches, t.workers).select(
+        "event_id", "outcome", punch_message().alias("message"))
+
+
+def streaming_replay_bounds_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return replay_bounds({"scan_requests": t.scan_requests, "manual_punches": t.manual_punches,
+                          "worker_commands": t.worker_commands, "dismissals": t.dismissals,
+                          "raw_reads": t.raw_reads})
+
+
 def ingest_all_feeds_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     rows = adm.new_log_rows(adm.scan_outcomes(t.scan_requests, t.workers),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from badgelog import schemas
-from badgelog.sources.files import exists
+from badgelog.sources.files import exists, names_in
 
 LOG_COLUMNS = [f.name for f in schemas.ATTENDANCE_LOGS.fields]
 
@@ -108,8 +108,19 @@ def export_json_documents(docs: DataFrame, location: str, doc_column: str = "doc
     return count
 
 
+def registry_version_path(root: str, version: str) -> str:
+    return f"{root.rstrip('/')}/version={version}"
+
+
+def registry_versions(spark: SparkSession, root: str) -> list[str]:
+    """Folders of the completely written registry versions, in the order of their names."""
+    tables = [f"{root.rstrip('/')}/{name}" for name in names_in(spark, root) if name.startswith("version=")]
+    beside = ("_outcomes", "_changes", "_alert_clears")
+    return [t for t in tables if not t.endswith(beside) and exists(spark, f"{t}/_SUCCESS")]
+
+
 def write_registry_version(registry: DataFrame, root: str, version: str) -> str:
     """Write a registry snapshot as a new version folder; earlier versions stay untouched."""
-    path = f"{root.rstrip('/')}/version={version}"
+    path = registry_version_path(root, version)
     registry.write.mode("errorifexists").parquet(path)
     return path

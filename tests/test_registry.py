@@ -8,7 +8,11 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from badgelog.operators import registry as R
+from badgelog.operators.registry_history import registry_history
+from badgelog.plans import registry as plans
 from badgelog.sources.tables import Tables
 
 from tests import models
@@ -66,3 +70,43 @@ def test_backfill_adds_or_fills_status(spark):
     df = spark.createDataFrame([("A", None), ("B", "")], "card_id string, status string")
     assert [r.status for r in R.backfill_default(df).orderBy("card_id").collect()] == ["ACTIVE", ""]
     assert [r.status for r in R.backfill_default(df.drop("status")).collect()] == ["ACTIVE", "ACTIVE"]
+
+
+def _history(workers, commands):
+    """Versions of every card, one command at a time."""
+    fields = ("name", "surname", "status")
+    versions = {w["card_id"]: [(*(w[f] for f in fields), None, None)] for w in workers}
+    for c in sorted(commands, key=lambda c: (c["received_at"], c["event_id"])):
+        card = models.js_trim(c["card_id"])
+        before = versions.get(card, [])
+        entry = [dict(zip(fields, v), card_id=card) for v in before[-1:]]
+        after = models.apply_commands(entry, [c])[0].get(card)
+        if after and (not before or before[-1][:3] != tuple(after[f] for f in fields)):
+            versions[card] = before + [(*(after[f] for f in fields), c["event_id"], c["received_at"])]
+    return {(card, i + 1, *v, rows[i + 1][4] if i + 1 < len(rows) else None)
+            for card, rows in versions.items() for i, v in enumerate(rows)}
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_history_matches_sequential_model(spark, data_root, dataset):
+    t = Tables(spark, os.path.join(data_root, dataset))
+    got = registry_history(t.workers, t.worker_commands)
+    assert got.columns == ["card_id", "version", "name", "surname", "status", "event_id", "valid_from", "valid_to"]
+    rows = [tuple(r) for r in got.collect()]
+    assert len(rows) == len(set(rows)) and set(rows) == _history(_rows(t.workers), _rows(t.worker_commands))
+
+
+def test_two_daily_updates_equal_one(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    cut = t.worker_commands.selectExpr("percentile_approx(event_id, 0.5)").first()[0]
+    days = [str(tmp_path / "one"), str(tmp_path / "both")]
+    for folder, commands in zip(days, (t.worker_commands.where(F.col("received_at") < t.worker_commands.where(
+            F.col("event_id") == cut).first()["received_at"]), t.worker_commands)):
+        t.workers.write.parquet(f"{folder}/workers.parquet")
+        commands.write.parquet(f"{folder}/worker_commands.parquet")
+    root = str(tmp_path / "registry")
+    for version, folder in enumerate(days):
+        last = plans.run_registry_update(spark, folder, root, version=str(version))
+    want = R.apply_commands(t.workers, t.worker_commands)
+    assert sorted(map(repr, spark.read.parquet(last["version"]).collect())) == sorted(map(repr, want.collect()))
+    assert 0 < spark.read.parquet(last["version"] + "_outcomes").count() < t.worker_commands.count()

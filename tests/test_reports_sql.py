@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from badgelog.plans import dashboard, ingest, registry, reports
+from badgelog.plans import dashboard, ingest, registry, reports, workforce
 from badgelog.plans.reference_sql import reference_sql
 
 from tests.sqlcheck import duck, rows_of_spark, rows_of_sql, same_rows
@@ -57,6 +57,11 @@ REPORTS = {
     "repeated_scan_requests": ingest.repeated_scan_requests_report,
     "out_of_order_requests": ingest.out_of_order_requests_report,
     "alert_events": ingest.alert_events_report,
+    "punch_outcome_messages": ingest.punch_outcome_messages_report,
+    "streaming_replay_bounds": ingest.streaming_replay_bounds_report,
+    "worker_timesheets": workforce.worker_timesheets_report,
+    "site_occupancy": workforce.site_occupancy_report,
+    "shared_badge_pairs": workforce.shared_badge_pairs_report,
 }
 
 
