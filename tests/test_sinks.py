@@ -87,9 +87,11 @@ def test_pseudonymized_export_hides_clear_text(spark, sf001):
     df = reports.pseudonymized_log_report(spark, sf001)
     out = os.path.join(_tmp(), "pseudo")
     df.write.parquet(out)
-    cards = {r.card_id for r in Tables(spark, sf001).attendance_logs.select("card_id").distinct().collect()} - {None}
-    data = b"".join(open(os.path.join(out, f), "rb").read() for f in os.listdir(out) if f.endswith(".parquet"))
-    assert not any(c.encode() in data for c in list(cards)[:50] if len(c) >= 8)
+    t = Tables(spark, sf001)
+    secret = {r[0] for r in t.attendance_logs.select("card_id").union(t.workers.select("card_id")).distinct().collect()}
+    secret |= {v for r in t.workers.select("name", "surname").collect() for v in r}
+    written = {str(v) for r in spark.read.parquet(out).collect() for v in r if v is not None}
+    assert len(secret) > 1000 and written and not written & (secret - {None, ""})
 
 
 def test_csv_export_job_writes_whole_log_in_order(spark, sf001):
