@@ -31,6 +31,8 @@ CANDIDATES = 4000
 #: Entries and queries that meet in one task at once.
 BLOCK = 4000
 ASKED = 1000
+#: Queries of a task that walks the cells: each takes some 40 ms.
+WALKED = 50
 
 
 def usable(vector: Column) -> Column:
@@ -154,11 +156,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, candidates: int
     held = {r["cell"]: r["n"] for r in indexed.groupBy("cell").agg(F.count("*").alias("n")).collect()}
     asked = saved(of_width(queries).join(entries.select("vector", F.col("ids")[0].alias("query")), "vector"), "queries")
     different = asked.select("query", "vector").dropDuplicates(["query"])
-    blocks, parts = -(-count // BLOCK), -(-different.count() // ASKED)
+    queried = different.count()
+    blocks, parts = -(-count // BLOCK), -(-queried // ASKED)
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(max(1, n) - 1)))
     dealt = lambda key, n: F.pmod(F.xxhash64(key), F.lit(max(1, n))).cast("int")
     reach = _reach(books, half, held, max(candidates, share * count))
-    sent = (saved(different.repartition("query").withColumn("reach", reach(F.col("vector"))), "reach")
+    sent = (saved(different.repartition(-(-queried // WALKED) or 1, "query").withColumn("reach", reach(F.col("vector"))), "reach")
             .withColumn("part", dealt("query", parts)).withColumn("block", every(blocks)))
     stored = indexed.withColumn("block", dealt(F.col("ids")[0], blocks)).withColumn("part", every(parts))
     found = (sent.groupBy("part", "block").cogroup(stored.groupBy("part", "block"))
