@@ -35,9 +35,9 @@ def unknown_scans(requests: DataFrame, workers: DataFrame,
             .select("event_id", "received_at", "card_id", "serial", "ip"))
 
 
-def accepted_registrations(workers: DataFrame, commands: DataFrame) -> DataFrame:
-    o = command_outcomes(workers, commands)
-    return (o.where((F.col("op") == "register") & (F.col("outcome") == "accepted"))
+def accepted_registrations(decided: DataFrame) -> DataFrame:
+    """Accepted registrations among commands with outcomes."""
+    return (decided.where((F.col("op") == "register") & (F.col("outcome") == "accepted"))
             .select("event_id", "received_at", F.col("card").alias("card_id")))
 
 
@@ -53,7 +53,7 @@ def alert_events(requests: DataFrame, workers: DataFrame, commands: DataFrame,
         "event_id", "received_at", "card_id", F.lit("scan").alias("kind"))
     dismiss = dismissals.select("event_id", "received_at", clean("card_id").alias("card_id"),
                                 F.lit("dismiss").alias("kind"))
-    regs = accepted_registrations(workers, commands).withColumn("kind", F.lit("register"))
+    regs = accepted_registrations(command_outcomes(workers, commands)).withColumn("kind", F.lit("register"))
     events = scans.unionByName(dismiss).unionByName(regs)
     return with_position(events, [F.col("received_at"), F.col("event_id")])
 
@@ -61,7 +61,7 @@ def alert_events(requests: DataFrame, workers: DataFrame, commands: DataFrame,
 def open_alerts(requests: DataFrame, workers: DataFrame, commands: DataFrame,
                 dismissals: DataFrame) -> DataFrame:
     """One row per open alert: id, serial, ip and time of its latest scan, and list position."""
-    return open_alerts_from(unknown_scans(requests, workers), accepted_registrations(workers, commands),
+    return open_alerts_from(unknown_scans(requests, workers), accepted_registrations(command_outcomes(workers, commands)),
                             dismissals)
 
 

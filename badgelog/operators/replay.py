@@ -25,9 +25,9 @@ from badgelog.operators.scan import hour_bucket, keyed_running
 from badgelog.sources.bodies import decoded_requests
 
 
-def _as_of_registry(events: DataFrame, workers: DataFrame, commands: DataFrame) -> DataFrame:
+def _as_of_registry(events: DataFrame, workers: DataFrame, decided: DataFrame) -> DataFrame:
     """Attach to each event the registry entry of its card as of the event's arrival."""
-    changes = (command_outcomes(workers, commands).where(F.col("outcome") == "accepted")
+    changes = (decided.where(F.col("outcome") == "accepted")
                .select(F.col("card").alias("card_id"), "received_at", "event_id",
                        F.lit(True).alias("_exists"), "sets_names",
                        F.col("new_name").alias("_name"), F.col("new_surname").alias("_surname"),
@@ -47,9 +47,11 @@ def _as_of_registry(events: DataFrame, workers: DataFrame, commands: DataFrame)
                         .otherwise(F.col("_sstatus"))))
 
 
-def ingest_with_registry_changes(requests: DataFrame, punches: DataFrame, workers: DataFrame,
-                                 commands: DataFrame, logs: DataFrame) -> DataFrame:
-    """Outcome and log values of every scan and punch, gated by the registry of its moment."""
+def gated_events(requests: DataFrame, punches: DataFrame, workers: DataFrame, decided: DataFrame) -> DataFrame:
+    """Every distinct scan and every punch with its ``outcome`` under the registry of its moment.
+
+    ``decided`` are the registry commands with their outcomes.
+    """
     scans = decoded_requests(requests).select(
         "event_id", "received_at", "card_id", "parsed", "serial", "ip", "fw", "explicit_direction",
         "bad_direction", "too_long", F.lit("scan").alias("feed"),
@@ -64,7 +66,7 @@ def ingest_with_registry_changes(requests: DataFrame, punches: DataFrame, worker
         F.lit("punch").alias("feed"), (blank("card_id") | blank("direction")).alias("_missing"),
         (~F.coalesce(p_up.isin("IN", "OUT"), F.lit(False))).alias("_bad_dir"),
         F.col("device_serial").alias("_desk"))
-    events = _as_of_registry(scans.unionByName(punch_rows), workers, commands)
+    events = _as_of_registry(scans.unionByName(punch_rows), workers, decided)
     is_scan = F.col("feed") == "scan"
     outcome = (F.when(is_scan & ~F.col("parsed"), F.lit("malformed"))
                .when(is_scan & (F.col("card_id").isNull() | F.col("serial").isNull()), F.lit("missing_field"))
@@ -75,8 +77,13 @@ def ingest_with_registry_changes(requests: DataFrame, punches: DataFrame, worker
                .when(~is_scan & ~punch_admitted("status"), F.lit("passive"))
                .when(F.col("bad_direction") | F.col("too_long"), F.lit("invalid_value"))
                .otherwise(F.lit("accepted")))
-    o = events.withColumn("outcome", outcome)
-    accepted = o.where(F.col("outcome") == "accepted").select(
+    return events.withColumn("outcome", outcome)
+
+
+def with_log_values(gated: DataFrame, logs: DataFrame) -> DataFrame:
+    """Outcome and log values of gated events, with directions continued from ``logs``."""
+    is_scan = F.col("feed") == "scan"
+    accepted = gated.where(F.col("outcome") == "accepted").select(
         "event_id", "received_at", "card_id", "explicit_direction", "feed",
         F.when(is_scan, F.col("serial")).when(blank("_desk"), F.lit(WEB_SERIAL)).otherwise(F.col("_desk"))
         .alias("device_serial"),
@@ -85,8 +92,14 @@ def ingest_with_registry_changes(requests: DataFrame, punches: DataFrame, worker
     resolved = resolve_directions(accepted, logs).select(
         "event_id", "feed", F.lit("accepted").alias("outcome"), "card_id", "direction", "device_serial",
         "ip_address", "firmware", site_time("received_at").alias("scanned_at"))
-    refused = o.where(F.col("outcome") != "accepted").select(
+    refused = gated.where(F.col("outcome") != "accepted").select(
         "event_id", "feed", "outcome", "card_id", F.lit(None).cast("string").alias("direction"),
         F.lit(None).cast("string").alias("device_serial"), F.lit(None).cast("string").alias("ip_address"),
         F.lit(None).cast("string").alias("firmware"), F.lit(None).cast("timestamp_ntz").alias("scanned_at"))
     return refused.unionByName(resolved)
+
+
+def ingest_with_registry_changes(requests: DataFrame, punches: DataFrame, workers: DataFrame,
+                                 commands: DataFrame, logs: DataFrame) -> DataFrame:
+    """Outcome and log values of every scan and punch, gated by the registry of its moment."""
+    return with_log_values(gated_events(requests, punches, workers, command_outcomes(workers, commands)), logs)
