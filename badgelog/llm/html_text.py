@@ -16,6 +16,8 @@ from dataclasses import dataclass, field
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from badgelog.llm.rows import map_rows
+
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)"
     r"(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>|<[!?/][^>]*+>", re.DOTALL)
@@ -279,5 +281,4 @@ def page_texts(pages: DataFrame) -> DataFrame:
             yield pd.DataFrame({"page_id": batch["page_id"], "text": found,
                                 "n_lines": [t.count("\n") + 1 if t else 0 for t in found]})
 
-    kind = pages.schema["page_id"].dataType.simpleString()
-    return pages.select("page_id", "html").mapInPandas(texts, f"page_id {kind}, text string, n_lines long")
+    return map_rows(pages.select("page_id", "html"), texts, "text string, n_lines long", "page_id")

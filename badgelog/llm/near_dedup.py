@@ -261,7 +261,7 @@ def without_duplicates(docs: DataFrame) -> DataFrame:
     chosen = saved(rows.groupBy("root").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("_none"), F.col("doc_id").alias("_id"),
                        F.col("key").alias("_key"), F.col("rows").alias("_rows"))).alias("c")).select("c.*"), "chosen")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key(F.col("text")) == F.col("_key"))
+    same = docs["doc_id"].eqNullSafe(chosen["_id"]) & (text_key(docs["text"]) == chosen["_key"])
     single = docs.join(chosen.where("_rows = 1"), same, "left_semi")
     several = docs.join(chosen.where("_rows > 1"), same, "left_semi")
     return single.unionByName(several.dropDuplicates(["doc_id", "text"]))

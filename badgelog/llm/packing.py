@@ -19,6 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from badgelog.llm.rows import map_rows
+
 SEQUENCE = 1024
 END = 2
 OPEN = 1 << 16
@@ -57,7 +59,7 @@ def _cut(path: str, length: int, end: int, with_ids: bool):
             out = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 if len(out) >= ROWS:
-                    yield pd.DataFrame(out, columns=columns).astype({"doc_id": batch["doc_id"].dtype})
+                    yield pd.DataFrame(out, columns=columns)
                     out = []
                 ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end)
                 ids = ids.astype("<u4")
@@ -68,7 +70,7 @@ def _cut(path: str, length: int, end: int, with_ids: bool):
                     row = (doc_id, n, start, stop - start, zlib.crc32(piece.tobytes()))
                     out.append(row + (piece.view("<i4"),) if with_ids else row)
                     start, stop, n = stop, stop + length, n + 1
-            yield pd.DataFrame(out, columns=columns).astype({"doc_id": batch["doc_id"].dtype})
+            yield pd.DataFrame(out, columns=columns)
     return pieces
 
 
@@ -128,12 +130,9 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int =
     alone.  Equal rows are packed as documents of their own.  ``tokenizer`` is a
     byte-level BPE file that every worker can read.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" \
-        + ", ids array<int>" * with_ids
-    pieces = (docs.select("doc_id", "text")
-              .mapInPandas(_cut(tokenizer or tokenizer_file(), length, end, with_ids), schema))
+    schema = "piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
+    pieces = map_rows(docs.select("doc_id", "text"), _cut(tokenizer or tokenizer_file(), length, end, with_ids), schema)
     tasks = -(-docs.count() // TASK_DOCS) or 1
-    return (pieces.repartition(tasks, F.xxhash64("doc_id", "piece", "ids_crc32"))
-            .sortWithinPartitions(F.desc("length"), "doc_id", "piece", "ids_crc32")
-            .mapInPandas(_pack(length, most_open), schema + ", sequence_id long, offset long"))
+    dealt = (pieces.repartition(tasks, F.xxhash64("doc_id", "piece", "ids_crc32"))
+             .sortWithinPartitions(F.desc("length"), "doc_id", "piece", "ids_crc32"))
+    return map_rows(dealt, _pack(length, most_open), schema + ", sequence_id long, offset long")

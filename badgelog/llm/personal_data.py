@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from badgelog.llm.rows import map_rows
+
 KINDS = ("email", "ip", "card", "phone")
 
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -196,8 +198,7 @@ def _report(batches):
             kinds = [s[0] for s in base]
             rows.append((doc_id, *map(kinds.count, KINDS), hashlib.sha256(_written(base).encode()).hexdigest(),
                          _written(spans)))
-        yield pd.DataFrame(rows, columns=["doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", "spans"]
-                           ).astype({"doc_id": batch["doc_id"].dtype})
+        yield pd.DataFrame(rows, columns=["doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", "spans"])
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -207,10 +208,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     list and the list of all identifiers, as kind:start:end in characters.  A null
     or empty text has none.  Equal rows get equal results.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        _report, f"doc_id {kind}, n_email long, n_ip long, n_card long, n_phone long,"
-                 " base_sha256 string, spans string")
+    return map_rows(docs.select("doc_id", "text"), _report,
+                    "n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string")
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from badgelog.llm.packing import load_encoding, tokenizer_file
+from badgelog.llm.rows import map_rows
 
 LEAF_CHARS = 256
 CUT = re.compile(r"(?<=[\w!-~]) (?=[\w!-~])")
@@ -109,9 +110,8 @@ def token_trees(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "text": texts, "tree_chars": [t.chars for t in made],
                                 "tree_tokens": [t.tokens for t in made]})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        trees, f"doc_id {kind}, text string, tree_chars array<long>, tree_tokens array<long>")
+    return map_rows(docs.select("doc_id", "text"), trees,
+                    "text string, tree_chars array<long>, tree_tokens array<long>")
 
 
 def repeated_lines(text: str) -> list[Edit]:
@@ -145,9 +145,6 @@ def counts_after(trees: DataFrame, edits=repeated_lines, tokenizer: str | None =
                     text, more = tree.edit(text, change, encoding)
                     encoded += more
                 out.append((doc_id, before, len(changes), tree.total, length, encoded))
-            yield pd.DataFrame(out, columns=["doc_id", "n_tokens", "n_edits", "n_tokens_after", "n_chars", "encoded_chars"]
-                               ).astype({"doc_id": batch["doc_id"].dtype})
+            yield pd.DataFrame(out, columns=["doc_id", "n_tokens", "n_edits", "n_tokens_after", "n_chars", "encoded_chars"])
 
-    kind = trees.schema["doc_id"].dataType.simpleString()
-    return trees.mapInPandas(counted, f"doc_id {kind}, n_tokens long, n_edits long, n_tokens_after long,"
-                                      " n_chars long, encoded_chars long")
+    return map_rows(trees, counted, "n_tokens long, n_edits long, n_tokens_after long, n_chars long, encoded_chars long")

@@ -102,7 +102,8 @@ def test_endless_runs_take_linear_time():
 
 
 def test_personal_data_of_odd_documents(odd_docs, no_docs):
-    assert personal_data.find_personal_data(odd_docs).count() == odd_docs.count()
+    ids = lambda rows: sorted(repr(r["doc_id"]) for r in rows.collect())
+    assert ids(personal_data.find_personal_data(odd_docs)) == ids(odd_docs)
     redacted = personal_data.redact_documents(odd_docs)
     assert redacted.columns == odd_docs.columns
     assert sorted(map(repr, redacted.collect())) == sorted(map(repr, odd_docs.collect()))

@@ -30,7 +30,7 @@ def test_an_edit_encodes_only_its_surroundings():
 
 def test_counts_of_odd_documents(odd_docs, no_docs):
     got = token_counts.counts_after(token_counts.token_trees(odd_docs)).collect()
-    assert len(got) == odd_docs.count()
+    assert sorted(repr(r["doc_id"]) for r in got) == sorted(repr(r["doc_id"]) for r in odd_docs.collect())
     lines = next(r for r in got if r["doc_id"] == 7)
     assert lines["n_edits"] == 2 and lines["n_tokens_after"] == 2
     assert token_counts.counts_after(token_counts.token_trees(no_docs)).count() == 0
