@@ -11,7 +11,6 @@ encoded again, and only the sums above them change.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
