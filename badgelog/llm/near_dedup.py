@@ -8,10 +8,13 @@ with the edits between them.
 
 Exact copies are one text from the start.  Texts that share a sketch are
 compared with a leader of theirs, so a group of any size gives as many pairs as
-it has members.  Texts unlike their leader are also compared with those beside
-them when the group is sorted by its other sketches.  A pair is a link if its
-shingles are similar and its words align within a band of edits.  Links make
-classes.
+it has members.  The leader is the text whose sketches most others share: of an
+original and its edited copies, the original.  In small groups, texts unlike
+their leader are compared with all others.  In large ones they form new groups,
+with new leaders, of texts that share one more sketch, until no group is left;
+they are also compared with those beside them when the group is sorted by its
+other sketches.  A pair is a link if its shingles are similar and its words
+align within a band of edits.  Links make classes.
 """
 
 from __future__ import annotations
@@ -27,9 +30,9 @@ SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 20
 PICKED = 4
-#: Leaders are chosen in so many different orders, for links that one leader would miss.
-ORDERS = 4
-#: How many texts before it a text unlike its leader is compared with.
+#: Groups of up to so many texts are compared pair by pair where the leader does not link them.
+SMALL = 8
+#: How many texts before it a text unlike its leader is also compared with in a larger group.
 NEIGHBOURS = 4
 
 
@@ -183,34 +186,67 @@ def _pair(one: str, other: str) -> list[Column]:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
 
+def _led(groups: DataFrame) -> DataFrame:
+    """``groups`` (value, key, popular, ...) of two or more texts, with their leader and size n."""
+    leaders = (groups.groupBy("value")
+               .agg(F.max(F.struct("popular", F.col("key").alias("leader"))).alias("first"), F.count("*").alias("n"))
+               .where("n > 1").select("value", "first.leader", "n"))
+    return groups.join(leaders, "value")
+
+
+def _small_pairs(marked: DataFrame) -> DataFrame:
+    """All pairs within small groups, but those of two texts like their leader."""
+    small = marked.where(F.col("n") <= SMALL).select("value", "key", "unlike")
+    some = small.join(small.where("unlike").select("value").distinct(), "value", "left_semi")
+    other = some.select("value", F.col("key").alias("other"), F.col("unlike").alias("other_unlike"))
+    return some.join(other, "value").where("key < other and (unlike or other_unlike)").select(*_pair("key", "other"))
+
+
 def text_links(docs: DataFrame) -> DataFrame:
     """Links (a, b) between the keys of different texts, enough to connect every class."""
     sketched = saved(_texts(docs).mapInPandas(_sketches, "key binary, sketches array<long>")
                      .dropDuplicates(["key"]), "sketches")
     members = sketched.select("key", F.explode("sketches").alias("value"))
-    rank = F.xxhash64("key", F.pmod("value", F.lit(ORDERS)))
-    leaders = (members.groupBy("value")
-               .agg(F.min(F.struct(rank.alias("rank"), F.col("key").alias("leader"))).alias("first"),
-                    F.count("*").alias("n"))
-               .where("n > 1").select("value", "first.leader"))
-    led = saved(members.join(leaders, "value"), "led")
-    texts = saved(_texts(docs).join(led.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]),
-                  "candidate-texts")
-    first = saved(_checked(led.where("key <> leader").select(*_pair("key", "leader")).distinct(), texts), "led-pairs")
-    unlike = first.where("not linked").select("a", "b", F.lit(True).alias("unlike"))
-    marked = saved(led.select("*", *_pair("key", "leader")).join(unlike, ["a", "b"], "left")
-                   .select("value", "key", F.coalesce("unlike", F.lit(False)).alias("unlike")), "marked")
+    sizes = members.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
+    shared = saved(members.join(sizes, "value"), "shared")
+    popular = saved(shared.groupBy("key").agg(F.sum("n").alias("popular")), "popular")
+    texts = saved(_texts(docs).join(popular, "key", "left_semi").dropDuplicates(["key"]), "candidate-texts")
+    groups = shared.join(popular, "key").select("value", "key", "popular", F.col("value").alias("last"))
+    checked = top = wide = None
+    further = []
+    while True:
+        led = saved(_led(groups), "led")
+        pairs = led.where("key <> leader").select(*_pair("key", "leader")).distinct()
+        if checked is not None:
+            pairs = pairs.join(checked, ["a", "b"], "left_anti")
+        found = saved(_checked(pairs, texts), "led-pairs")
+        checked = found if checked is None else checked.unionByName(found)
+        unlike = checked.where("not linked").select("a", "b", F.lit(True).alias("unlike"))
+        marked = saved(led.select("*", *_pair("key", "leader")).join(unlike, ["a", "b"], "left")
+                       .select("value", "key", "popular", "last", "n", F.coalesce("unlike", F.lit(False)).alias("unlike")),
+                       "marked")
+        further.append(_small_pairs(marked))
+        left = marked.where(F.col("unlike") & (F.col("n") > SMALL))
+        if top is None:
+            top, wide = marked, left.select("key", F.col("value").alias("next"))
+        if left.isEmpty():
+            break
+        # Texts that share a sketch of a small group have met there, so only those of large ones go on.
+        groups = left.join(wide, "key").where("next > last").select(
+            F.xxhash64("value", "next").alias("value"), "key", "popular", F.col("next").alias("last"))
     # Similar texts also agree in most other sketches, so these bring them together.
-    further = [F.get("sketches", ((F.array_position("sketches", F.col("value")) + i) % SKETCHES).cast("int"))
-               .alias(f"next_{i}") for i in range(5)]
+    following = [F.get("sketches", ((F.array_position("sketches", F.col("value")) + i) % SKETCHES).cast("int"))
+                 .alias(f"next_{i}") for i in range(5)]
     place = ["value", *(f"next_{i}" for i in range(5)), "key"]
-    near = (marked.join(marked.where("unlike").select("value").distinct(), "value", "left_semi").join(sketched, "key")
-            .select("value", "key", "unlike", *further)
-            .repartitionByRange(*place).sortWithinPartitions(*place)
-            .mapInPandas(_neighbours, "a binary, b binary").distinct()
-            .join(first, ["a", "b"], "left_anti"))
-    second = saved(_checked(near, texts), "neighbour-pairs")
-    return first.unionByName(second).where("linked").select("a", "b")
+    large = top.where(F.col("n") > SMALL)
+    beside = (large.join(large.where("unlike").select("value").distinct(), "value", "left_semi").join(sketched, "key")
+              .select("value", "key", "unlike", *following)
+              .repartitionByRange(*place).sortWithinPartitions(*place)
+              .mapInPandas(_neighbours, "a binary, b binary"))
+    for pairs in further:
+        beside = beside.unionByName(pairs)
+    second = saved(_checked(beside.distinct().join(checked, ["a", "b"], "left_anti"), texts), "further-pairs")
+    return checked.unionByName(second).where("linked").select("a", "b")
 
 
 def components(links: DataFrame) -> DataFrame:

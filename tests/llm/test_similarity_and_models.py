@@ -67,6 +67,21 @@ def test_classes_match_a_comparison_of_all_pairs(spark):
     assert sorted(r["doc_id"] for r in kept) == sorted(set(got.values()))
 
 
+def test_copies_that_are_only_like_their_original_are_one_class(spark):
+    # Made-up texts: each copy has its own ten changed words, so two copies differ too much from one another.
+    rng = random.Random(12)
+    origins = [[f"w{rng.randrange(9000)}" for _ in range(500)] for _ in range(2)]
+    texts = [" ".join(o) for o in origins]
+    for i in range(600):
+        copy = list(origins[i % 2])
+        for place in rng.sample(range(500), 10):
+            copy[place] = f"x{i}-{place}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["class_id"] for r in near_dedup.duplicate_classes(docs).collect()}
+    assert got == {i: i % 2 for i in range(len(texts))}
+
+
 def test_near_duplicates_of_odd_documents(odd_docs, no_docs):
     classes = near_dedup.duplicate_classes(odd_docs)
     assert classes.count() == odd_docs.count()
