@@ -7,6 +7,10 @@ rarest first; a matching block must share one of the template's first few words
 (prefix filter), hold enough template words (length filter), and still be able
 to reach the threshold from the places of the shared word (positional filter).
 Only then are the two sets compared.
+
+Notices are often wrapped.  A scan therefore joins whole sentences, over line
+ends, and then asks for enough of the template in one line or in a run of words
+not much longer than the template.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ from pyspark.sql import functions as F
 #: What separates words in lower-cased text: all ASCII but digits and letters.
 BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BLOCK_END = r"\n|(?<=[.!?;])\s"
+#: Ends of sentences and paragraphs; a line with comment marks alone is empty.
+SENTENCE_END = r"\n[ \t\r*#/;%-]*\n|(?<=[.!?;])\s"
 CONTAINMENT = 0.8
 
 PHRASES = {
@@ -61,14 +67,8 @@ def document_frequency(docs: DataFrame, words: Sequence[str]) -> dict[str, int]:
     return {w: found.get(w, 0) for w in words}
 
 
-def template_matches(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES,
-                     containment: float = CONTAINMENT) -> DataFrame:
-    """Every text block that holds enough of a template.
-
-    Keeps the columns of ``docs`` but text, and adds block_no, block, label and
-    contained (the share of the template's words in the block).  Null and empty
-    texts match nothing.
-    """
+def _joined(docs: DataFrame, templates: Mapping[str, Sequence[str]], containment: float, ends: str) -> DataFrame:
+    """Text blocks between ``ends`` and the templates (label, _template, _need) of which they hold enough."""
     sets = [(label, sorted(set(t.split()))) for label, texts in templates.items() for t in texts]
     frequency = document_frequency(docs, sorted({w for _, words in sets for w in words}))
     order = sorted(frequency, key=lambda w: (frequency[w], w))
@@ -85,7 +85,7 @@ def template_matches(docs: DataFrame, templates: Mapping[str, Sequence[str]] = T
     others = [c for c in docs.columns if c != "text"]
     # Known words of a block in global order: the order of the first array stays.
     known = F.array_intersect(_strings(order), words_of(F.col("block")))
-    blocks = (docs.select(F.struct(*others).alias("_doc"), F.posexplode(F.split("text", BLOCK_END))
+    blocks = (docs.select(F.struct(*others).alias("_doc"), F.posexplode(F.split("text", ends))
                           .alias("block_no", "block"))
               .withColumn("_known", known).where(F.size("_known") >= least))
     shared = F.size(F.array_intersect("_known", "_template"))
@@ -96,10 +96,38 @@ def template_matches(docs: DataFrame, templates: Mapping[str, Sequence[str]] = T
             .where(F.least(F.col("_left"), F.size("_known") - F.col("_at"))
                    + F.least(F.size("_template") - F.col("_left"), F.col("_at")) >= F.col("_need"))
             .where(shared >= F.col("_need"))
-            .select("_doc.*", "block_no", "block", "label", (shared / F.size("_template")).alias("contained"))
+            .select("_doc.*", "block_no", "block", "label", "_template", "_need", shared.alias("_shared"))
             .distinct())
 
 
+def template_matches(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES,
+                     containment: float = CONTAINMENT) -> DataFrame:
+    """Every text block that holds enough of a template.
+
+    Keeps the columns of ``docs`` but text, and adds block_no, block, label and
+    contained (the share of the template's words in the block).  Null and empty
+    texts match nothing.
+    """
+    contained = (F.col("_shared") / F.size("_template")).alias("contained")
+    return (_joined(docs, templates, containment, BLOCK_END)
+            .select(*[c for c in docs.columns if c != "text"], "block_no", "block", "label", contained).distinct())
+
+
+def notices(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES,
+            containment: float = CONTAINMENT) -> DataFrame:
+    """Notices in one line or wrapped over several: the columns of ``docs`` but text, label and contained."""
+    held = lambda words: F.size(F.array_intersect(F.col("_template"), words))
+    length = F.ceil(F.size("_template") / F.lit(containment)).cast("int")
+    runs = lambda w: F.transform(F.sequence(F.lit(0), F.greatest(F.size(w) - length, F.lit(0))),
+                                 lambda i: held(F.slice(w, i + 1, length)))
+    lines = F.transform(F.split("block", "\n"), lambda line: held(words_of(line)))
+    across = F.flatten(F.transform(F.array(words_of(F.col("block"))), runs))
+    return (_joined(docs, templates, containment, SENTENCE_END)
+            .withColumn("_most", F.array_max(F.concat(lines, across))).where("_most >= _need")
+            .select(*[c for c in docs.columns if c != "text"], "label",
+                    (F.col("_most") / F.size("_template")).alias("contained")))
+
+
 def _places(words: Column, phrase: str) -> Column:
     first, *rest = phrase.split()
     same = lambda w, i: [F.get(w, i + k + 1) == x for k, x in enumerate(rest)]
@@ -129,7 +157,7 @@ def scan(docs: DataFrame, phrases: Mapping[str, str] = PHRASES,
                              *[_places(F.col("_words"), p).alias(c) for p, c in starts.items()])
     places = F.flatten(F.array(*starts.values()))
     base = F.array_compact(F.array(*[F.when(F.size(c) > 0, F.lit(phrases[p])) for p, c in starts.items()]))
-    noticed = (template_matches(keyed, templates, containment).groupBy("_key")
+    noticed = (notices(keyed, templates, containment).groupBy("_key")
                .agg(F.collect_set("label").alias("_noticed"), F.max("contained").alias("_contained")))
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return (counted.join(noticed, "_key", "left").select(

@@ -54,6 +54,23 @@ def test_license_phrases_and_notices(spark, odd_docs, no_docs):
     assert license_scan.scan(no_docs).count() == 0
 
 
+def test_wrapped_notices_are_found(spark):
+    texts = ["""/*
+ * Permission is hereby granted, free of charge, to any
+ * person obtaining a copy of this software and associated
+ * documentation files (the "Software"), to deal in the Software""",
+             """# Redistribution and use in source and binary forms, with or
+# without modification, are permitted provided that the
+# following conditions are met:""",
+             """This Source Code Form is subject to the terms
+of the Mozilla Public
+License, v. 2.0. If a copy""",
+             # The words of a notice, but far apart.
+             "\n".join(f"{w} one two three four five six" for w in "released under the mit license".split())]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["labels"] for r in license_scan.scan(docs).collect()} == {0: "mit", 1: "bsd", 2: "mpl-2.0", 3: ""}
+
+
 def test_notice_join_finds_exactly_the_blocks_over_the_threshold(spark):
     import random
     rng = random.Random(5)
