@@ -1,7 +1,8 @@
 """Quality rules: word statistics and divergence from a language's usual text.
 
 SQL functions count every document in one pass.  Its shares of character
-classes and its shares of the language's most common words are then compared
+classes and its shares of the language's most common words and of all other
+words are then compared
 with those of all sound documents in the same language.  The distance is
 Jensen and Shannon's: the square root of their divergence in bits, from 0 to 1.
 Texts too short for a steady histogram are not judged by it.
@@ -21,11 +22,12 @@ SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 #: Characters that a text needs before its character classes are judged, and
-#: common words that it needs before their shares are.
+#: words that it needs before the shares of common words are.
 MIN_CHARS = 200
-MIN_COMMON = 30
+MIN_JUDGED_WORDS = 200
 MAX_CLASS_DISTANCE = 0.28
-MAX_WORD_DISTANCE = 0.5
+#: Where a fifth to a quarter of the usual words are common ones, a text without any is 0.33 to 0.37 away.
+MAX_WORD_DISTANCE = 0.27
 
 #: Common words by language.  Texts in other languages are compared by
 #: character classes alone.
@@ -102,8 +104,9 @@ def text_counts(docs: DataFrame) -> DataFrame:
         _common(text, F.col("lang")).alias("common"))
     spaces = F.col("n_chars") - F.col("of_words.word_chars")
     known = F.col("lower") + F.col("upper") + F.col("digits") + F.col("n_symbols") + spaces
+    others = F.greatest(F.lit(0), F.col("of_words.n_words") - F.aggregate("common", F.lit(0).cast("long"), lambda a, x: a + x))
     return counted.select(
-        "doc_id", "lang", "of_words.*", "n_symbols", "n_dup_lines", "common",
+        "doc_id", "lang", "of_words.*", "n_symbols", "n_dup_lines", F.concat("common", F.array(others)).alias("common"),
         F.array("lower", "upper", "digits", "n_symbols", spaces, F.col("n_chars") - known).alias("classes"))
 
 
@@ -129,13 +132,13 @@ def judged(docs: DataFrame, max_class_distance: float = MAX_CLASS_DISTANCE,
     counted = saved(text_counts(docs).withColumn("base_failed", failed), "text-counts")
     sums = lambda name, n: F.array(*[F.sum(F.col(name)[i]).cast("double") for i in range(n)])
     usual = counted.where("not base_failed").groupBy(F.col("lang").alias("usual_lang")).agg(
-        sums("classes", 6).alias("usual_classes"), sums("common", 12).alias("usual_common"))
-    size = lambda h: F.aggregate(h, F.lit(0).cast("long"), lambda a, x: a + x)
-    guarded = lambda name, least: F.when(size(F.col(name)) >= least, distance(
+        sums("classes", 6).alias("usual_classes"), sums("common", 13).alias("usual_common"))
+    size = F.aggregate("classes", F.lit(0).cast("long"), lambda a, x: a + x)
+    guarded = lambda name, enough: F.when(enough, distance(
         F.col(name).cast("array<double>"), F.col(f"usual_{name}")))
     return (counted.join(usual, F.col("lang").eqNullSafe(F.col("usual_lang")), "left")
-            .withColumn("class_distance", guarded("classes", MIN_CHARS))
-            .withColumn("word_distance", guarded("common", MIN_COMMON))
+            .withColumn("class_distance", guarded("classes", size >= MIN_CHARS))
+            .withColumn("word_distance", guarded("common", F.col("n_words") >= MIN_JUDGED_WORDS))
             .withColumn("kept", ~F.col("base_failed")
                         & (F.coalesce("class_distance", F.lit(0.0)) <= max_class_distance)
                         & (F.coalesce("word_distance", F.lit(0.0)) <= max_word_distance))

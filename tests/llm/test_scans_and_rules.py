@@ -39,6 +39,17 @@ def test_unusual_text_is_dropped_and_usual_text_kept(spark):
     assert [r["doc_id"] for r in quality_rules.judged(docs).where("not kept").collect()] == [99]
 
 
+def test_long_text_without_common_words_is_dropped(spark):
+    import random
+    rng = random.Random(13)
+    common = quality_rules.COMMON_WORDS["en"]
+    text = lambda share: " ".join(rng.choice(common) if rng.random() < share else "".join(rng.choices("abcdefgh", k=4))
+                                  for _ in range(400))
+    docs = spark.createDataFrame([(i, text(0.25), "en") for i in range(60)] + [(99, text(0), "en")],
+                                 "doc_id long, text string, lang string")
+    assert [r["doc_id"] for r in quality_rules.judged(docs).where("not kept").collect()] == [99]
+
+
 def test_license_phrases_and_notices(spark, odd_docs, no_docs):
     texts = ["All Rights Reserved. all rights reserved", "under CC-BY terms", "rights reserved",
              "Intro.\nLicensed under the Apache License, Version 2.0.\nMore", "apache under license",
