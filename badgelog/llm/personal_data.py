@@ -68,10 +68,15 @@ _DOT = rf"(?:{_OPEN}dot{_SHUT}|\s{{1,3}}dot\s{{1,3}})"
 DISGUISE = re.compile(
     rf"(?P<at>{_OPEN}at{_SHUT}|(?<=[a-z0-9])\s{{1,3}}at\s{{1,3}}(?=[a-z0-9-]{{1,63}}{_DOT}[a-z0-9]))"
     rf"|(?P<dot>(?<=[a-z0-9]){_DOT}(?=[a-z0-9]))"
-    rf"|(?P<digits>(?<!\w)(?:plus[ -])?{_DIGIT}(?:[ ,-]{{1,2}}{_DIGIT}){{6,}}(?!\w))"
+    rf"|(?P<digits>(?<!\w)(?:plus[ -])?{_DIGIT}(?:[ ,-]{{1,2}}{_DIGIT})*+(?!\w))"
     r"|(?P<hidden>[\u00ad\u200b-\u200d\u2060\ufeff]+)", re.IGNORECASE)
 HINT = re.compile(r"[(\[{<]\s{0,3}at\s{0,3}[)\]}>]|\bdot\b|[\u00ad\u200b-\u200d\u2060\ufeff]|"
                   + rf"\b{_DIGIT}[ ,-]{{1,2}}{_DIGIT}[ ,-]", re.IGNORECASE)
+#: Spelled digits beside other digits, in words or not.
+SPELLED = re.compile(rf"\b{_DIGIT}[\s().,\[\]-]{{1,3}}(?:{_DIGIT}\b|[0-9]|dot\b)|[0-9][\s().,\[\]-]{{1,3}}{_DIGIT}\b",
+                     re.IGNORECASE)
+#: A run of so many spelled digits is a number by itself; shorter ones may be part of one.
+LONG_RUN = 7
 
 Span = tuple[str, int, int]
 
@@ -125,8 +130,11 @@ def _plain(match: re.Match) -> str:
     return "+" * (words[0] == "plus" or 10 <= len(digits) <= 13) + digits
 
 
-def normalised(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
-    """The text without disguises, and its pieces: their bounds in it and in the source."""
+def normalised(text: str, run: int = LONG_RUN) -> tuple[str, list[tuple[int, int, int, int]]]:
+    """The text without disguises, and its pieces: their bounds in it and in the source.
+
+    Spelled digits become digits in runs of at least ``run``.
+    """
     text = text.translate(SAME_LENGTH)
     out, pieces, at, length = [], [], 0, 0
 
@@ -138,6 +146,8 @@ def normalised(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
             length += len(piece)
 
     for m in DISGUISE.finditer(text):
+        if m.lastgroup == "digits" and sum(w in DIGIT_WORDS for w in re.findall(r"\w+", m.group().lower())) < run:
+            continue
         add(text[at:m.start()], at, m.start())
         add(_plain(m), *m.span())
         at = m.end()
@@ -145,11 +155,11 @@ def normalised(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
     return "".join(out), pieces
 
 
-def disguised_spans(text: str) -> list[Span]:
+def disguised_spans(text: str, run: int = LONG_RUN) -> list[Span]:
     """Identifiers found only after normalising, at their places in the source text."""
-    if not (ODD.search(text) or HINT.search(text)):
+    if not (SPELLED.search(text) if run < LONG_RUN else ODD.search(text) or HINT.search(text)):
         return []
-    plain, pieces = normalised(text)
+    plain, pieces = normalised(text, run)
     starts = [p[0] for p in pieces]
 
     def source(place: int, is_end: bool) -> int:
@@ -171,7 +181,19 @@ def all_spans(text: str) -> tuple[list[Span], list[Span]]:
         i = bisect.bisect_right(own, (span[1], len(text)))
         return i == 0 or own[i - 1][1] < span[2]
 
-    return base, _ordered(base + [s for s in disguised_spans(text) if new(s)])
+    spans = _ordered(base + [s for s in disguised_spans(text) if new(s)])
+    # A number word after a whole identifier is no part of it, so these must stand apart from the others.
+    mixed = disguised_spans(text, 1)
+    if mixed:
+        ends = {k: [(a, b) for kind, a, b in spans if kind == k] for k in KINDS}
+
+        def apart(span: Span) -> bool:
+            own = ends[span[0]]
+            i = bisect.bisect_left(own, (span[2],))
+            return i == 0 or own[i - 1][1] <= span[1]
+
+        spans = _ordered(spans + [s for s in mixed if apart(s)])
+    return base, spans
 
 
 def _written(spans: list[Span]) -> str:

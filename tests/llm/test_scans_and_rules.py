@@ -115,6 +115,9 @@ def test_plain_identifiers_match_the_patterns():
     ("call plus one six four eight five five five three two one nine", ["plus one six four eight five five five three two one nine"]),
     ("10 dot 0 dot 0 dot 7", ["10 dot 0 dot 0 dot 7"]),
     ("jo​@exa­mple.com", ["jo​@exa­mple.com"]),
+    ("+1 415 five five five 1234", ["+1 415 five five five 1234"]),
+    ("at one nine two dot one six eight dot one dot one now", ["one nine two dot one six eight dot one dot one"]),
+    ("call +1 415 555 1234 one more time", ["+1 415 555 1234"]),
     ("see you at the red dot on one of two maps", []),
 ])
 def test_disguised_identifiers_are_reported_in_the_source_text(text, found):
