@@ -29,7 +29,11 @@ BREAK = "\x0b"       # a line break within running text
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style noscript template textarea title iframe noembed noframes xmp".split())
 HIDDEN = frozenset("script style noscript template title iframe noembed noframes head datalist "
-                   "audio video canvas object svg math".split())
+                   "audio video canvas object annotation annotation-xml".split())
+#: Parts of a drawing that are not drawn.
+UNDRAWN = frozenset("title desc metadata".split())
+#: All that may stand in a head; anything else ends it.
+HEAD = frozenset("head title base link meta style script noscript template basefont bgsound noframes".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr fieldset".split())
 BLOCKS = SPACED | frozenset(
     "html body div section article aside header footer nav main address li dt dd form details summary "
@@ -98,12 +102,17 @@ def parse(page: str) -> list[Element]:
             if found:
                 close(found)
 
+    def put(text: str) -> None:
+        if here.name == "head" and not text.isspace():
+            close(here)
+        here.children.append(text)
+
     while at < last:
         tag = TAG.search(page, at, last)
         if not tag:
             break
         if tag.start() > at:
-            here.children.append(page[at:tag.start()])
+            put(page[at:tag.start()])
         at = tag.end()
         if not tag["name"]:
             continue
@@ -120,14 +129,17 @@ def parse(page: str) -> list[Element]:
             continue
         if name in CLOSES:
             close_nearest(*CLOSES[name])
+        if name not in HEAD and open_names.get("head"):
+            close_nearest(frozenset(("head",)), frozenset())
         if name in BLOCKS and name not in ("option", "html", "body"):
-            if open_names.get("head"):
-                close_nearest(frozenset(("head",)), frozenset())
             close_nearest(frozenset(("p",)), FENCES)
         made = _element(name, tag["attributes"])
+        made.hidden |= name in UNDRAWN and bool(open_names.get("svg"))
         made.parent = here
         here.children.append(made)
         elements.append(made)
+        if (open_names.get("svg") or open_names.get("math")) and tag["attributes"].endswith("/"):
+            continue
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}(?=[\s/>])", re.IGNORECASE).search(page, at)
             made.children.append(page[at:end.start() if end else len(page)])
@@ -136,7 +148,7 @@ def parse(page: str) -> list[Element]:
             here = made
             open_names[name] = open_names.get(name, 0) + 1
     if at < len(page):
-        here.children.append(page[at:])
+        put(page[at:])
     return elements
 
 
@@ -251,7 +263,7 @@ def _lay_out(element: Element) -> None:
         element.text, lines = _flow(element)
         if element.text is None:
             element.lines = lines
-        elif name in BLOCKS or name in ("td", "th"):
+        elif name in BLOCKS or name in ("td", "th", "text"):
             element.lines = _paragraph(element.text) if element.text.strip() else []
             element.text = None
     element.children = []

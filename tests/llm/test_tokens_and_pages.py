@@ -50,6 +50,10 @@ def test_counts_of_odd_documents(odd_docs, no_docs):
     ("<pre>\n a\n   b </pre>", " a\n   b"),
     ("<b>bold</b> and <i>more\n  text</i>", "bold and more text"),
     ("a < b and <", "a < b and <"),
+    ("<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math>", "so x=2"),
+    ("<svg><title>no</title><desc/><rect/><text>North</text><text>South</text></svg>", "North\nSouth"),
+    ("<head><title>no</title><meta charset=utf-8> first <b>words</b><p>then", "first words\n\nthen"),
+    ("<head><title>no</title><a href=x>link</a> and text", "link and text"),
 ])
 def test_pages_read_as_they_look(page, text):
     assert html_text.visible_text(page) == text
