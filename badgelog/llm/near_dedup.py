@@ -10,15 +10,22 @@ Exact copies are one text from the start.  Texts that share a sketch are
 compared with a leader of theirs, so a group of any size gives as many pairs as
 it has members.  The leader is the text whose sketches most others share: of an
 original and its edited copies, the original.  In small groups, texts unlike
-their leader are compared with all others.  In large ones they form new groups,
-with new leaders, of texts that share one more sketch, until no group is left;
-they are also compared with those beside them when the group is sorted by its
-other sketches.  A pair is a link if its shingles are similar and its words
-align within a band of edits.  Links make classes.
+their leader are compared with all others.  In large ones they are grouped anew,
+by shingles that they do not share with their leader: similar texts also differ
+from a third one in similar ways, while texts that only fill in the same form or
+hold the same passage have nothing else in common.  This goes on, with new
+leaders, until no large group is left.
+
+All this works on a sample of each text's shingles, which also rules out pairs
+that cannot be similar.  The texts of the other pairs are then brought together
+once.  A pair is a link if its shingles are similar and its words align within a
+band of edits.  Links make classes.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -32,8 +39,15 @@ SKETCHES = 20
 PICKED = 4
 #: Groups of up to so many texts are compared pair by pair where the leader does not link them.
 SMALL = 8
-#: How many texts before it a text unlike its leader is also compared with in a larger group.
-NEIGHBOURS = 4
+#: Shingles in the sample of a text: those with the smallest hashes.
+SAMPLE = 64
+#: Least similarity of two samples whose texts may be similar.  Of 64 shingles of two texts with a
+#: similarity of 0.8, fewer than 37 agree once in 100,000 pairs.
+MAY_LINK = 37 / 64
+#: From this similarity of the samples on, a text counts as like its leader.
+LIKE = 0.95
+#: Hash orders that pick shingles from those that a text does not share with its leader.
+MARKS = 16
 
 
 def text_key(text: Column) -> Column:
@@ -72,12 +86,15 @@ def labelled(runs: np.ndarray) -> np.ndarray:
     return out
 
 
-def sketch(text: str | None) -> np.ndarray:
-    """One number for each hash order: the smallest shingles, in text order."""
+def labelled_shingles(text: str | None) -> np.ndarray:
     runs = shingles(word_hashes(text))
+    return labelled(runs) if len(runs) else runs
+
+
+def sketch(runs: np.ndarray) -> np.ndarray:
+    """One number for each hash order: the smallest labelled shingles, in text order."""
     if not len(runs):
         return np.zeros(SKETCHES, np.int64)
-    runs = labelled(runs)
     picked = np.empty((SKETCHES, min(PICKED, len(runs))), np.uint64)
     for k in range(SKETCHES):
         mixed = _mixed(runs, 0x51ED270B * (k + 1))
@@ -88,6 +105,25 @@ def sketch(text: str | None) -> np.ndarray:
     return out.view(np.int64)
 
 
+def sample(runs: np.ndarray) -> np.ndarray:
+    """The ``SAMPLE`` smallest hashes of the labelled shingles, in order."""
+    mixed = _mixed(runs, 0x2545F491)
+    return np.sort(np.partition(mixed, SAMPLE - 1)[:SAMPLE] if len(mixed) > SAMPLE else mixed)
+
+
+def likeness(a: np.ndarray, b: np.ndarray) -> float:
+    """Similarity of two texts by their samples; exact if both together have no more shingles than a sample."""
+    both = np.union1d(a, b)[:SAMPLE]
+    if not len(both):
+        return 1.0
+    return (np.isin(both, a, assume_unique=True) & np.isin(both, b, assume_unique=True)).sum() / len(both)
+
+
+def marks(rest: np.ndarray) -> np.ndarray:
+    """The smallest of some shingles in each of ``MARKS`` hash orders, each shingle once."""
+    return np.unique([rest[np.argmin(_mixed(rest, 0x6C62272E * (k + 1)))] for k in range(MARKS)]) if len(rest) else rest
+
+
 def edits(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
     """Word edits (insert, delete, replace) between two texts; None if over ``most``.
 
@@ -144,7 +180,29 @@ def similar(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> bool:
 
 def _sketches(batches):
     for batch in batches:
-        yield pd.DataFrame({"key": batch["key"], "sketches": [sketch(t) for t in batch["text"]]})
+        runs = [labelled_shingles(t) for t in batch["text"]]
+        yield pd.DataFrame({"key": batch["key"], "sketches": [sketch(r) for r in runs],
+                            "sample": [sample(r).view(np.int64) for r in runs]})
+
+
+def _compared(batches):
+    """Likeness of each text and its leader by their samples, and marks of what the leader does not have."""
+    for batch in batches:
+        out = []
+        for own, rest, leading in zip(batch["sample"], batch["rest"], batch["leading"]):
+            own, rest, leading = (np.asarray(v, np.int64).view(np.uint64) for v in (own, rest, leading))
+            alike = likeness(own, leading)
+            rest = np.setdiff1d(rest, leading, assume_unique=True)
+            out.append((alike, rest.view(np.int64), marks(rest).view(np.int64)))
+        alike, rest, marked = zip(*out) if out else ((), (), ())
+        yield batch[["key", "leader", "trail", "popular", "n", "sample"]].assign(alike=alike, rest=rest, marks=marked)
+
+
+def _may_link(batches):
+    for batch in batches:
+        pairs = zip(batch["sample_a"], batch["sample_b"])
+        unsigned = lambda v: np.asarray(v, np.int64).view(np.uint64)
+        yield batch.loc[[likeness(unsigned(a), unsigned(b)) >= MAY_LINK for a, b in pairs], ["a", "b"]]
 
 
 def _verified(batches):
@@ -168,85 +226,78 @@ def _checked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         _verified, "a binary, b binary, linked boolean")
 
 
-def _neighbours(batches):
-    """Pairs of texts that stand close in their sketch's group, one of them unlike its leader."""
-    last: list[tuple] = []
-    for batch in batches:
-        pairs = set()
-        for value, key, unlike in batch[["value", "key", "unlike"]].itertuples(index=False, name=None):
-            row = (value, key, unlike)
-            for other in last:
-                if other[0] == value and (other[2] or unlike):
-                    pairs.add((min(other[1], key), max(other[1], key)))
-            last = [*last[1 - NEIGHBOURS:], row]
-        yield pd.DataFrame(sorted(pairs), columns=["a", "b"])
-
-
 def _pair(one: str, other: str) -> list[Column]:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
 
 def _led(groups: DataFrame) -> DataFrame:
-    """``groups`` (value, key, popular, ...) of two or more texts, with their leader and size n."""
+    """``groups`` (value, trail, key, popular, unlike) of two or more texts, with their leader and size n.
+
+    Groups in which every text was like its last leader have nothing new to find.
+    """
     leaders = (groups.groupBy("value")
-               .agg(F.max(F.struct("popular", F.col("key").alias("leader"))).alias("first"), F.count("*").alias("n"))
-               .where("n > 1").select("value", "first.leader", "n"))
+               .agg(F.max(F.struct("popular", F.col("key").alias("leader"))).alias("first"), F.count("*").alias("n"),
+                    F.max("unlike").alias("some"))
+               .where("n > 1 and some").select("value", "first.leader", "n"))
     return groups.join(leaders, "value")
 
 
-def _small_pairs(marked: DataFrame) -> DataFrame:
+def _small_pairs(led: DataFrame, alike: DataFrame) -> DataFrame:
     """All pairs within small groups, but those of two texts like their leader."""
-    small = marked.where(F.col("n") <= SMALL).select("value", "key", "unlike")
+    small = led.where(F.col("n") <= SMALL).join(alike, ["trail", "leader"], "left").select(
+        "value", "key", (~F.coalesce("like", F.lit(True))).alias("unlike"))
     some = small.join(small.where("unlike").select("value").distinct(), "value", "left_semi")
     other = some.select("value", F.col("key").alias("other"), F.col("unlike").alias("other_unlike"))
     return some.join(other, "value").where("key < other and (unlike or other_unlike)").select(*_pair("key", "other"))
 
 
-def text_links(docs: DataFrame) -> DataFrame:
-    """Links (a, b) between the keys of different texts, enough to connect every class."""
-    sketched = saved(_texts(docs).mapInPandas(_sketches, "key binary, sketches array<long>")
-                     .dropDuplicates(["key"]), "sketches")
-    members = sketched.select("key", F.explode("sketches").alias("value"))
+def likely_pairs(sketched: DataFrame) -> DataFrame:
+    """Pairs (a, b) of text keys that may be links, enough to connect every class.
+
+    A text that goes on has a trail: one row with the shingles of its sample
+    that none of its leaders so far has.
+    """
+    members = sketched.select("key", F.explode(F.array_distinct("sketches")).alias("value"))
     sizes = members.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
     shared = saved(members.join(sizes, "value"), "shared")
-    popular = saved(shared.groupBy("key").agg(F.sum("n").alias("popular")), "popular")
-    texts = saved(_texts(docs).join(popular, "key", "left_semi").dropDuplicates(["key"]), "candidate-texts")
-    groups = shared.join(popular, "key").select("value", "key", "popular", F.col("value").alias("last"))
-    checked = top = wide = None
-    further = []
+    popular = shared.groupBy("key").agg(F.sum("n").alias("popular"))
+    trails = saved(sketched.join(popular, "key").select(
+        F.xxhash64("key").alias("trail"), "key", "popular", "sample", F.col("sample").alias("rest")), "samples")
+    samples = trails.select("key", "sample")
+    groups = shared.select("value", "key").join(
+        trails.select("trail", "key", "popular", F.lit(True).alias("unlike")), "key")
+    pairs, further = [], []
     while True:
         led = saved(_led(groups), "led")
-        pairs = led.where("key <> leader").select(*_pair("key", "leader")).distinct()
-        if checked is not None:
-            pairs = pairs.join(checked, ["a", "b"], "left_anti")
-        found = saved(_checked(pairs, texts), "led-pairs")
-        checked = found if checked is None else checked.unionByName(found)
-        unlike = checked.where("not linked").select("a", "b", F.lit(True).alias("unlike"))
-        marked = saved(led.select("*", *_pair("key", "leader")).join(unlike, ["a", "b"], "left")
-                       .select("value", "key", "popular", "last", "n", F.coalesce("unlike", F.lit(False)).alias("unlike")),
-                       "marked")
-        further.append(_small_pairs(marked))
-        left = marked.where(F.col("unlike") & (F.col("n") > SMALL))
-        if top is None:
-            top, wide = marked, left.select("key", F.col("value").alias("next"))
-        if left.isEmpty():
+        met = led.where("key <> leader").groupBy("trail", "leader").agg(F.max("n").alias("n"))
+        compared = saved(met.join(trails.select("trail", "key", "popular", "sample", "rest"), "trail").join(
+            samples.select(F.col("key").alias("leader"), F.col("sample").alias("leading")), "leader").mapInPandas(
+            _compared, "key binary, leader binary, trail long, popular long, n long, sample array<long>, "
+                       "alike double, rest array<long>, marks array<long>"), "compared")
+        pairs.append(compared.where(F.col("alike") >= MAY_LINK).select(*_pair("key", "leader")))
+        further.append(_small_pairs(led, compared.select("trail", "leader", (F.col("alike") >= LIKE).alias("like"))))
+        trails = compared.where((F.col("n") > SMALL) & (F.size("marks") > 0)).withColumn(
+            "trail", F.xxhash64("trail", "leader"))
+        if trails.isEmpty():
             break
-        # Texts that share a sketch of a small group have met there, so only those of large ones go on.
-        groups = left.join(wide, "key").where("next > last").select(
-            F.xxhash64("value", "next").alias("value"), "key", "popular", F.col("next").alias("last"))
-    # Similar texts also agree in most other sketches, so these bring them together.
-    following = [F.get("sketches", ((F.array_position("sketches", F.col("value")) + i) % SKETCHES).cast("int"))
-                 .alias(f"next_{i}") for i in range(5)]
-    place = ["value", *(f"next_{i}" for i in range(5)), "key"]
-    large = top.where(F.col("n") > SMALL)
-    beside = (large.join(large.where("unlike").select("value").distinct(), "value", "left_semi").join(sketched, "key")
-              .select("value", "key", "unlike", *following)
-              .repartitionByRange(*place).sortWithinPartitions(*place)
-              .mapInPandas(_neighbours, "a binary, b binary"))
-    for pairs in further:
-        beside = beside.unionByName(pairs)
-    second = saved(_checked(beside.distinct().join(checked, ["a", "b"], "left_anti"), texts), "further-pairs")
-    return checked.unionByName(second).where("linked").select("a", "b")
+        groups = (trails.select("trail", "key", "popular", (F.col("alike") < LIKE).alias("unlike"),
+                                F.explode("marks").alias("value"))
+                  .groupBy("value", "key").agg(F.min("trail").alias("trail"), F.max("popular").alias("popular"),
+                                               F.max("unlike").alias("unlike")))
+    side = lambda name: samples.select(F.col("key").alias(name), F.col("sample").alias(f"sample_{name}"))
+    others = reduce(DataFrame.unionByName, further).distinct()
+    others = others.join(side("a"), "a").join(side("b"), "b").mapInPandas(_may_link, "a binary, b binary")
+    return reduce(DataFrame.unionByName, pairs).unionByName(others).distinct()
+
+
+def text_links(docs: DataFrame) -> DataFrame:
+    """Links (a, b) between the keys of different texts, enough to connect every class."""
+    sketched = saved(_texts(docs).mapInPandas(_sketches, "key binary, sketches array<long>, sample array<long>")
+                     .dropDuplicates(["key"]), "sketches")
+    pairs = saved(likely_pairs(sketched), "likely-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    texts = saved(_texts(docs).join(wanted, "key", "left_semi").dropDuplicates(["key"]), "candidate-texts")
+    return saved(_checked(pairs, texts), "checked").where("linked").select("a", "b")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -292,12 +343,18 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
 
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each class of near duplicates: the one with the smallest doc_id."""
+    """``docs`` with one row of each class of near duplicates: the one with the smallest doc_id.
+
+    A null text counts as empty; of equal rows, one stays.  A row without a doc_id
+    stays only if its class has no other.
+    """
     rows = _rooted(docs).groupBy("root", "doc_id", "key").agg(F.count("*").alias("rows"))
     chosen = saved(rows.groupBy("root").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("_none"), F.col("doc_id").alias("_id"),
                        F.col("key").alias("_key"), F.col("rows").alias("_rows"))).alias("c")).select("c.*"), "chosen")
     same = docs["doc_id"].eqNullSafe(chosen["_id"]) & (text_key(docs["text"]) == chosen["_key"])
     single = docs.join(chosen.where("_rows = 1"), same, "left_semi")
+    if chosen.where("_rows > 1").isEmpty():
+        return single
     several = docs.join(chosen.where("_rows > 1"), same, "left_semi")
     return single.unionByName(several.dropDuplicates(["doc_id", "text"]))

@@ -82,6 +82,24 @@ def test_copies_that_are_only_like_their_original_are_one_class(spark):
     assert got == {i: i % 2 for i in range(len(texts))}
 
 
+def test_letters_that_fill_in_one_form_stay_apart(spark):
+    # Made-up letters: four of five passages are the same, the others are each letter's own; some are sent twice,
+    # with a word or two changed.
+    rng = random.Random(14)
+    words = lambda n: [f"w{rng.randrange(9000)}" for _ in range(n)]
+    form = [words(24) for _ in range(10)]
+    letters = []
+    for _ in range(800):
+        letters.append([w for passage in form for w in (*passage, *words(6))])
+    for i in range(0, 800, 20):
+        again = list(letters[i])
+        again[rng.randrange(len(again))] = "changed"
+        letters.append(again)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(letters)], "doc_id long, text string")
+    got = {r["doc_id"]: r["class_id"] for r in near_dedup.duplicate_classes(docs).collect()}
+    assert got == {i: i if i < 800 else (i - 800) * 20 for i in range(len(letters))}
+
+
 def test_near_duplicates_of_odd_documents(odd_docs, no_docs):
     classes = near_dedup.duplicate_classes(odd_docs)
     assert classes.count() == odd_docs.count()
