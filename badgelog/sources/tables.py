@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from badgelog import schemas
 from badgelog.session import configure
@@ -26,9 +27,12 @@ def read_table(spark: SparkSession, name: str, location: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, name: str, location: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one feed; new part files become new micro-batches."""
-    reader = spark.readStream.schema(schemas.TABLES[name])
+                max_files_per_trigger: int | None = None, schema: T.StructType | None = None) -> DataFrame:
+    """Streaming read of one feed; new part files become new micro-batches.
+
+    ``schema`` is needed for tables that have no declared one.
+    """
+    reader = spark.readStream.schema(schema or schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(location, name)
