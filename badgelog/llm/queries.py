@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from badgelog.llm import (html_text, license_scan, mixing, near_dedup, packing, personal_data,
-                          quality_model, quality_rules, token_counts, vector_search)
+from badgelog.llm import (exact_dedup, html_text, license_scan, middle_filling, mixing, near_dedup, packing,
+                          personal_data, quality_model, quality_rules, token_counts, tokenizer_alignment, vector_search)
+from badgelog.session import scratch_dir
 from badgelog.sources.tables import table_path
 
 
@@ -66,3 +67,23 @@ def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
 def quality_scores(spark: SparkSession, location: str) -> DataFrame:
     """A learned quality score for every document."""
     return quality_model.score_documents(_table(spark, location, "documents"), _table(spark, location, "labels"))
+
+
+def exact_duplicates(spark: SparkSession, location: str) -> DataFrame:
+    """The row that stays for the text of every document, after all of them have streamed in."""
+    out = scratch_dir(spark, "exact-duplicates")
+    exact_dedup.run_dedup_stream(spark, location, out)
+    return exact_dedup.duplicates(spark, location, out).withColumnRenamed("digest", "text_sha256")
+
+
+def tokenizer_alignment_report(spark: SparkSession, location: str) -> DataFrame:
+    """How the tokens of two tokenizers cover every document."""
+    return tokenizer_alignment.alignment_counts(_table(spark, location, "documents"))
+
+
+def middle_filling_report(spark: SparkSession, location: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, and restored, as digests."""
+    outputs = middle_filling.rearranged(_table(spark, location, "documents"))
+    return middle_filling.restored(outputs.withColumn("output_sha256", F.sha2("output", 256))).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256",
+        F.sha2("restored", 256).alias("restored_sha256"))
