@@ -6,9 +6,8 @@ stored.  It lies on the executors' disks, is saved with the stream's checkpoint
 never expires, so a copy is found however late it comes.  Rows are combined
 before the shuffle, so one text may make up a third of the corpus.
 
-A digest seen before is only a hit.  The full bytes of the text are then compared
-with those of the row that stays, read from where the state says; texts that
-only share a digest count as different.
+A digest seen before is only a hit.  The full bytes of all texts with such a
+digest are then compared; texts that only share a digest count as different.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from badgelog.llm.bit_filter import maybe_in
 from badgelog.llm.store import saved
 from badgelog.sources.tables import read_stream, table_path
 from badgelog.streaming.common import complete_versions, run_to_end, start, write_version
@@ -78,11 +78,9 @@ def duplicates(spark: SparkSession, location: str, out_dir: str, digest=sha256)
     """
     docs = _documents(spark.read.parquet(table_path(location, "documents")), digest)
     seen = saved(seen_digests(spark, out_dir), "digests")
-    hits = seen.where("size > 1").select("digest", F.col("kept.file").alias("kept_file"), F.col("kept.at").alias("kept_at"))
-    copies = docs.join(hits, "digest")
-    kept_texts = saved(copies.where("file = kept_file and at = kept_at").select(
-        "digest", F.col("text").alias("kept_text")), "kept-texts")
-    unequal = saved(copies.join(kept_texts, "digest").where("text <> kept_text").select("digest").distinct(), "unequal")
+    # Grouping compares whole texts; equal ones are combined before the shuffle.
+    hits = maybe_in(docs.select("digest", "text"), seen.where("size > 1"), "digest").distinct()
+    unequal = saved(hits.groupBy("digest").agg(F.count("*").alias("texts")).where("texts > 1").select("digest"), "unequal")
     rows = docs.drop("text").join(seen, "digest")
     if not unequal.isEmpty():
         # Different texts under one digest: group these by the texts themselves.

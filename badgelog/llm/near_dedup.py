@@ -31,6 +31,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from badgelog.llm.bit_filter import maybe_in
 from badgelog.llm.store import saved
 
 SHINGLE = 5
@@ -296,7 +297,8 @@ def text_links(docs: DataFrame) -> DataFrame:
                      .dropDuplicates(["key"]), "sketches")
     pairs = saved(likely_pairs(sketched), "likely-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = saved(_texts(docs).join(wanted, "key", "left_semi").dropDuplicates(["key"]), "candidate-texts")
+    texts = saved(maybe_in(_texts(docs), wanted, "key").dropDuplicates(["key"]).join(wanted, "key", "left_semi"),
+                  "candidate-texts")
     return saved(_checked(pairs, texts), "checked").where("linked").select("a", "b")
 
 

@@ -24,6 +24,10 @@ from badgelog.llm.rows import map_rows
 from badgelog.llm.store import saved
 
 
+#: Texts encoded and handed back to Spark at once.
+ROWS = 100
+
+
 def piece_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -38,57 +42,64 @@ class TokenPair:
         b_bytes = [bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                    for i in range(len(self.b)) for piece in [self.b.id_to_piece(i)]]
         table = lambda values: np.array([*values, None], dtype=object)[:-1]
-        self.a_bytes, self.b_bytes = table(a_bytes), table(b_bytes)
+        self.a_bytes, self.b_bytes = a_bytes, b_bytes
         self.a_length, self.b_length = (np.array([len(t) for t in v]) for v in (a_bytes, b_bytes))
         # Where a byte has a piece of its own, that piece is used and not the byte token.
         with_bytes = {t: i for i, t in enumerate(b_bytes) if self.b.is_byte(i)}
         with_bytes |= {t: i for i, t in enumerate(b_bytes) if not self.b.is_byte(i)}
         self.same = np.array([with_bytes.get(t, -1) for t in a_bytes])
-        written = lambda n, end: table(f"{i}{end}" for i in range(n))
-        self.a_text = [written(len(a_bytes), end) for end in ",|"]
-        self.b_text = [written(len(b_bytes), end) for end in ",;"]
+        # Ids as text, first as they stand within a group's side and then as they end it.
+        written = lambda n, ends: table(f"{i}{end}" for end in ends for i in range(n))
+        self.a_text, self.b_text = written(len(a_bytes), ",|"), written(len(b_bytes), ",;")
 
     def encode(self, texts: list[str]):
-        """Ids of both for each text after a space; none where a tokenizer changes the text."""
+        """Ids of both for each text after a space; none where SentencePiece changes the text."""
         for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
             whole = f" {text}"
-            a, b = self.a.encode_to_numpy(whole, disallowed_special=()), np.array(b, np.int64)
-            exact = text and all(b"".join(table[ids]) == whole.encode()
-                                 for table, ids in ((self.a_bytes, a), (self.b_bytes, b)))
-            yield (a.astype(np.int64), b) if exact else (b[:0], b[:0])
-
-    def groups(self, a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> str:
-        """Groups as text, for example ``17,4|9;5|6,7``."""
-        a_last, b_last = np.isin(a_ends, b_ends, assume_unique=True), np.isin(b_ends, a_ends, assume_unique=True)
-        a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
+            if text and b"".join([self.b_bytes[i] for i in b]) == whole.encode():
+                yield self.a.encode_to_numpy(whole, disallowed_special=()).astype(np.int64), np.array(b, np.int64)
+            else:
+                yield np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def links(self, a: np.ndarray, b: np.ndarray):
+        """Linked ids of A and B in order, and the groups as text, for example ``17,4|9;5|6,7``."""
+        if not len(a):
+            return a, b, ""
+        a_ends, b_ends = np.cumsum(self.a_length[a]), np.cumsum(self.b_length[b])
+        ending = np.zeros(a_ends[-1] + 1, np.uint8)                # 1: a token of A ends here, 2: one of B, 3: both
+        ending[a_ends] = 1
+        ending[b_ends] += 2
+        a_last, b_last = ending[a_ends] == 3, ending[b_ends] == 3
+        # Between two neighbouring ends, of whichever tokenizer, lies the overlap of one link.
+        kinds = ending[ending > 0]
+        a_here, b_here = kinds & 1, kinds >> 1
+        first, second = a[np.cumsum(a_here, dtype=np.int64) - a_here], b[np.cumsum(b_here, dtype=np.int64) - b_here]
+        a_until, b_until = np.flatnonzero(a_last) + 1, np.append(0, np.flatnonzero(b_last) + 1)
         out = np.empty(len(a) + len(b), dtype=object)
-        out[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = np.where(a_last, self.a_text[1][a], self.a_text[0][a])
-        out[np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")] = np.where(
-            b_last, self.b_text[1][b], self.b_text[0][b])
-        return "".join(out)[:-1]
+        out[np.arange(len(a)) + b_until[np.cumsum(a_last) - a_last]] = self.a_text[a + a_last * len(self.a_bytes)]
+        out[np.arange(len(b)) + a_until[np.cumsum(b_last) - b_last]] = self.b_text[b + b_last * len(self.b_bytes)]
+        return first, second, "".join(out.tolist())[:-1]
 
 
 def _align(bpe_path: str, piece_path: str, with_groups: bool):
     def aligned(batches):
         tokenizers = TokenPair(bpe_path, piece_path)
         row = TaskContext.get().partitionId() << 40
+        columns = ["row", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "same", "same_links", "pairs", "links"]
         for batch in batches:
-            out = []
-            for a, b in tokenizers.encode([t or "" for t in batch["text"]]):
-                a_ends, b_ends = np.cumsum(tokenizers.a_length[a]), np.cumsum(tokenizers.b_length[b])
-                # Between two neighbouring ends, of whichever tokenizer, lies the overlap of one link.
-                ends = np.union1d(a_ends, b_ends)
-                first, second = a[np.searchsorted(a_ends, ends)], b[np.searchsorted(b_ends, ends)]
-                regular = tokenizers.same[first] == second
-                same, same_links = np.unique(first[regular], return_counts=True)
-                pairs, links = np.unique(first[~regular] << 32 | second[~regular], return_counts=True)
-                text = tokenizers.groups(a, b, a_ends, b_ends) if len(a) else ""
-                digest = hashlib.sha256(text.encode()).hexdigest() if text else ""
-                out.append((row, len(a), len(b), len(a) + len(b) - len(ends), len(ends), digest, same, same_links,
-                            pairs, links) + ((text,) if with_groups else ()))
-                row += 1
-            columns = ["row", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "same", "same_links", "pairs", "links"]
-            yield pd.DataFrame(out, columns=columns + ["groups"] * with_groups).assign(doc_id=batch["doc_id"].to_numpy())
+            for i in range(0, len(batch), ROWS):
+                part, out = batch.iloc[i:i + ROWS], []
+                for a, b in tokenizers.encode([t or "" for t in part["text"]]):
+                    first, second, groups = tokenizers.links(a, b)
+                    regular = tokenizers.same[first] == second
+                    same, same_links = np.unique(first[regular], return_counts=True)
+                    pairs, links = np.unique(first[~regular] << 32 | second[~regular], return_counts=True)
+                    digest = hashlib.sha256(groups.encode()).hexdigest() if groups else ""
+                    out.append((row, len(a), len(b), len(a) + len(b) - len(first), len(first), digest, same, same_links,
+                                pairs, links) + ((groups,) if with_groups else ()))
+                    row += 1
+                yield pd.DataFrame(out, columns=columns + ["groups"] * with_groups).assign(
+                    doc_id=part["doc_id"].to_numpy())
     return aligned
 
 
