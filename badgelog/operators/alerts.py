@@ -93,8 +93,13 @@ def alert_rows(unknown: DataFrame, registrations: DataFrame, dismissals: DataFra
         F.min("_ord").alias("_first"),
         F.max(F.struct("received_at", "event_id", "serial", "ip")).alias("_last"))
     per_card = per_hour.groupBy("card_id").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+    return alert_values(per_card)
+
+
+def alert_values(cards: DataFrame) -> DataFrame:
+    """Alerts of cards with their first and last open scan (``_first``, ``_last``)."""
     ip = F.col("_last.ip")
-    return per_card.select(
+    return cards.select(
         "card_id",
         alert_id("_last.received_at", "_last.event_id", "card_id").alias("id"),
         F.col("_last.serial").alias("serial"),

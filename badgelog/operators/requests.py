@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from badgelog.functions.messages import scan_message
+from badgelog.functions.text import clean
 from badgelog.functions.time import site_day
 from badgelog.operators.admission import scan_outcomes
+from badgelog.operators.alerts import by_hour
 from badgelog.operators.joins import lookup_worker
 from badgelog.operators.scan import hour_bucket, keyed_running
 from badgelog.sources.bodies import decoded_requests, parse_scan_bodies
@@ -81,13 +83,15 @@ def passive_denials(requests: DataFrame, workers: DataFrame) -> DataFrame:
     Disabled badges that keep being presented point to cards that were not
     collected when a worker was deactivated.
     """
-    o = scan_outcomes(requests, workers).where(F.col("outcome") == "passive")
-    return (o.groupBy("card_id")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("attempts"),
+    refused = scan_outcomes(requests, workers).where(F.col("outcome") == "passive")
+    worker = ["card_id", "name", "surname", "status"]
+    per_hour = by_hour(refused).groupBy(*worker, "_hour", "serial").agg(
+        F.count(F.lit(1)).alias("n"), F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    return (per_hour.groupBy(*worker)
+            .agg(F.sum("n").cast("bigint").alias("attempts"),
                  F.count_distinct("serial").cast("bigint").alias("devices"),
-                 F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen"),
-                 F.first("name").alias("name"), F.first("surname").alias("surname"),
-                 F.first("status").alias("status")))
+                 F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
+            .select("card_id", "attempts", "devices", "first_seen", "last_seen", "name", "surname", "status"))
 
 
 def card_text_mismatches(requests: DataFrame, workers: DataFrame) -> DataFrame:
@@ -97,11 +101,12 @@ def card_text_mismatches(requests: DataFrame, workers: DataFrame) -> DataFrame:
     ids makes known workers look unknown.  Refused requests are reduced to
     one row per card text before they meet the registry.
     """
-    from badgelog.functions.text import clean
-    refused = (scan_outcomes(requests, workers).where(F.col("outcome") == "unregistered")
-               .groupBy("card_id")
-               .agg(F.count(F.lit(1)).cast("bigint").alias("attempts"),
-                    F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen"))
+    refused = scan_outcomes(requests, workers).where(F.col("outcome") == "unregistered")
+    per_hour = by_hour(refused).groupBy("card_id", "_hour").agg(
+        F.count(F.lit(1)).alias("n"), F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    refused = (per_hour.groupBy("card_id")
+               .agg(F.sum("n").cast("bigint").alias("attempts"),
+                    F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
                .withColumn("_norm", F.upper(clean("card_id"))))
     known = workers.select(F.col("card_id").alias("registered_card"),
                            F.upper(clean("card_id")).alias("_norm"))

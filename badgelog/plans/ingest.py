@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from badgelog import schemas
 from badgelog.functions.messages import punch_message
 from badgelog.operators import admission as adm
 from badgelog.operators import alerts as al
@@ -202,11 +203,15 @@ def run_all_feeds_ingest(spark: SparkSession, tables_dir: str, out_dir: str) ->
 
 
 def run_reads_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
-    """Terminal path end to end: debounce, build requests, admit, append accepted reads."""
+    """Terminal path end to end: debounce, build requests, admit, append accepted reads.
+
+    The requests are also written as a feed of terminal requests (``scan_requests``).
+    """
     t = Tables(spark, tables_dir)
     run = sinks.new_run_folder(out_dir)
-    sinks.write_table(rd.reads_to_requests(t.raw_reads), f"{run}/scan_requests")
-    requests = spark.read.parquet(f"{run}/scan_requests")
+    sinks.write_table(rd.reads_to_requests(t.raw_reads), f"{run}/kept_reads")
+    requests = spark.read.parquet(f"{run}/kept_reads")
+    sinks.write_table(requests.select(*schemas.SCAN_REQUESTS.names), f"{run}/scan_requests")
     sinks.write_table(adm.admit_reads(requests, t.workers), f"{run}/read_outcomes")
     admitted = spark.read.parquet(f"{run}/read_outcomes")
     rows = admitted.where(F.col("outcome") == "accepted").select(

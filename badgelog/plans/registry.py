@@ -130,3 +130,17 @@ def run_registrations_load(spark: SparkSession, tables_dir: str, registry_root:
                       f"{sinks.registry_version_path(registry_root, version)}_outcomes")
     rows = reg.insert_if_absent(workers, reg.registration_candidates(commands), "card_id", ORDER)
     return {"version": sinks.write_registry_version(rows, registry_root, version)}
+
+
+def run_guarded_deletion(table: DataFrame, requests: DataFrame, key: str, order: list[str], root: str,
+                         version: str | None = None) -> dict:
+    """Delete keys of a small table in request order, never its last row, and publish what remains.
+
+    The outcome of every request is written beside the new version.  The
+    remaining table comes last, so a stopped run leaves no version and can be repeated.
+    """
+    version = _version(version)
+    path = sinks.registry_version_path(root, version)
+    remaining, outcomes = reg.delete_keys(table, requests, key, order)
+    sinks.write_table(outcomes, f"{path}_outcomes")
+    return {"outcomes": f"{path}_outcomes", "table": sinks.write_registry_version(remaining, root, version)}

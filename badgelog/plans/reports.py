@@ -17,6 +17,7 @@ from badgelog.functions.status import (
     can_be_present, device_admitted, in_passive, in_total, initial, presence_label,
     punch_admitted, status_key, status_label, status_or_active, worker_label, badge,
 )
+from badgelog.functions.text import WHITE_SPACE
 from badgelog.functions.time import display_time, iso_millis
 from badgelog.operators import aggregates as agg
 from badgelog.operators.filters import filter_direction, filter_status, search, since_day
@@ -195,7 +196,7 @@ def validation_problems(logs: DataFrame) -> DataFrame:
     """Log rows that break the log's column rules, with the names of the broken rules."""
     def longer(c: str, n: int) -> Column:
         return F.coalesce(F.length(F.rtrim(F.col(c))) > n, F.lit(False))
-    ws = r"^[\s\x{0B}\p{Z}\x{FEFF}]|[\s\x{0B}\p{Z}\x{FEFF}]$"
+    ws = rf"\A{WHITE_SPACE}|{WHITE_SPACE}\z"
     checks = [
         ("no_card", F.col("card_id").isNull() | (F.col("card_id") == "")),
         ("padded_card", F.coalesce(F.col("card_id").rlike(ws), F.lit(False))),

@@ -26,15 +26,25 @@ def _json_type(v: str, schema: str) -> Column:
             .otherwise(F.lit("number")))
 
 
+def _top_level(body: str) -> Column:
+    """A JSON object without its nested objects and arrays, and without the texts that could hide one.
+
+    The outer brace goes first, then whatever holds no further bracket, once for each bracket there is.
+    """
+    plain = F.regexp_replace(F.col(body), r'("[^"\\{}\[\]:,]*")|"(?:[^"\\]|\\.)*"', "$1")
+    inner = F.regexp_replace(plain, r"\A\s*\{", "")
+    depth = F.length(F.regexp_replace(inner, r"[^{\[]", ""))
+    return F.aggregate(F.sequence(F.lit(0), depth), inner,
+                       lambda rest, _: F.regexp_replace(rest, r"[{\[][^{}\[\]]*[}\]]", ""))
+
+
 def _as_sent(body: str, field: str) -> Column:
     """A field's value as text; a number in the spelling of the body, such as 1.50."""
     text = F.try_variant_get(f"_{field}_v", "$", "string")
     number = F.try_variant_get(f"_{field}_v", "$", "double")
-    spelled = F.regexp_extract_all(F.col(body), F.lit(rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-    same = F.filter(spelled, lambda s: F.try_cast(s, "double") == number) if hasattr(F, "try_cast") else \
-        F.filter(spelled, lambda s: s.try_cast("double") == number)
+    spelled = F.regexp_extract_all(_top_level(body), F.lit(rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
     is_number = ~F.col(f"_{field}_s").isin("STRING", "BOOLEAN", "VOID") & number.isNotNull()
-    return F.when(is_number, F.coalesce(F.try_element_at(same, F.lit(-1)), text)).otherwise(text)
+    return F.when(is_number, F.coalesce(F.try_element_at(spelled, F.lit(-1)), text)).otherwise(text)
 
 
 def parse_scan_bodies(requests: DataFrame, body: str = "body") -> DataFrame:

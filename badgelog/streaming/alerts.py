@@ -1,109 +1,152 @@
 """The unknown-card alert list maintained from three streams.
 
-Unregistered device requests (gated against the registry snapshot without
-state), dismissals and registration requests are merged into one event
-stream keyed by card text.  Each micro-batch appends its events to the
-alert event log and re-derives, with the set-based alert rules, the alerts
-of exactly the cards it touched, so events that arrive late still give the
-batch answer.  Each version is published with the changes since the
-previous one: ``open`` for new or refreshed alerts and ``cleared`` for
-alerts that disappeared.
+Unregistered device requests, dismissals and valid registrations are merged into
+one event stream.  For each card and hour, state that never expires holds the
+open scans of that hour, its last dismissal, and whether the card was registered.  So a
+micro-batch reads only new events, a dismissal that arrives late still finds the
+scans after it, repeated events change nothing, and a card that is tried all day
+is spread over its hours.
+
+Each changed hour gives one short row.  The alerts of the cards in a micro-batch
+follow from the rows of their hours.  Changed alerts are stored with the kind of the
+change: ``open`` for new or refreshed ones and ``cleared`` for those that disappeared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from badgelog.functions.text import clean
 from badgelog.operators.admission import gate_requests
-from badgelog.operators.alerts import ALERT_COLUMNS, alert_rows
+from badgelog.operators.alerts import ALERT_COLUMNS, alert_values
 from badgelog.operators.ordering import with_position
-from badgelog.operators.registry import command_outcomes
+from badgelog.operators.registry import registration_candidates
 from badgelog.sources.bodies import decode_fields
 from badgelog.sources.tables import Tables, read_stream
-from badgelog.streaming.common import latest_version, read_log, run_folder, run_to_end, start, write_version
+from badgelog.streaming.common import run_folder, run_to_end, start, write_version
+from badgelog.streaming.keyed import KeyedTable
+
+HOUR_US = 3_600_000_000
+STATE_SCHEMA = ("registered boolean, clear_t long, clear_id long, scan_t array<long>, scan_id array<long>, "
+                "serial string, ip string")
+HOUR_SCHEMA = ("card_id string, hour long, registered boolean, clear_t long, clear_id long, "
+               "first_t long, first_id long, last_t long, last_id long, serial string, ip string")
+ALERT_STATE = ("card_id string, id string, serial string, ip string, timestamp string, "
+               "first_scan struct<received_at:timestamp_ntz,event_id:bigint>, cleared boolean")
+
+
+def card_hours(out_dir: str) -> KeyedTable:
+    return KeyedTable(f"{out_dir}/hours", HOUR_SCHEMA, ["card_id", "hour"])
+
 
-EVENT_SCHEMA = ("event_id long, received_at timestamp_ntz, kind string, card_id string, serial string, "
-                "ip string, name string, surname string, status string, op string, card_key string")
-ALERT_SCHEMA = "card_id string, id string, serial string, ip string, timestamp string, position long"
-STATE_SCHEMA = ("card_id string, id string, serial string, ip string, timestamp string, "
-                "first_scan struct<received_at:timestamp_ntz,event_id:bigint>")
+def alert_table(out_dir: str) -> KeyedTable:
+    return KeyedTable(f"{out_dir}/alerts", ALERT_STATE, ["card_id"], gone="cleared")
 
 
 def alert_event_stream(spark: SparkSession, tables_dir: str, workers: DataFrame,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Unknown scans, dismissals and registration requests as one stream, keyed by card text."""
-    scans = read_stream(spark, "scan_requests", tables_dir, max_files_per_trigger)
-    unknown = (gate_requests(decode_fields(scans), workers).where(F.col("outcome") == "unregistered")
-               .select("event_id", "received_at", F.lit("scan").alias("kind"), "card_id", "serial", "ip",
-                       F.col("card_id").alias("card_key")))
-    dismissals = read_stream(spark, "dismissals", tables_dir, max_files_per_trigger).select(
-        "event_id", "received_at", F.lit("dismiss").alias("kind"), "card_id", clean("card_id").alias("card_key"))
-    registrations = (read_stream(spark, "worker_commands", tables_dir, max_files_per_trigger)
-                     .where(F.col("op") == "register")
-                     .select("event_id", "received_at", F.lit("register").alias("kind"), "card_id",
-                             "name", "surname", "status", "op", clean("card_id").alias("card_key")))
-    return (unknown.unionByName(dismissals, allowMissingColumns=True)
-            .unionByName(registrations, allowMissingColumns=True))
-
-
-def alert_state_from_log(log: DataFrame, workers: DataFrame) -> DataFrame:
-    """Open alerts (with their order key) of the cards present in ``log``."""
-    unknown = log.where(F.col("kind") == "scan").select("event_id", "received_at", "card_id", "serial", "ip")
-    dismissals = log.where(F.col("kind") == "dismiss").select("event_id", "received_at", "card_id")
-    commands = log.where(F.col("kind") == "register").select(
-        "event_id", "received_at", "op", "card_id", "name", "surname", "status")
-    o = command_outcomes(workers, commands)
-    regs = (o.where(F.col("outcome") == "accepted")
-            .select("event_id", "received_at", F.col("card").alias("card_id")))
-    return alert_rows(unknown, regs, dismissals)
-
-
-def alerts_from_log(log: DataFrame, workers: DataFrame) -> DataFrame:
-    state = alert_state_from_log(log, workers)
-    return with_position(state, [F.col("first_scan")]).select(*ALERT_COLUMNS)
+    """Unknown scans, dismissals and valid registrations of unknown cards as one stream by card text."""
+    read = lambda name: read_stream(spark, name, tables_dir, max_files_per_trigger)
+    unknown = (gate_requests(decode_fields(read("scan_requests")), workers).where(F.col("outcome") == "unregistered")
+               .select("event_id", "received_at", F.lit("scan").alias("kind"), "card_id", "serial", "ip"))
+    dismissals = read("dismissals").select("event_id", "received_at", F.lit("dismiss").alias("kind"),
+                                           clean("card_id").alias("card_id"))
+    registrations = (registration_candidates(read("worker_commands")).join(workers.select("card_id"), "card_id", "left_anti")
+                     .select("event_id", "received_at", F.lit("register").alias("kind"), "card_id"))
+    events = (unknown.unionByName(dismissals, allowMissingColumns=True)
+              .unionByName(registrations, allowMissingColumns=True))
+    t = F.unix_micros(F.col("received_at").cast("timestamp"))
+    return events.where(F.col("card_id").isNotNull()).select(
+        "card_id", F.floor(t / F.lit(HOUR_US)).alias("hour"), t.alias("t"), "event_id", "kind", "serial", "ip")
+
+
+def _hour_state():
+    """The state function of one card's hour, built as a closure so that it ships to workers by value."""
+    def take_in(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        registered, clear_t, clear_id, times, ids, serial, ip = state.get if state.exists else (
+            False, None, None, [], [], None, None)
+        clear = (clear_t, clear_id) if clear_t is not None else None
+        scans = set(zip(times, ids))
+        last = max(scans, default=None)
+        for part in parts:
+            for t, event_id, kind, its_serial, its_ip in part[["t", "event_id", "kind", "serial", "ip"]].itertuples(
+                    index=False, name=None):
+                at = (int(t), int(event_id))
+                if kind == "register":
+                    registered = True
+                elif kind == "dismiss":
+                    clear = at if clear is None else max(clear, at)
+                else:
+                    scans.add(at)
+                    if last is None or at > last:
+                        last, serial, ip = at, its_serial, its_ip
+        scans = sorted(at for at in scans if clear is None or at > clear)
+        first, last = (scans[0], scans[-1]) if scans else ((None, None), (None, None))
+        clear = clear or (None, None)
+        serial, ip = (serial, ip) if scans else (None, None)
+        state.update((registered, *clear, [t for t, _ in scans], [i for _, i in scans], serial, ip))
+        row = (*key, registered, *clear, *first, *last, serial, ip)
+        yield pd.DataFrame([row], columns=["card_id", "hour", "registered", "clear_t", "clear_id", "first_t", "first_id",
+                                           "last_t", "last_id", "serial", "ip"], dtype=object)
+    return take_in
+
+
+def alerts_of(hours: DataFrame) -> DataFrame:
+    """Open alerts (with their order key) from all hours of their cards."""
+    cleared = hours.groupBy("card_id").agg(F.max("registered").alias("registered"),
+                                           F.max(F.when(F.col("clear_t").isNotNull(), F.struct("clear_t", "clear_id")))
+                                           .alias("clear"))
+    opened = (hours.where(F.col("first_t").isNotNull()).join(cleared.where(~F.col("registered")).drop("registered"), "card_id")
+              .where(F.col("clear").isNull() | (F.struct("first_t", "first_id") > F.col("clear"))))
+    at = lambda t: F.timestamp_micros(t).cast("timestamp_ntz").alias("received_at")
+    return alert_values(opened.groupBy("card_id").agg(
+        F.min(F.struct(at("first_t"), F.col("first_id").alias("event_id"))).alias("_first"),
+        F.max(F.struct(at("last_t"), F.col("last_id").alias("event_id"), "serial", "ip")).alias("_last")))
 
 
 def run_alerts_stream(spark: SparkSession, tables_dir: str, out_dir: str, once: bool = True,
                       max_files_per_trigger: int | None = None):
-    """Maintain the alert list; each micro-batch recomputes only the cards it touched.
-
-    An alert depends only on the events of its own card text, so the cards
-    named in a micro-batch are re-derived from their events in the log and
-    replace their previous rows; list positions are then re-ranked over the
-    (small) alert table, and the open/cleared changes are published.
-    """
+    """Maintain the alert list; each micro-batch decides the alerts of the cards that it names."""
     workers = Tables(spark, tables_dir).workers
+    hours, alerts = card_hours(out_dir), alert_table(out_dir)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch.dropDuplicates(["event_id"]), f"{out_dir}/events", batch_id)
-        touched = batch.select("card_key").where(F.col("card_key").isNotNull()).distinct()
-        log = (read_log(spark, f"{out_dir}/events", EVENT_SCHEMA, upto=batch_id)
-               .join(touched, "card_key", "left_semi"))
-        fresh = alert_state_from_log(log, workers)
-        before_state = latest_version(spark, f"{out_dir}/state", STATE_SCHEMA, before=batch_id)
-        state = (before_state.join(touched.select(F.col("card_key").alias("card_id")), "card_id", "left_anti")
-                 .unionByName(fresh))
-        written = write_version(state, f"{out_dir}/state", batch_id)
-        ranked = with_position(spark.read.schema(STATE_SCHEMA).parquet(written), [F.col("first_scan")])
-        written = write_version(ranked.select(*ALERT_COLUMNS), f"{out_dir}/alerts", batch_id)
-        now = spark.read.schema(ALERT_SCHEMA).parquet(written)
-        before = latest_version(spark, f"{out_dir}/alerts", ALERT_SCHEMA, before=batch_id)
-        opened = now.join(before.select("card_id", "id"), ["card_id", "id"], "left_anti") \
-            .select("card_id", "id", F.lit("open").alias("change"))
-        cleared = before.join(now.select("card_id"), "card_id", "left_anti") \
-            .select("card_id", "id", F.lit("cleared").alias("change"))
-        write_version(opened.unionByName(cleared), f"{out_dir}/changes", batch_id)
+        session = batch.sparkSession
+        touched = hours.update(batch, batch_id).select("card_id").distinct()
+        now = alerts_of(hours.rows(session, batch_id).join(touched, "card_id", "left_semi"))
+        before = alerts.rows(session, batch_id - 1).join(touched, "card_id", "left_semi")
+        cleared = before.join(now.select("card_id"), "card_id", "left_anti").withColumn("cleared", F.lit(True))
+        opened = now.join(before.select("card_id", "id"), ["card_id", "id"], "left_anti")
+        # An alert can also begin earlier or later than before with the same last scan.
+        moved = (now.join(before.select("card_id", "id", F.col("first_scan").alias("_was")), ["card_id", "id"])
+                 .where(F.col("first_scan") != F.col("_was")).drop("_was"))
+        changed = alerts.update(opened.unionByName(moved).withColumn("cleared", F.lit(False)).unionByName(cleared), batch_id)
+        write_version(changed.select("card_id", "id", _change().alias("change")), f"{out_dir}/changes", batch_id)
 
     events = alert_event_stream(spark, tables_dir, workers, max_files_per_trigger)
-    q = start(events.writeStream.foreachBatch(publish), f"{out_dir}/_checkpoint", once)
+    changed_hours = events.groupBy("card_id", "hour").applyInPandasWithState(
+        _hour_state(), HOUR_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    q = start(changed_hours.writeStream.outputMode("update").foreachBatch(publish), f"{out_dir}/_checkpoint", once)
     if once:
         run_to_end(q)
     return q
 
 
+def _change() -> Column:
+    return F.when(F.col("cleared"), F.lit("cleared")).otherwise(F.lit("open"))
+
+
+def streamed_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The open alerts as the stream last left them, with their positions in the list."""
+    return with_position(alert_table(out_dir).rows(spark), [F.col("first_scan")]).select(*ALERT_COLUMNS)
+
+
 def unknown_card_alerts_stream_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "alerts-stream")
     run_alerts_stream(spark, tables_dir, out)
-    return latest_version(spark, f"{out}/alerts", ALERT_SCHEMA).select(*ALERT_COLUMNS)
+    return streamed_alerts(spark, out)

@@ -11,6 +11,7 @@ event ids.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -67,10 +68,18 @@ def latest_version(spark: SparkSession, root: str, schema, before: int | None =
     return reader.parquet(path)
 
 
+def complete_batches(spark: SparkSession, root: str, after: int = -1, upto: int | None = None) -> Iterator[tuple[int, str]]:
+    """Each micro-batch in a range with one complete attempt folder of it, newest first."""
+    for batch in reversed(_batches(spark, root)):
+        if after < batch and (upto is None or batch <= upto):
+            path = _complete_attempt(spark, root, batch)
+            if path:
+                yield batch, path
+
+
 def complete_versions(spark: SparkSession, root: str, upto: int | None = None) -> list[str]:
     """One complete attempt folder of each micro-batch (up to one), oldest first."""
-    found = (_complete_attempt(spark, root, b) for b in _batches(spark, root) if upto is None or b <= upto)
-    return [path for path in found if path]
+    return [path for _, path in complete_batches(spark, root, upto=upto)][::-1]
 
 
 def read_log(spark: SparkSession, root: str, schema, upto: int | None = None) -> DataFrame:

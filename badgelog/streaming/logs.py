@@ -2,8 +2,8 @@
 
 All three are associative, so they need no ordering: the streaming state
 holds one row per day, per card or per terminal, and late rows simply fold
-in.  ``foreachBatch`` publishes each micro-batch's result as a new version
-of a small table; a replayed micro-batch rewrites its own version.
+in.  Of the tables that grow with cards or terminals, a micro-batch writes only
+the rows that it changes; the others are a few rows, written whole.
 """
 
 from __future__ import annotations
@@ -22,11 +22,10 @@ from badgelog.plans.dashboard import RECENT_FIELDS
 from badgelog.plans.reports import DEFAULT_DAY
 from badgelog.sources.tables import Tables, read_stream
 from badgelog.streaming.common import latest_version, run_folder, run_to_end, start, write_version
+from badgelog.streaming.keyed import KeyedTable
 
 DAILY_SCHEMA = T.StructType([T.StructField("scan_day", T.DateType()), T.StructField("scans", T.LongType())])
-LATEST_SCHEMA = T.StructType([T.StructField("card_id", T.StringType()), T.StructField("id", T.LongType()),
-                              T.StructField("direction", T.StringType()),
-                              T.StructField("scanned_at", T.TimestampNTZType())])
+LATEST_SCHEMA = "card_id string, id long, direction string, scanned_at timestamp_ntz"
 COUNT_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("present", T.LongType())])
 
 
@@ -34,6 +33,15 @@ def _upsert(previous: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     return previous.join(updates.select(key), key, "left_anti").unionByName(updates)
 
 
+def latest_scans(out_dir: str) -> KeyedTable:
+    """The newest row of every card, however late it came."""
+    return KeyedTable(f"{out_dir}/latest", LATEST_SCHEMA, ["card_id"], order=newest_key())
+
+
+def terminals(out_dir: str) -> KeyedTable:
+    return KeyedTable(f"{out_dir}/serials", "device_serial string", ["device_serial"])
+
+
 def _before(spark, root, schema, batch_id):
     return latest_version(spark, root, schema, before=batch_id)
 
@@ -91,12 +99,11 @@ def run_presence(spark: SparkSession, tables_dir: str, out_dir: str, once: bool
                  max_files_per_trigger: int | None = None):
     """Keep the newest row per card; every trigger publishes the state and the present count."""
     workers = Tables(spark, tables_dir).workers
-    root = f"{out_dir}/latest"
+    latest = latest_scans(out_dir)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        new = _upsert(_before(spark, root, LATEST_SCHEMA, batch_id), batch, "card_id")
-        latest = spark.read.schema(LATEST_SCHEMA).parquet(write_version(new, root, batch_id))
-        count = present_from_latest(latest, workers).agg(F.count(F.lit(1)).alias("present"))
+        latest.update(batch, batch_id)
+        count = present_from_latest(latest.rows(batch.sparkSession, batch_id), workers).agg(F.count(F.lit(1)).alias("present"))
         write_version(count.select(F.lit(batch_id).cast("long").alias("batch"), F.col("present").cast("long")),
                       f"{out_dir}/present_count", batch_id)
 
@@ -111,8 +118,7 @@ def run_presence(spark: SparkSession, tables_dir: str, out_dir: str, once: bool
 def presence_stream_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "presence-stream")
     run_presence(spark, tables_dir, out)
-    latest = latest_version(spark, f"{out}/latest", LATEST_SCHEMA)
-    return present_from_latest(latest, Tables(spark, tables_dir).workers)
+    return present_from_latest(latest_scans(out).rows(spark), Tables(spark, tables_dir).workers)
 
 
 # --------------------------------------------------------------------------- dashboard
@@ -121,7 +127,6 @@ RECENT_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("
                               T.StructField("direction", T.StringType()),
                               T.StructField("scanned_at", T.TimestampNTZType())])
 TOTALS_SCHEMA = T.StructType([T.StructField("scans_today", T.LongType())])
-SERIAL_SCHEMA = T.StructType([T.StructField("device_serial", T.StringType())])
 
 
 def _recent_order():
@@ -132,42 +137,34 @@ def run_dashboard(spark: SparkSession, tables_dir: str, out_dir: str, today=DEFA
                   once: bool = True, max_files_per_trigger: int | None = None, k: int = 5):
     """Refresh the dashboard on every trigger (every five seconds when running continuously).
 
-    State tables, each versioned per micro-batch: the newest row per card,
-    the set of terminal serials, the count of rows from ``today`` on, and the
-    ``k`` newest rows.  Each is merged with the micro-batch by key, by set
-    union, by addition and by a top-k of the union.
+    State tables: the newest row per card and the terminals, of which a micro-batch
+    adds its own, and the count of rows from ``today`` on and the ``k`` newest
+    rows, written anew each time.
     """
     t = Tables(spark, tables_dir)
     workers = t.workers
     midnight = F.lit(_dt.datetime.combine(as_date(today), _dt.time())).cast("timestamp_ntz")
-    roots = {n: f"{out_dir}/{n}" for n in ("latest", "serials", "totals", "recent", "dashboard")}
+    roots = {n: f"{out_dir}/{n}" for n in ("totals", "recent", "dashboard")}
+    latest, serials = latest_scans(out_dir), terminals(out_dir)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         b = batch.persist()
         latest_b = (b.where(F.col("card_id").isNotNull()).groupBy("card_id")
                     .agg(F.max_by(F.struct("id", "direction", "scanned_at"), newest_key()).alias("_l"))
                     .select("card_id", "_l.id", "_l.direction", "_l.scanned_at"))
-        prev_latest = _before(spark, roots["latest"], LATEST_SCHEMA, batch_id)
-        both = prev_latest.unionByName(latest_b)
-        latest = (both.groupBy("card_id")
-                  .agg(F.max_by(F.struct("id", "direction", "scanned_at"), newest_key()).alias("_l"))
-                  .select("card_id", "_l.id", "_l.direction", "_l.scanned_at"))
-        written = {"latest": write_version(latest, roots["latest"], batch_id)}
-        serials = (_before(spark, roots["serials"], SERIAL_SCHEMA, batch_id)
-                   .unionByName(b.where(F.col("device_serial").isNotNull()).select("device_serial"))
-                   .distinct())
-        written["serials"] = write_version(serials, roots["serials"], batch_id)
+        latest.update(latest_b, batch_id)
+        serials.update(b.where(F.col("device_serial").isNotNull()).select("device_serial").distinct(), batch_id)
         prev_total = _before(spark, roots["totals"], TOTALS_SCHEMA, batch_id)
         totals = (prev_total.unionByName(b.agg(F.count_if(F.col("scanned_at") >= midnight).cast("long")
                                                .alias("scans_today")))
                   .agg(F.sum("scans_today").cast("long").alias("scans_today")))
-        written["totals"] = write_version(totals, roots["totals"], batch_id)
+        written = {"totals": write_version(totals, roots["totals"], batch_id)}
         recent = (_before(spark, roots["recent"], RECENT_SCHEMA, batch_id)
                   .unionByName(b.select("id", "card_id", "direction", "scanned_at"))
                   .orderBy(*_recent_order()).limit(k))
         written["recent"] = write_version(recent, roots["recent"], batch_id)
         b.unpersist()
-        board = dashboard_from_state(spark, written, workers, k)
+        board = dashboard_from_state(spark, latest.rows(spark, batch_id), serials.rows(spark, batch_id), written, workers)
         write_version(board, roots["dashboard"], batch_id)
 
     stream = read_stream(spark, "attendance_logs", tables_dir, max_files_per_trigger)
@@ -177,13 +174,13 @@ def run_dashboard(spark: SparkSession, tables_dir: str, out_dir: str, today=DEFA
     return q
 
 
-def dashboard_from_state(spark: SparkSession, written: dict, workers: DataFrame, k: int = 5) -> DataFrame:
-    """The dashboard row from one micro-batch's state tables (``written`` maps name to folder)."""
+def dashboard_from_state(spark: SparkSession, latest: DataFrame, serials: DataFrame, written: dict,
+                         workers: DataFrame) -> DataFrame:
+    """The dashboard row from the state after one micro-batch (``written`` maps name to folder)."""
     read = lambda n, s: spark.read.schema(s).parquet(written[n])
-    latest = read("latest", LATEST_SCHEMA)
     present = present_from_latest(latest, workers).agg(
         F.count(F.lit(1)).cast("long").alias("currently_present"))
-    devices = read("serials", SERIAL_SCHEMA).agg(F.count(F.lit(1)).cast("long").alias("active_devices"))
+    devices = serials.agg(F.count(F.lit(1)).cast("long").alias("active_devices"))
     totals = read("totals", TOTALS_SCHEMA)
     w = workers.select("card_id", "name", "surname", F.col("status").alias("_ws"))
     recent = (read("recent", RECENT_SCHEMA).join(w, "card_id", "left")

@@ -1,35 +1,56 @@
 """The registry kept current from the change feed as a stream.
 
-Each micro-batch adds its commands to the accumulated command log and
-re-evaluates the whole log against the base snapshot with the set-based
-command rules.  Because evaluation is by arrival order, not by the order
-in which the stream saw the commands, a command that arrives late still
-gives the batch answer.  Every micro-batch publishes a complete registry
-version, with the outcome of every command, in its own folder.
+Each micro-batch adds its commands to the stored ones and decides all commands of
+the cards that it names anew, with the set-based command rules.  Evaluation is by
+arrival order, not by the order in which the stream saw the commands, so a late
+command still gives the batch answer.  Only changed registry rows and outcomes are
+written.  A micro-batch's registry rows come last: once they are complete, they
+and all before them are the next version.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from badgelog import schemas
+from badgelog.functions.text import clean
 from badgelog.operators import registry as reg
 from badgelog.sources.tables import Tables, read_stream
-from badgelog.streaming.common import latest_version, read_log, run_folder, run_to_end, start, write_version
+from badgelog.streaming.common import read_log, run_folder, run_to_end, start, write_version
+from badgelog.streaming.keyed import KeyedTable
 
-REGISTRY_SCHEMA = schemas.WORKERS
+OUTCOME_SCHEMA = "event_id long, op string, card_id string, outcome string"
+
+
+def changed_workers(out_dir: str) -> KeyedTable:
+    return KeyedTable(f"{out_dir}/registry", "card_id string, name string, surname string, status string", ["card_id"])
+
+
+def outcome_table(out_dir: str) -> KeyedTable:
+    return KeyedTable(f"{out_dir}/outcomes", OUTCOME_SCHEMA, ["event_id"])
+
+
+def _card() -> Column:
+    return F.coalesce(clean("card_id"), F.lit("")).alias("_card")
 
 
 def run_commands_stream(spark: SparkSession, tables_dir: str, out_dir: str, once: bool = True,
                         max_files_per_trigger: int | None = None):
     workers = Tables(spark, tables_dir).workers
+    registry, outcomes = changed_workers(out_dir), outcome_table(out_dir)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         write_version(batch.distinct(), f"{out_dir}/commands", batch_id)
-        log = read_log(spark, f"{out_dir}/commands", schemas.WORKER_COMMANDS, upto=batch_id)
-        outcomes = reg.command_outcomes(workers, log)
-        write_version(reg.apply_commands(workers, log, outcomes), f"{out_dir}/registry", batch_id)
-        write_version(reg.outcome_rows(workers, log), f"{out_dir}/outcomes", batch_id)
+        touched = batch.select(_card()).distinct()
+        log = (read_log(session, f"{out_dir}/commands", schemas.WORKER_COMMANDS, upto=batch_id)
+               .withColumn("_card", _card()).join(touched, "_card", "left_semi").drop("_card"))
+        named = workers.join(touched.withColumnRenamed("_card", "card_id"), "card_id", "left_semi")
+        outcomes.update(reg.outcome_rows(named, log), batch_id)
+        after = reg.apply_commands(named, log)
+        before = registry_after(session, out_dir, workers, batch_id - 1)
+        registry.update(after.exceptAll(before.join(after.select("card_id"), "card_id", "left_semi")), batch_id)
 
     stream = read_stream(spark, "worker_commands", tables_dir, max_files_per_trigger)
     q = start(stream.writeStream.foreachBatch(publish), f"{out_dir}/_checkpoint", once)
@@ -38,7 +59,13 @@ def run_commands_stream(spark: SparkSession, tables_dir: str, out_dir: str, once
     return q
 
 
+def registry_after(spark: SparkSession, out_dir: str, workers: DataFrame, batch: int | None = None) -> DataFrame:
+    """The whole registry after a micro-batch (the last one, if none is given)."""
+    changed = changed_workers(out_dir).rows(spark, batch)
+    return workers.join(changed.select("card_id"), "card_id", "left_anti").unionByName(changed)
+
+
 def worker_commands_stream_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "registry-stream")
     run_commands_stream(spark, tables_dir, out)
-    return latest_version(spark, f"{out}/registry", REGISTRY_SCHEMA)
+    return registry_after(spark, out, Tables(spark, tables_dir).workers)

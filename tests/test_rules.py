@@ -5,6 +5,7 @@ All names, card ids, serials and addresses below are made up for the tests.
 
 import datetime as dt
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -228,6 +229,38 @@ def test_numbers_keep_their_spelling(spark):
     assert [r.card_id for r in parse_scan_bodies(df).orderBy("event_id").collect()] == ["1.50", "1e3", "1.50", "2.0", "true"]
 
 
+def test_numbers_are_read_at_the_top_level(spark):
+    from badgelog.sources.bodies import parse_scan_bodies
+    bodies = ['{"card_id":1.50,"debug":{"card_id":1.5}}', '{"debug":[{"x":{"card_id":1.5}},2],"card_id":1.50}',
+              r'{"card_id":1.50,"debug":"\"card_id\":1.5 } ]"}', '{"card_id":1.50,"note":"{","x":{"card_id":7}}',
+              '{"card_id":7,"card_id":1.50}']
+    df = spark.createDataFrame([_req(i, b) for i, b in enumerate(bodies)], REQUESTS)
+    assert {r.card_id for r in parse_scan_bodies(df).collect()} == {"1.50"}
+
+
+def test_padded_cards_in_the_log(spark):
+    cards = ["A1", "A1\x85", "\ufeffA1", "A1\n", "\x0bA1", "A 1"]
+    logs = spark.createDataFrame([(i, c, "IN", "D", None, None, T0) for i, c in enumerate(cards)], LOGS)
+    got = {r.id: r.problems for r in reports.validation_problems(logs).collect()}
+    assert got == {i: ["padded_card"] for i in (1, 2, 3, 4)}
+
+
+def test_an_endless_burst_is_decided_in_stretches(spark):
+    from badgelog.operators.reads import long_bursts
+    rng, t, rows = random.Random(5), 0, []
+    for i in range(4000):
+        t += rng.choice([100, 300, 300, 900, 1900]) * 1000
+        rows.append((i, t))
+    kept, last = {}, 0
+    for i, t in rows:
+        kept[i] = t - last >= 2_000_000
+        last = t if kept[i] else last
+    for stretch in (2_000_000, 7_000_000, 600_000_000):
+        reads = spark.createDataFrame([(i, "GATE", 1, 0, t) for i, t in rows],
+                                      "event_id long, serial string, _burst long, _begun long, _t long")
+        assert {r.event_id: r.kept for r in long_bursts(reads, 2_000_000, stretch).collect()} == kept
+
+
 def test_search_trimming_and_pages(spark):
     from badgelog.functions.text import clean, ilike_any, like_pattern
     from badgelog.plans.reports import page_bounds

@@ -10,6 +10,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from badgelog import schemas
 from badgelog.plans import ingest, registry, reports
 from badgelog.sources import sinks
 from badgelog.sources.tables import Tables
@@ -143,3 +144,25 @@ def test_all_feeds_job_appends_every_accepted_event_once(spark, sf001):
     want = ingest.ingest_all_feeds_report(spark, sf001)
     assert first["appended"] == want.count()
     assert sorted(map(repr, logs.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_reads_job_writes_a_request_feed(spark, odd):
+    out = _tmp()
+    run = ingest.run_reads_ingest(spark, odd, out)
+    feed = spark.read.parquet(f"{run['run']}/scan_requests")
+    assert feed.schema == schemas.SCAN_REQUESTS
+    assert feed.count() == ingest.reads_to_scan_requests_report(spark, odd).count() > 0
+    # The feed can be admitted like that of the terminals.
+    assert Tables(spark, odd).scan_requests.unionByName(feed).count() > feed.count()
+    assert ingest.run_reads_ingest(spark, odd, out)["appended"] == 0
+
+
+def test_guarded_deletion_publishes_table_and_outcomes(spark):
+    root = _tmp()
+    table = spark.createDataFrame([(k,) for k in "abc"], "key string")
+    requests = spark.createDataFrame([(i, k) for i, k in enumerate("axab" "cb")], "at int, key string")
+    for _ in range(2):          # the same requests again change nothing
+        done = registry.run_guarded_deletion(table, requests, "key", ["at"], root)
+        assert [r.key for r in spark.read.parquet(done["table"]).collect()] == ["c"]
+    got = spark.read.parquet(done["outcomes"]).orderBy("at").collect()
+    assert [r.outcome for r in got] == ["accepted", "not_found", "not_found", "accepted", "last_row", "last_row"]

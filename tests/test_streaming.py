@@ -100,10 +100,13 @@ def test_streams_equal_batch_across_restart(spark, split_data):
     kept = read_streams.repair(reads).where("kept").select(*rd.READ_COLUMNS)
     assert _same(kept, rd.kept_reads(Tables(spark, full).raw_reads))
 
-    reg = latest_version(spark, os.path.join(out["reg"], "registry"), registry_streams.REGISTRY_SCHEMA)
+    reg = registry_streams.registry_after(spark, out["reg"], Tables(spark, full).workers)
     assert _same(reg, registry.apply_worker_commands_report(spark, full))
 
-    alerts = latest_version(spark, os.path.join(out["alerts"], "alerts"), alert_streams.ALERT_SCHEMA)
+    outcomes = registry_streams.outcome_table(out["reg"]).rows(spark)
+    assert _same(outcomes, registry.worker_command_outcomes_report(spark, full))
+
+    alerts = alert_streams.streamed_alerts(spark, out["alerts"])
     assert _same(alerts, ingest.unknown_card_alerts_report(spark, full))
 
 
@@ -115,7 +118,7 @@ def test_log_streams_equal_batch(spark, split_data):
     log_streams.run_dashboard(spark, full, out, max_files_per_trigger=1)
     daily = latest_version(spark, os.path.join(out, "daily_counts"), log_streams.DAILY_SCHEMA)
     assert _same(daily, reports.daily_scan_counts_report(spark, full).select("scan_day", "scans"))
-    latest = latest_version(spark, os.path.join(out, "latest"), log_streams.LATEST_SCHEMA)
+    latest = log_streams.latest_scans(out).rows(spark)
     present = log_streams.present_from_latest(latest, Tables(spark, full).workers)
     assert _same(present, reports.present_workers_report(spark, full))
     board = latest_version(spark, os.path.join(out, "dashboard"), log_streams.DASHBOARD_SCHEMA)
