@@ -23,14 +23,14 @@ def lookup_worker(df: DataFrame, workers: DataFrame, key: str = "card_id") -> Da
     return out.withColumn("registered", F.coalesce(F.col("registered"), F.lit(False)))
 
 
-def enrich_logs(logs: DataFrame, workers: DataFrame) -> DataFrame:
-    """Every log row with the current name and status of its card's worker.
+def enrich_logs(logs: DataFrame, workers: DataFrame, *more: str) -> DataFrame:
+    """Every log row with the current name and status of its card's worker, and ``more`` columns of workers.
 
     Rows without a worker keep NULL names and read as ACTIVE.
     """
     w = workers.select("card_id", F.col("name").alias("worker_name"),
                        F.col("surname").alias("worker_surname"),
-                       F.col("status").alias("_wstatus"))
+                       F.col("status").alias("_wstatus"), *more)
     return (logs.join(w, "card_id", "left")
             .withColumn("worker_status", status_or_active("_wstatus")).drop("_wstatus"))
 

@@ -10,6 +10,9 @@ table -- one row per partition -- is broadcast.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,11 +64,34 @@ def top_k(df: DataFrame, order: list[Column], k: int, name: str = "position") ->
     return head.withColumn(name, F.row_number().over(w).cast("bigint"))
 
 
+def hours_of_page(rows: DataFrame, first: int, last: int) -> tuple[DataFrame, int]:
+    """The log rows of the hours that hold positions ``first`` to ``last``, newest first, and how many rows come before.
+
+    The rows are counted by hour, which gives a short list whatever the log's size.
+    A page far back then needs no rows but those of its own hours.
+    """
+    hour = F.date_trunc("hour", "scanned_at").cast("timestamp_ntz")
+    counts = {r["hour"]: r["count"] for r in rows.groupBy(hour.alias("hour")).count().collect()}
+    undated, dated = counts.pop(None, 0), sorted(counts, reverse=True)
+    ends = list(accumulate([undated, *(counts[h] for h in dated)]))
+    start, stop = bisect_left(ends, first), min(bisect_left(ends, last), len(dated))      # 0 stands for the undated rows
+    if start > len(dated):
+        return rows.limit(0), first - 1
+    newest, oldest = (F.lit(dated[max(i, 1) - 1]).cast("timestamp_ntz") if dated else None for i in (start, stop))
+    wanted = F.lit(False)
+    if stop > 0:
+        wanted = (F.col("scanned_at") >= oldest) & (F.col("scanned_at") < newest + F.expr("INTERVAL 1 HOUR"))
+    if start == 0:
+        wanted = F.col("scanned_at").isNull() | wanted
+    return rows.where(wanted), ends[start - 1] if start else 0
+
+
 def rows_in_range(df: DataFrame, order: list[Column], first: int, last: int,
-                  name: str = "position") -> DataFrame:
+                  name: str = "position", before: int = 0) -> DataFrame:
     """Rows whose position in ``order`` lies in ``[first, last]``.
 
-    Only the page itself is numbered; the cost grows with the rows before it.
+    Only the page itself is numbered.  ``before`` rows with smaller positions are
+    already left out of ``df``; the cost grows with the others.
     """
-    page = df.orderBy(*order).offset(first - 1).limit(max(0, last - first + 1))
+    page = df.orderBy(*order).offset(first - 1 - before).limit(max(0, last - first + 1))
     return page.withColumn(name, (F.row_number().over(Window.orderBy(*order)) + first - 1).cast("bigint"))

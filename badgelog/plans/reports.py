@@ -17,7 +17,7 @@ from badgelog.functions.status import (
     can_be_present, device_admitted, in_passive, in_total, initial, presence_label,
     punch_admitted, status_key, status_label, status_or_active, worker_label, badge,
 )
-from badgelog.functions.text import WHITE_SPACE
+from badgelog.functions.text import WHITE_SPACE, ilike_any, like_pattern
 from badgelog.functions.time import display_time, iso_millis
 from badgelog.operators import aggregates as agg
 from badgelog.operators.filters import filter_direction, filter_status, search, since_day
@@ -25,7 +25,7 @@ from badgelog.operators.joins import enrich_logs, registered_logs
 from badgelog.operators.latest import (
     LOG_COLUMNS, history_seeds, last_scan_for_card, latest_scan, next_inferred, with_last_scan,
 )
-from badgelog.operators.ordering import newest_first, rows_in_range, top_k, with_position
+from badgelog.operators.ordering import hours_of_page, newest_first, rows_in_range, top_k, with_position
 from badgelog.sources import sinks
 from badgelog.sources.tables import Tables
 
@@ -90,9 +90,17 @@ HISTORY_COLUMNS = LOG_COLUMNS + ["worker_name", "worker_surname", "worker_status
 
 def filtered_history(logs: DataFrame, workers: DataFrame, term: str | None,
                      direction: str | None) -> DataFrame:
-    """Enriched log rows passing the direction filter and the search term."""
-    rows = enrich_logs(filter_direction(logs, direction), workers)
-    return search(rows, term, ["card_id", "worker_name", "worker_surname"])
+    """Enriched log rows passing the direction filter and the search term.
+
+    The term is looked for once in each worker's card and names.  Only the cards of
+    rows without a worker are searched row by row.
+    """
+    rows, pattern = filter_direction(logs, direction), like_pattern(term)
+    if pattern is None:
+        return enrich_logs(rows, workers)
+    found = workers.withColumn("_found", ilike_any(["card_id", "name", "surname"], pattern))
+    return enrich_logs(rows, found, "_found").where(
+        F.coalesce("_found", ilike_any(["card_id"], pattern))).drop("_found")
 
 
 def page_bounds(page, limit) -> tuple[int, int]:
@@ -113,7 +121,10 @@ def history_page(logs: DataFrame, workers: DataFrame, term: str | None = None,
     """One page of the enriched history, newest first, with positions."""
     p, n = page_bounds(page, limit)
     rows = filtered_history(logs, workers, term, direction).select(*HISTORY_COLUMNS)
-    return rows_in_range(rows, newest_first(), (p - 1) * n + 1, p * n)
+    if p > 1:
+        rows, before = hours_of_page(rows, (p - 1) * n + 1, p * n)
+        return rows_in_range(rows, newest_first(), (p - 1) * n + 1, p * n, before=before)
+    return rows_in_range(rows, newest_first(), 1, n)
 
 
 def history_page_info(logs: DataFrame, workers: DataFrame, term: str | None = None,

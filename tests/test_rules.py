@@ -261,6 +261,19 @@ def test_an_endless_burst_is_decided_in_stretches(spark):
         assert {r.event_id: r.kept for r in long_bursts(reads, 2_000_000, stretch).collect()} == kept
 
 
+def test_every_history_page_holds_its_own_rows(spark):
+    rng = random.Random(6)
+    times = [None if rng.random() < 0.1 else T0 + dt.timedelta(minutes=rng.randrange(400)) for _ in range(200)]
+    logs = [(i, rng.choice(["A1", "zz-1"]), "IN", "D", None, None, t) for i, t in enumerate(times)]
+    workers = spark.createDataFrame([("A1", "Ann", "Lee", None)], WORKERS)
+    for term, cards in ((None, {"A1", "zz-1"}), ("an", {"A1"}), ("zz", {"zz-1"})):
+        want = sorted((r for r in logs if r[1] in cards), key=lambda r: (r[6] or dt.datetime.max, r[0]), reverse=True)
+        for page in (1, 2, 3, 7, 12, 40):
+            got = reports.history_page(spark.createDataFrame(logs, LOGS), workers, term, None, page, 17)
+            part = list(enumerate(want))[(page - 1) * 17:page * 17]
+            assert sorted((r.position, r.id) for r in got.collect()) == [(i + 1, r[0]) for i, r in part]
+
+
 def test_search_trimming_and_pages(spark):
     from badgelog.functions.text import clean, ilike_any, like_pattern
     from badgelog.plans.reports import page_bounds
