@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -49,12 +51,19 @@ CLOSES = {
     "th": (frozenset(("td", "th")), TABLE),
     "tr": (frozenset(("tr", "caption", "colgroup")), TABLE),
     "body": (frozenset(("head",)), frozenset()),
-} | {name: (frozenset(("thead", "tbody", "tfoot", "caption", "colgroup")), TABLE) for name in ("thead", "tbody", "tfoot")}
+} | {name: (frozenset(("thead", "tbody", "tfoot", "tr", "caption", "colgroup")), TABLE) for name in ("thead", "tbody", "tfoot")}
 #: Where an open paragraph is out of reach.
 FENCES = frozenset("td th table li button caption blockquote div section article".split())
 WIDEST = 80          # a cell wider than this does not widen its column
 
 
+class Cell(NamedTuple):
+    """Lines of a table cell, and how many columns and rows it takes."""
+    lines: list[str]
+    across: int = 1
+    down: int = 1
+
+
 @dataclass(slots=True, eq=False)
 class Element:
     name: str
@@ -65,7 +74,10 @@ class Element:
     #: After layout: running text, or lines, or the rows of a table part, or a cell's lines.
     text: str | None = None
     lines: list[str] | None = None
-    rows: list[list[list[str]]] | None = None
+    rows: list[list[Cell]] | None = None
+    #: Columns and rows that a cell takes.
+    across: int = 1
+    down: int = 1
 
 
 def _element(name: str, attributes: str) -> Element:
@@ -75,6 +87,9 @@ def _element(name: str, attributes: str) -> Element:
         made.hidden |= "hidden" in own or bool(HIDING_STYLE.search(own.get("style", "")))
         if name == "ol" and re.fullmatch(r"-?[0-9]{1,9}", own.get("start", "")):
             made.start = int(own["start"])
+        if name in ("td", "th"):
+            taken = lambda key, most: min(int(own[key]), most) if re.fullmatch(r"[0-9]{1,9}", own.get(key, "")) else 1
+            made.across, made.down = taken("colspan", 1000) or 1, taken("rowspan", 65534)
     return made
 
 
@@ -195,36 +210,70 @@ def _flow(element: Element) -> tuple[str | None, list[str]]:
     return None, lines
 
 
-def _table(rows: list[list[list[str]]]) -> list[str]:
-    """Rows of cells as lines, with the cells of a column under one another."""
-    widths: list[int] = []
+def _placed(rows: list[list[Cell]]) -> list[list[tuple[int, Cell]]]:
+    """The column at which each cell stands: past those before it and those that reach down from rows above."""
+    placed, covered = [], {}                    # covered: columns and how many more rows are taken there
     for row in rows:
-        for i, cell in enumerate(row):
-            width = max((len(line) for line in cell if len(line) <= WIDEST), default=0)
-            if i == len(widths):
-                widths.append(0)
-            widths[i] = max(widths[i], width)
+        at, places, below = 0, [], {c: n - 1 for c, n in covered.items() if n > 1}
+        for cell in row:
+            while at in covered:
+                at += 1
+            places.append((at, cell))
+            if cell.down > 1:
+                below |= dict.fromkeys(range(at, at + cell.across), cell.down - 1)
+            at += cell.across
+        placed.append(places)
+        covered = below
+    return placed
+
+
+def _table(rows: list[list[Cell]]) -> list[str]:
+    """Rows of cells as lines, with the cells of a column under one another.
+
+    A cell that reaches over several columns takes their width, and one that
+    reaches down leaves its place free in the rows below.
+    """
+    placed = _placed(rows)
+    columns = sorted({at for row in placed for at, _ in row})
+    widths = [0] * len(columns)
+    spans = [[(bisect_left(columns, at), bisect_left(columns, at + cell.across), cell.lines) for at, cell in row]
+             for row in placed]
+    width = lambda first, end: sum(widths[first:end]) + 2 * (end - first - 1)
+    for first, end, lines in sorted((s for row in spans for s in row), key=lambda s: s[1] - s[0]):
+        longest = max((len(line) for line in lines if len(line) <= WIDEST), default=0)
+        widths[end - 1] += max(0, longest - width(first, end))
     out = []
-    for row in rows:
-        for n in range(max(map(len, row), default=0)):
-            line = (cell[n] if n < len(cell) else "" for cell in row)
-            out.append("  ".join(part.ljust(width) for part, width in zip(line, widths)).rstrip())
+    for row in spans:
+        for n in range(max((len(lines) for _, _, lines in row), default=0)):
+            parts, at = [], 0
+            for first, end, lines in row:
+                parts += [" " * w for w in widths[at:first]]
+                parts.append((lines[n] if n < len(lines) else "").ljust(width(first, end)))
+                at = end
+            out.append("  ".join(parts).rstrip())
     return out
 
 
-def _rows(element: Element) -> list[list[list[str]]]:
+def _part(rows: list[list[Cell]]) -> list[list[Cell]]:
+    """Rows of one part of a table, beyond which no cell reaches; 0 stands for all of its rows."""
+    return [[cell._replace(down=min(cell.down or len(rows), len(rows) - i)) for cell in row] for i, row in enumerate(rows)]
+
+
+def _rows(element: Element) -> list[list[Cell]]:
     """Rows of a table or of a part of it; what stands outside of rows is a row of its own."""
-    rows = []
+    done, rows = [], []
     for child in element.children:
         if isinstance(child, str):
             if not child.isspace():
-                rows.append([_paragraph(html.unescape(child))])
+                rows.append([Cell(_paragraph(html.unescape(child)))])
         elif not child.hidden:
-            if child.rows is not None and child.name != "table":
+            if child.name in ("thead", "tbody", "tfoot"):
+                done, rows = done + _part(rows) + (child.rows or []), []
+            elif child.rows is not None and child.name != "table":
                 rows += child.rows
             elif child.text is None or child.text.strip():
-                rows.append([child.lines if child.text is None else _paragraph(child.text)])
-    return rows
+                rows.append([Cell(child.lines if child.text is None else _paragraph(child.text))])
+    return done + _part(rows)
 
 
 def _lay_out(element: Element) -> None:
@@ -238,8 +287,8 @@ def _lay_out(element: Element) -> None:
     elif name == "tr":
         cells = [c for c in element.children if not isinstance(c, str) and not c.hidden]
         loose = "".join(html.unescape(c) for c in element.children if isinstance(c, str)).strip()
-        element.rows = [[c.lines if c.text is None else _paragraph(c.text) for c in cells]
-                        + [_paragraph(loose)] * bool(loose)]
+        element.rows = [[Cell(c.lines if c.text is None else _paragraph(c.text), c.across, c.down) for c in cells]
+                        + [Cell(_paragraph(loose))] * bool(loose)]
     elif name == "pre":
         text, lines = _flow(element)
         if text is not None:
@@ -286,7 +335,10 @@ def visible_text(page: str | None) -> str:
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
-    """page_id, text (the visible text) and n_lines of every row of ``pages`` (page_id, html)."""
+    """page_id, text (the visible text) and n_lines of every row of ``pages`` (page_id, html).
+
+    A null or empty page has no text and no lines.  Equal rows give equal results, each its own.
+    """
     def texts(batches):
         for batch in batches:
             found = [visible_text(page) for page in batch["html"]]

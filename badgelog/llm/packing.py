@@ -2,8 +2,8 @@
 
 A document is its token ids and an end mark.  Only documents longer than a
 sequence are cut: the first piece takes the odd tokens, all others fill a
-sequence.  Each task packs its share of the pieces, longest first, into a fixed
-number of open sequences.  A bit set keyed by free space finds the fullest
+sequence and are not moved.  Each task packs its share of the other pieces,
+longest first, into a fixed number of open sequences.  A bit set keyed by free space finds the fullest
 sequence that a piece fits into; when no more may be opened, the fullest closes.
 """
 
@@ -20,13 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from badgelog.llm.rows import map_rows
+from badgelog.llm.store import saved
 
 SEQUENCE = 1024
 END = 2
 OPEN = 1 << 16
-TASK_DOCS = 100_000
+#: Tokens that one task packs, about 8000 sequences.
+TASK_TOKENS = 1 << 23
 #: Rows handed back to Spark at once: with token ids, a row takes 4 kB.
 ROWS = 500
+#: Added to the numbers of sequences that one piece fills.
+FULL = 1 << 62
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
@@ -51,15 +55,16 @@ def load_encoding(path: str):
 
 
 def _cut(path: str, length: int, end: int, with_ids: bool):
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids + ["sequence_id"]
 
     def pieces(batches):
         encoding = load_encoding(path)
+        full = FULL | TaskContext.get().partitionId() << 40          # the next full sequence
         for batch in batches:
             out = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 if len(out) >= ROWS:
-                    yield pd.DataFrame(out, columns=columns)
+                    yield _table(out, columns)
                     out = []
                 ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end)
                 ids = ids.astype("<u4")
@@ -68,12 +73,19 @@ def _cut(path: str, length: int, end: int, with_ids: bool):
                 while start < len(ids):
                     piece = ids[start:stop]
                     row = (doc_id, n, start, stop - start, zlib.crc32(piece.tobytes()))
-                    out.append(row + (piece.view("<i4"),) if with_ids else row)
+                    row += (piece.view("<i4"),) * with_ids
+                    out.append((*row, full if stop - start == length else None))
+                    full += stop - start == length
                     start, stop, n = stop, stop + length, n + 1
-            yield pd.DataFrame(out, columns=columns)
+            yield _table(out, columns)
     return pieces
 
 
+def _table(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
+    numbers = pd.array([row[-1] for row in rows], dtype="Int64")       # beside a null, numpy would round them
+    return pd.DataFrame([row[:-1] for row in rows], columns=columns[:-1]).assign(sequence_id=numbers)
+
+
 class OpenSequences:
     """At most ``most`` sequences with room left, found by free space."""
 
@@ -131,8 +143,11 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int =
     byte-level BPE file that every worker can read.
     """
     schema = "piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
-    pieces = map_rows(docs.select("doc_id", "text"), _cut(tokenizer or tokenizer_file(), length, end, with_ids), schema)
-    tasks = -(-docs.count() // TASK_DOCS) or 1
-    dealt = (pieces.repartition(tasks, F.xxhash64("doc_id", "piece", "ids_crc32"))
+    pieces = saved(map_rows(docs.select("doc_id", "text"), _cut(tokenizer or tokenizer_file(), length, end, with_ids),
+                            schema + ", sequence_id long"), "pieces")
+    whole, parts = pieces.where("sequence_id is not null"), pieces.where("sequence_id is null").drop("sequence_id")
+    tasks = -(-(parts.agg(F.sum("length")).first()[0] or 0) // TASK_TOKENS) or 1
+    dealt = (parts.repartition(tasks, F.xxhash64("doc_id", "piece", "ids_crc32"))
              .sortWithinPartitions(F.desc("length"), "doc_id", "piece", "ids_crc32"))
-    return map_rows(dealt, _pack(length, most_open), schema + ", sequence_id long, offset long")
+    packed = map_rows(dealt, _pack(length, most_open), schema + ", sequence_id long, offset long")
+    return packed.unionByName(whole.withColumn("offset", F.lit(0).cast("long")))

@@ -35,6 +35,11 @@ def leaves(text: str) -> list[str]:
     return out
 
 
+def count(text: str, encoding) -> int:
+    """Tokens of a text, in which special tokens count as such."""
+    return len(encoding.encode(text, allowed_special="all"))
+
+
 class TokenTree:
     """Characters and tokens of every subtree; the root is node 1, node i has 2i and 2i + 1."""
 
@@ -48,7 +53,7 @@ class TokenTree:
         size = 1 << max(0, len(parts) - 1).bit_length()
         sums = np.zeros((2, 2 * size), dtype=np.int64)
         sums[0, size:size + len(parts)] = [len(p) for p in parts]
-        sums[1, size:size + len(parts)] = [len(encoding.encode_ordinary(p)) for p in parts]
+        sums[1, size:size + len(parts)] = [count(p, encoding) for p in parts]
         while size > 1:
             sums[:, size // 2:size] = sums[:, size:2 * size:2] + sums[:, size + 1:2 * size:2]
             size //= 2
@@ -75,23 +80,27 @@ class TokenTree:
             self.tokens[node] += more[1]
             node //= 2
 
-    def edit(self, text: str, change: Edit, encoding) -> tuple[str, int]:
-        """The text after ``change`` (start, end, new text), and how many characters were encoded."""
+    def texts(self, text: str) -> list[str]:
+        """The text of every leaf."""
+        ends = np.cumsum(self.chars[self.first_leaf:]).tolist()
+        return [text[a:b] for a, b in zip([0, *ends], ends)]
+
+    def edit(self, parts: list[str], change: Edit, encoding) -> int:
+        """Apply ``change`` (start, end, new text) to the leaves' texts; returns how many characters were encoded."""
         start, end, new = change
-        edited = text[:start] + new + text[end:]
-        if not text:
-            self._set(self.first_leaf, len(new), len(encoding.encode_ordinary(new)))
-            return edited, len(new)
+        length = int(self.chars[1])
         # A cut depends on the characters beside it, so the leaves of both neighbours count as touched.
-        first, low = self.leaf_at(max(0, start - 1))
-        last, high = self.leaf_at(min(len(text) - 1, end + 1))
-        high += int(self.chars[last])
-        part = edited[low:high + len(edited) - len(text)]
-        self._set(first, len(part), len(encoding.encode_ordinary(part)))
+        first, low = self.leaf_at(max(0, start - 1)) if length else (self.first_leaf, 0)
+        last = self.leaf_at(min(length - 1, end + 1))[0] if length else first
+        places = slice(first - self.first_leaf, last - self.first_leaf + 1)
+        part = "".join(parts[places])
+        part = part[:start - low] + new + part[end - low:]
+        parts[places] = [part] + [""] * (last - first)
+        self._set(first, len(part), count(part, encoding))
         for node in range(first + 1, last + 1):
             if self.chars[node]:
                 self._set(node, 0, 0)
-        return edited, len(part)
+        return len(part)
 
 
 def token_trees(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -139,10 +148,9 @@ def counts_after(trees: DataFrame, edits=repeated_lines, tokenizer: str | None =
             out = []
             for doc_id, text, chars, tokens in batch[["doc_id", "text", "tree_chars", "tree_tokens"]].itertuples(index=False):
                 tree, changes, encoded = TokenTree(chars.copy(), tokens.copy()), edits(text), 0
-                before, length = tree.total, len(text)
+                before, length, parts = tree.total, len(text), tree.texts(text)
                 for change in changes:
-                    text, more = tree.edit(text, change, encoding)
-                    encoded += more
+                    encoded += tree.edit(parts, change, encoding)
                 out.append((doc_id, before, len(changes), tree.total, length, encoded))
             yield pd.DataFrame(out, columns=["doc_id", "n_tokens", "n_edits", "n_tokens_after", "n_chars", "encoded_chars"])
 
