@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Bits of the filter; with all of them set it takes 16 MB, however many keys there are.
-BITS = 1 << 27
+#: Bits of the filter; with all of them set it takes 2 MB, however many keys there are.
+BITS = 1 << 24
 
 
 def maybe_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:

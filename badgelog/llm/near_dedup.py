@@ -276,7 +276,8 @@ def likely_pairs(sketched: DataFrame) -> DataFrame:
             _compared, "key binary, leader binary, trail long, popular long, n long, sample array<long>, "
                        "alike double, rest array<long>, marks array<long>"), "compared")
         pairs.append(compared.where(F.col("alike") >= MAY_LINK).select(*_pair("key", "leader")))
-        further.append(_small_pairs(led, compared.select("trail", "leader", (F.col("alike") >= LIKE).alias("like"))))
+        further.append(saved(_small_pairs(
+            led, compared.select("trail", "leader", (F.col("alike") >= LIKE).alias("like"))), "small-pairs"))
         trails = compared.where((F.col("n") > SMALL) & (F.size("marks") > 0)).withColumn(
             "trail", F.xxhash64("trail", "leader"))
         if trails.isEmpty():
