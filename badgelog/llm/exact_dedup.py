@@ -20,8 +20,13 @@ from badgelog.llm.store import saved
 from badgelog.sources.tables import read_stream, table_path
 from badgelog.streaming.common import complete_versions, run_to_end, start, write_version
 
-STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State lies on disk, and a partition's store is closed once its task has committed: an open one
+#: reserves several megabytes, however little it holds.
+STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -50,15 +55,17 @@ def run_dedup_stream(spark: SparkSession, location: str, out_dir: str, once: boo
     schema = spark.read.parquet(table_path(location, "documents")).schema
     docs = read_stream(spark, "documents", location, max_files_per_trigger, schema)
     seen = _documents(docs, digest).groupBy("digest").agg(F.count("*").alias("size"), _kept())
-    before = spark.conf.get(STORE)
-    spark.conf.set(STORE, ON_DISK)
+    before = {name: spark.conf.get(name) for name in STATE}
+    for name, value in STATE.items():
+        spark.conf.set(name, value)
     try:
         query = start(seen.writeStream.outputMode("update").foreachBatch(
             lambda changed, batch: write_version(changed, f"{out_dir}/digests", batch)), f"{out_dir}/_checkpoint", once)
         if once:
             run_to_end(query)
     finally:
-        spark.conf.set(STORE, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return query
 
 
