@@ -298,7 +298,8 @@ def text_links(docs: DataFrame) -> DataFrame:
                      .dropDuplicates(["key"]), "sketches")
     pairs = saved(likely_pairs(sketched), "likely-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = saved(maybe_in(_texts(docs), wanted, "key").dropDuplicates(["key"]).join(wanted, "key", "left_semi"),
+    # An inner join: a semi join would be moved below the filter and shuffle all texts.
+    texts = saved(maybe_in(_texts(docs), wanted, "key").dropDuplicates(["key"]).join(wanted, "key"),
                   "candidate-texts")
     return saved(_checked(pairs, texts), "checked").where("linked").select("a", "b")
 
