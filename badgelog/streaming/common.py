@@ -34,10 +34,10 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def write_version(df: DataFrame, root: str, batch_id: int) -> str:
+def write_version(df: DataFrame, root: str, batch_id: int, *partition_by: str) -> str:
     """Write one micro-batch's version of a table; returns the folder written."""
     path = f"{root}/batch={batch_id}/attempt={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return path
 
 

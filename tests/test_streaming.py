@@ -82,7 +82,8 @@ def test_streams_equal_batch_across_restart(spark, split_data):
     registry_streams.run_commands_stream(spark, live, out["reg"], max_files_per_trigger=1)
     alert_streams.run_alerts_stream(spark, live, out["alerts"], max_files_per_trigger=1)
     _grow(live, full)
-    ingest_streams.run_scan_stream(spark, live, out["scan"], max_files_per_trigger=1)
+    admission = ingest_streams.run_scan_stream(spark, live, out["scan"], max_files_per_trigger=1)
+    assert not admission.lastProgress["stateOperators"]   # nothing that grows with the feed
     read_streams.run_debounce_stream(spark, live, out["reads"], max_files_per_trigger=1)
     registry_streams.run_commands_stream(spark, live, out["reg"], max_files_per_trigger=1)
     alert_streams.run_alerts_stream(spark, live, out["alerts"], max_files_per_trigger=1)
@@ -94,6 +95,8 @@ def test_streams_equal_batch_across_restart(spark, split_data):
     assert _same(log, got.where("outcome = 'accepted'").select(got.event_id.alias("id"), "card_id", "direction", "scanned_at"))
     decided = spark.read.parquet(os.path.join(out["scan"], "outcomes"))
     assert decided.where("late").count() > 0   # the split really produced late rows
+    refused = decided.where("outcome <> 'accepted'")
+    assert refused.count() == refused.select("event_id").distinct().count()   # replays are not decided again
 
     reads = spark.read.schema(read_streams.OUT_SCHEMA).parquet(os.path.join(out["reads"], "reads"))
     assert reads.where("late").count() > 0
