@@ -147,7 +147,7 @@ def _history(t: Tables, out_dir: str, *feeds: DataFrame) -> DataFrame:
     return t.attendance_logs.select(*sinks.LOG_COLUMNS).unionByName(log)
 
 
-def _append(rows: DataFrame, run: str, out_dir: str) -> int:
+def append_run(rows: DataFrame, run: str, out_dir: str) -> int:
     """Keep a run's log rows in its folder and append them to the attendance log."""
     sinks.write_table(rows, f"{run}/log_rows")
     return sinks.append_logs(rows.sparkSession.read.parquet(f"{run}/log_rows"), f"{out_dir}/attendance_logs")
@@ -174,7 +174,7 @@ def run_scan_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
                      f"{out_dir}/quarantine/scan_requests")
     sinks.write_table(al.unknown_scans(t.scan_requests, t.workers, outcomes), f"{run}/unknown_scans")
     rows = adm.new_log_rows(outcomes, None, history).select(*adm.LOG_ROW)
-    return {"appended": _append(rows, run, out_dir), "run": run}
+    return {"appended": append_run(rows, run, out_dir), "run": run}
 
 
 def run_all_feeds_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
@@ -199,7 +199,7 @@ def run_all_feeds_ingest(spark: SparkSession, tables_dir: str, out_dir: str) ->
                                      F.col("log_firmware").alias("firmware"), F.col("log_time").alias("scanned_at")),
                       f"{run}/punch_outcomes")
     rows = adm.new_log_rows(scans, punches, history).select(*adm.LOG_ROW)
-    return {"appended": _append(rows, run, out_dir), "run": run}
+    return {"appended": append_run(rows, run, out_dir), "run": run}
 
 
 def run_reads_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
@@ -217,7 +217,7 @@ def run_reads_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> dict
     rows = admitted.where(F.col("outcome") == "accepted").select(
         F.col("event_id").alias("id"), "card_id", "direction", F.col("serial").alias("device_serial"),
         F.col("ip").alias("ip_address"), F.col("fw").alias("firmware"), "scanned_at")
-    return {"appended": _append(rows, run, out_dir), "run": run}
+    return {"appended": append_run(rows, run, out_dir), "run": run}
 
 
 def run_alerts(spark: SparkSession, tables_dir: str, out_dir: str) -> str:

@@ -113,9 +113,9 @@ def registry_version_path(root: str, version: str) -> str:
 
 
 def registry_versions(spark: SparkSession, root: str) -> list[str]:
-    """Folders of the completely written registry versions, in the order of their names."""
+    """Folders of the completely written versions of a registry or log, in the order of their names."""
     tables = [f"{root.rstrip('/')}/{name}" for name in names_in(spark, root) if name.startswith("version=")]
-    beside = ("_outcomes", "_changes", "_alert_clears")
+    beside = ("_outcomes", "_changes", "_alert_clears", "_deleted", "_quarantine", "_corrections")
     return [t for t in tables if not t.endswith(beside) and exists(spark, f"{t}/_SUCCESS")]
 
 

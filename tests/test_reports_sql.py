@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from badgelog.plans import dashboard, ingest, registry, reports, workforce
+from badgelog.plans import dashboard, ingest, registry, reports, upkeep, workforce
 from badgelog.plans.reference_sql import reference_sql
 
 from tests.sqlcheck import duck, rows_of_spark, rows_of_sql, same_rows
@@ -62,6 +62,7 @@ REPORTS = {
     "worker_timesheets": workforce.worker_timesheets_report,
     "site_occupancy": workforce.site_occupancy_report,
     "shared_badge_pairs": workforce.shared_badge_pairs_report,
+    "expire_attendance_logs": upkeep.expire_attendance_logs_report,
 }
 
 
