@@ -1,25 +1,21 @@
 """The unknown-card alert list maintained from three streams.
 
 Unregistered device requests, dismissals and valid registrations are merged into
-one event stream.  For each card and hour, state that never expires holds the
+one event stream.  For each card and hour, a stored row that never expires holds the
 open scans of that hour, its last dismissal, and whether the card was registered.  So a
 micro-batch reads only new events, a dismissal that arrives late still finds the
 scans after it, repeated events change nothing, and a card that is tried all day
-is spread over its hours.
+is spread over its hours.  A micro-batch that is repeated after a failure starts from
+the rows of the one before it, as it did the first time.
 
-Each changed hour gives one short row.  The alerts of the cards in a micro-batch
-follow from the rows of their hours.  Changed alerts are stored with the kind of the
+The alerts of the cards in a micro-batch follow from the rows of their hours.  Changed alerts are stored with the kind of the
 change: ``open`` for new or refreshed ones and ``cleared`` for those that disappeared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from badgelog.functions.text import clean
 from badgelog.operators.admission import gate_requests
@@ -32,10 +28,9 @@ from badgelog.streaming.common import run_folder, run_to_end, start, write_versi
 from badgelog.streaming.keyed import KeyedTable
 
 HOUR_US = 3_600_000_000
-STATE_SCHEMA = ("registered boolean, clear_t long, clear_id long, scan_t array<long>, scan_id array<long>, "
-                "serial string, ip string")
 HOUR_SCHEMA = ("card_id string, hour long, registered boolean, clear_t long, clear_id long, "
-               "first_t long, first_id long, last_t long, last_id long, serial string, ip string")
+               "first_t long, first_id long, last_t long, last_id long, serial string, ip string, "
+               "scans array<struct<t:bigint,event_id:bigint,serial:string,ip:string>>")
 ALERT_STATE = ("card_id string, id string, serial string, ip string, timestamp string, "
                "first_scan struct<received_at:timestamp_ntz,event_id:bigint>, cleared boolean")
 
@@ -65,35 +60,27 @@ def alert_event_stream(spark: SparkSession, tables_dir: str, workers: DataFrame,
         "card_id", F.floor(t / F.lit(HOUR_US)).alias("hour"), t.alias("t"), "event_id", "kind", "serial", "ip")
 
 
-def _hour_state():
-    """The state function of one card's hour, built as a closure so that it ships to workers by value."""
-    def take_in(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        registered, clear_t, clear_id, times, ids, serial, ip = state.get if state.exists else (
-            False, None, None, [], [], None, None)
-        clear = (clear_t, clear_id) if clear_t is not None else None
-        scans = set(zip(times, ids))
-        last = max(scans, default=None)
-        for part in parts:
-            for t, event_id, kind, its_serial, its_ip in part[["t", "event_id", "kind", "serial", "ip"]].itertuples(
-                    index=False, name=None):
-                at = (int(t), int(event_id))
-                if kind == "register":
-                    registered = True
-                elif kind == "dismiss":
-                    clear = at if clear is None else max(clear, at)
-                else:
-                    scans.add(at)
-                    if last is None or at > last:
-                        last, serial, ip = at, its_serial, its_ip
-        scans = sorted(at for at in scans if clear is None or at > clear)
-        first, last = (scans[0], scans[-1]) if scans else ((None, None), (None, None))
-        clear = clear or (None, None)
-        serial, ip = (serial, ip) if scans else (None, None)
-        state.update((registered, *clear, [t for t, _ in scans], [i for _, i in scans], serial, ip))
-        row = (*key, registered, *clear, *first, *last, serial, ip)
-        yield pd.DataFrame([row], columns=["card_id", "hour", "registered", "clear_t", "clear_id", "first_t", "first_id",
-                                           "last_t", "last_id", "serial", "ip"], dtype=object)
-    return take_in
+def hours_after(events: DataFrame, before: DataFrame) -> DataFrame:
+    """The hours that new events name, as they stand with these; ``before`` has the hours so far."""
+    at = F.struct("t", "event_id")
+    kind = lambda name: F.col("kind") == name
+    new = events.groupBy("card_id", "hour").agg(
+        F.max(kind("register")).alias("_registered"), F.max(F.when(kind("dismiss"), at)).alias("_clear"),
+        F.collect_set(F.when(kind("scan"), F.struct("t", "event_id", "serial", "ip"))).alias("_scans"))
+    was = before.select("card_id", "hour", "registered", "scans", F.when(F.col("clear_t").isNotNull(), F.struct(
+        F.col("clear_t").alias("t"), F.col("clear_id").alias("event_id"))).alias("clear"))
+    both = new.join(was, ["card_id", "hour"], "left").select(
+        "card_id", "hour", (F.col("_registered") | F.coalesce("registered", F.lit(False))).alias("registered"),
+        F.greatest("clear", "_clear").alias("clear"),
+        F.when(F.col("scans").isNull(), F.col("_scans")).otherwise(F.array_union("scans", "_scans")).alias("scans"))
+    is_open = lambda scan: F.col("clear").isNull() | (F.struct(scan["t"].alias("t"), scan["event_id"].alias("event_id"))
+                                                      > F.col("clear"))
+    left = both.withColumn("scans", F.filter("scans", is_open)).withColumns(
+        {"_first": F.array_min("scans"), "_last": F.array_max("scans")})
+    return left.select("card_id", "hour", "registered", F.col("clear.t").alias("clear_t"),
+                       F.col("clear.event_id").alias("clear_id"), F.col("_first.t").alias("first_t"),
+                       F.col("_first.event_id").alias("first_id"), F.col("_last.t").alias("last_t"),
+                       F.col("_last.event_id").alias("last_id"), "_last.serial", "_last.ip", "scans")
 
 
 def alerts_of(hours: DataFrame) -> DataFrame:
@@ -117,7 +104,8 @@ def run_alerts_stream(spark: SparkSession, tables_dir: str, out_dir: str, once:
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        touched = hours.update(batch, batch_id).select("card_id").distinct()
+        changed_hours = hours_after(batch, hours.rows(session, batch_id - 1))
+        touched = hours.update(changed_hours, batch_id).select("card_id").distinct()
         now = alerts_of(hours.rows(session, batch_id).join(touched, "card_id", "left_semi"))
         before = alerts.rows(session, batch_id - 1).join(touched, "card_id", "left_semi")
         cleared = before.join(now.select("card_id"), "card_id", "left_anti").withColumn("cleared", F.lit(True))
@@ -129,9 +117,7 @@ def run_alerts_stream(spark: SparkSession, tables_dir: str, out_dir: str, once:
         write_version(changed.select("card_id", "id", _change().alias("change")), f"{out_dir}/changes", batch_id)
 
     events = alert_event_stream(spark, tables_dir, workers, max_files_per_trigger)
-    changed_hours = events.groupBy("card_id", "hour").applyInPandasWithState(
-        _hour_state(), HOUR_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    q = start(changed_hours.writeStream.outputMode("update").foreachBatch(publish), f"{out_dir}/_checkpoint", once)
+    q = start(events.writeStream.foreachBatch(publish), f"{out_dir}/_checkpoint", once)
     if once:
         run_to_end(q)
     return q
