@@ -14,7 +14,10 @@ _TRIM = rf"\A{WHITE_SPACE}+|{WHITE_SPACE}+\z"
 
 def clean(c: Column | str) -> Column:
     """Trim Unicode white space at both ends; case is kept and NULL stays NULL."""
-    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, _TRIM, "")
+    text = F.col(c) if isinstance(c, str) else c
+    # Most texts begin and end with a visible ASCII character, and need no search for white space.
+    visible = lambda at: F.substring(text, at, 1).between("!", "~")
+    return F.when(visible(1) & visible(-1), text).otherwise(F.regexp_replace(text, _TRIM, ""))
 
 
 def blank(c: Column | str) -> Column:
