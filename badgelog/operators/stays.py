@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from badgelog.functions.status import can_be_present
-from badgelog.operators.scan import hour_bucket, keyed_running
+from badgelog.operators.scan import hour_bucket, keyed_running, recent_previous
 
 ORDER = ["scanned_at", "id"]
 MANUAL_FIRMWARE = "WEB-1.0"
@@ -77,11 +77,12 @@ def shared_badges(logs: DataFrame, workers: DataFrame, gap_seconds: int = 10) ->
                         & ~F.col("firmware").eqNullSafe(MANUAL_FIRMWARE))
              .join(workers.select("card_id"), "card_id", "left_semi")
              .select("device_serial", "id", "scanned_at", "card_id"))
-    r = keyed_running(scans, ["device_serial"], hour_bucket("scanned_at"), ORDER, previous=("card_id", "scanned_at"))
-    gap = F.timestamp_diff("MICROSECOND", F.col("_prev.scanned_at"), F.col("scanned_at"))
-    hits = r.where((F.col("card_id") != F.col("_prev.card_id")) & (gap <= gap_seconds * 1_000_000))
+    r = recent_previous(scans, ["device_serial"], "scanned_at", ORDER, ("card_id",), gap_seconds * 1_000_000)
+    hits = r.where(F.col("card_id") != F.col("_prev.card_id"))
+    # Most pairs meet once.  Sets keep one row for each hit, where distinct counts would make three.
+    different = lambda c: F.size(F.collect_set(c)).cast("bigint")
     return (hits.groupBy(F.least("card_id", "_prev.card_id").alias("card_a"),
                          F.greatest("card_id", "_prev.card_id").alias("card_b"))
-            .agg(F.count("*").alias("hits"), F.count_distinct("device_serial").alias("devices"),
-                 F.count_distinct(F.to_date("scanned_at")).alias("days"),
+            .agg(F.count("*").alias("hits"), different("device_serial").alias("devices"),
+                 different(F.to_date("scanned_at")).alias("days"),
                  F.min("scanned_at").alias("first_hit"), F.max("scanned_at").alias("last_hit")))
