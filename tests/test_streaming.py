@@ -95,6 +95,7 @@ def test_streams_equal_batch_across_restart(spark, split_data):
     assert _same(log, got.where("outcome = 'accepted'").select(got.event_id.alias("id"), "card_id", "direction", "scanned_at"))
     decided = spark.read.parquet(os.path.join(out["scan"], "outcomes"))
     assert decided.where("late").count() > 0   # the split really produced late rows
+    assert decided.where("parsed and body is not null").count() == 0   # bodies are kept for the quarantine only
     refused = decided.where("outcome <> 'accepted'")
     assert refused.count() == refused.select("event_id").distinct().count()   # replays are not decided again
 
