nightly_close: send registry entries and history along with a card's running totals

Symptom: nightly_close shuffled every event once more by card to look up its registry entry, and again for its last logged direction.
Evidence: on 0.07 GB it wrote 406 MB of shuffle data and read 493 MB; these two joins alone moved 103 MB. Another 38 MB went into totals of registry changes that most events have no part in.
Fix: tables with one row per card are joined to the totals of each card and hour, which the events meet anyway. Totals of registry changes are formed before the shuffle, and names are no longer kept for the figures.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2451 -> 1517 s, shuffle 3.90 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 55 -> 31 s, peak JVM execution memory of a task 436 -> 386 MB; at 6 GB of input CPU 11325 -> 7294 s, shuffle 28.92 -> 20.77 GB, spill 0.00 -> 0.00 GB, read 5.51 -> 5.50 GB, longest task 56 -> 32 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 2361 -> 1953 s, shuffle 3.88 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.90 GB, longest task 41 -> 43 s, peak JVM execution memory of a task 436 -> 386 MB.

@@ -21,7 +21,7 @@ from badgelog.functions.time import site_time
 from badgelog.operators.admission import WEB_FIRMWARE, WEB_IP, WEB_SERIAL
 from badgelog.operators.direction import resolve_directions
 from badgelog.operators.registry import command_outcomes
-from badgelog.operators.scan import hour_bucket, keyed_running
+from badgelog.operators.scan import filled_hour_bucket, keyed_running
 from badgelog.sources.bodies import decoded_requests
 
 
@@ -37,10 +37,10 @@ def _as_of_registry(events: DataFrame, workers: DataFrame, decided: DataFrame) -
     ev = events.withColumn("_is_change", F.lit(False))
     allrows = ev.unionByName(changes, allowMissingColumns=True)
     allrows = allrows.withColumn("_names", F.when(F.col("sets_names"), F.struct("_name", "_surname")))
-    run = keyed_running(allrows, ["card_id"], hour_bucket("received_at"), ["received_at", "event_id"],
-                        lasts=("_exists", "_names", "_status"))
-    run = run.where(~F.col("_is_change")).join(base, "card_id", "left")
-    return (run.withColumn("registered", F.coalesce(F.col("_snap"), F.col("_last__exists"), F.lit(False)))
+    run = keyed_running(allrows, ["card_id"], filled_hour_bucket("received_at"), ["received_at", "event_id"],
+                        lasts=("_exists", "_names", "_status"), sparse=True, per_key=base)
+    return (run.where(~F.col("_is_change"))
+            .withColumn("registered", F.coalesce(F.col("_snap"), F.col("_last__exists"), F.lit(False)))
             .withColumn("name", F.coalesce(F.col("_last__names._name"), F.col("_sname")))
             .withColumn("surname", F.coalesce(F.col("_last__names._surname"), F.col("_ssurname")))
             .withColumn("status", F.when(F.col("_last__status").isNotNull(), F.col("_last__status"))

@@ -29,21 +29,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HOUR_US = 3_600_000_000
+NO_TIME = "0001-01-01 00:00:00"
 
 
 def keyed_running(df: DataFrame, keys: list[str], bucket: Column, order: list[str],
                   count: bool = False, maxes: tuple[str, ...] = (), lasts: tuple[str, ...] = (),
                   previous: tuple[str, ...] = (), exclusive_max: bool = False,
-                  weight: str | None = None) -> DataFrame:
+                  weight: str | None = None, per_key: DataFrame | None = None,
+                  sparse: bool = False) -> DataFrame:
     """Add running values per ``keys`` in ``order``; ``bucket`` must not decrease along it.
 
     With ``weight`` (a 0/1 column), ``_n`` and the ``_lastpos_*`` ranks count
     only the rows of weight 1, so rows that take no part in the sequence can
     travel along without changing it.
+
+    The columns of ``per_key``, a table by ``keys``, are added as by a left join.  They travel
+    with the totals of earlier buckets, so the rows are not shuffled by key alone for
+    them.  No ``bucket`` may be NULL then.
+
+    ``sparse`` is for ``lasts`` alone, of columns that few rows fill: their totals are formed
+    before any shuffle, and there are no ranks.
     """
     part = keys + ["_bucket"]
+    bucketed = df.withColumn("_bucket", bucket)
     # Rows that a join has dealt out by key alone are dealt out again, by key and bucket.
-    d = df.withColumn("_bucket", bucket).repartition(*part)
+    d = bucketed.repartition(*part)
     w = Window.partitionBy(*part).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -66,19 +76,20 @@ def keyed_running(df: DataFrame, keys: list[str], bucket: Column, order: list[st
     # Per (key, bucket) totals, then the totals of all earlier buckets of the key.
     aggs = [F.sum(unit).alias("_bn")]
     aggs += [F.max(m).alias(f"_bmax_{m}") for m in maxes]
-    aggs += [F.max(F.when(F.col(c).isNotNull(), F.struct(F.col("_ln").alias("p"), F.col(c).alias("v"))))
+    place = F.struct(*order) if sparse else F.col("_ln")
+    aggs += [F.max(F.when(F.col(c).isNotNull(), F.struct(place.alias("p"), F.col(c).alias("v"))))
              .alias(f"_blast_{c}") for c in lasts]
     if previous:
         aggs.append(F.max_by(F.struct(*previous), F.col("_ln")).alias("_bprev"))
-    summary = d.groupBy(*part).agg(*aggs)
+    summary = (bucketed if sparse else d).groupBy(*part).agg(*aggs)
     wk = Window.partitionBy(*keys).orderBy("_bucket")
     wk_before = wk.rowsBetween(Window.unboundedPreceding, -1)
+    rank = lambda c: F.col(f"_blast_{c}.p") + F.coalesce(F.sum("_bn").over(wk_before), F.lit(0))
     carry = summary.select(
         *part,
         F.coalesce(F.sum("_bn").over(wk_before), F.lit(0)).alias("_cn"),
         *[F.max(f"_bmax_{m}").over(wk_before).alias(f"_cmax_{m}") for m in maxes],
-        *[F.struct((F.col(f"_blast_{c}.p")
-                    + F.coalesce(F.sum("_bn").over(wk_before), F.lit(0))).alias("p"),
+        *[F.struct((F.col(f"_blast_{c}.p") if sparse else rank(c)).alias("p"),
                    F.col(f"_blast_{c}.v").alias("v")).alias(f"_g_{c}") for c in lasts],
         *([F.lag("_bprev", 1).over(wk).alias("_cprev")] if previous else []),
     )
@@ -87,6 +98,8 @@ def keyed_running(df: DataFrame, keys: list[str], bucket: Column, order: list[st
             f"_clast_{c}",
             F.last(F.when(F.col(f"_g_{c}.v").isNotNull(), F.col(f"_g_{c}")), ignorenulls=True)
             .over(wk_before)).drop(f"_g_{c}")
+    if per_key is not None:
+        carry = carry.join(per_key, keys, "left")
     out = d.join(carry, part, "left")
 
     if count:
@@ -94,9 +107,10 @@ def keyed_running(df: DataFrame, keys: list[str], bucket: Column, order: list[st
     for m in maxes:
         out = out.withColumn(f"_max_{m}", F.greatest(F.col(f"_cmax_{m}"), F.col(f"_lmax_{m}")))
     for c in lasts:
-        out = (out.withColumn(f"_last_{c}", F.coalesce(F.col(f"_llast_{c}"), F.col(f"_clast_{c}.v")))
-               .withColumn(f"_lastpos_{c}", F.coalesce(F.col("_cn") + F.col(f"_llastpos_{c}"),
-                                                       F.col(f"_clast_{c}.p"))))
+        out = out.withColumn(f"_last_{c}", F.coalesce(F.col(f"_llast_{c}"), F.col(f"_clast_{c}.v")))
+        if not sparse:
+            out = out.withColumn(f"_lastpos_{c}", F.coalesce(F.col("_cn") + F.col(f"_llastpos_{c}"),
+                                                             F.col(f"_clast_{c}.p")))
     if previous:
         out = out.withColumn("_prev", F.coalesce(F.col("_lprev"), F.col("_cprev")))
     internal = ["_ln", "_cn", "_lprev", "_cprev"]
@@ -129,6 +143,11 @@ def hour_bucket(ts: str) -> Column:
     return F.date_trunc("hour", F.col(ts))
 
 
+def filled_hour_bucket(ts: str) -> Column:
+    """The hour of the timestamp, or for rows without one a bucket before all others."""
+    return F.coalesce(hour_bucket(ts), F.lit(NO_TIME).cast("timestamp"))
+
+
 def week_bucket(ts: str) -> Column:
     """Bucket for keys with a few rows a day, such as cards."""
     return F.date_trunc("week", F.col(ts))

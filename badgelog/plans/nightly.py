@@ -21,6 +21,7 @@ from badgelog.sources import sinks
 from badgelog.sources.files import exists, names_in
 from badgelog.sources.tables import Tables
 
+GATED = ["event_id", "received_at", "feed", "card_id", "outcome", "explicit_direction", "serial", "ip", "fw", "_desk"]
 ALERT_SCANS = "event_id bigint, received_at timestamp_ntz, card_id string, serial string, ip string"
 
 
@@ -29,7 +30,7 @@ def nightly_close_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     checkpoint_root(spark)
     decided = reg.command_outcomes(t.workers, t.worker_commands).checkpoint()
-    gated = gated_events(t.scan_requests, t.manual_punches, t.workers, decided).checkpoint()
+    gated = gated_events(t.scan_requests, t.manual_punches, t.workers, decided).select(*GATED).checkpoint()
     return day_figures(gated, _log_rows(with_log_values(gated, t.attendance_logs)), t.workers, decided, t.dismissals,
                        t.attendance_logs, spark.createDataFrame([], ALERT_SCANS))
 
@@ -88,8 +89,7 @@ def run_nightly_close(spark: SparkSession, tables_dir: str, out_dir: str, day: _
 
     decided = stored(reg.command_outcomes(workers, commands), "command_outcomes")
     gated = stored(gated_events(of_day(t.scan_requests), of_day(t.manual_punches), workers, decided)
-                   .select("event_id", "received_at", "feed", "card_id", "outcome", "explicit_direction",
-                           "serial", "ip", "fw", "_desk"), "gated_events")
+                   .select(*GATED), "gated_events")
     outcomes = stored(with_log_values(gated, logs), "outcomes")
     new_rows = stored(_log_rows(outcomes), "log_rows")
     registrations = accepted_registrations(decided)

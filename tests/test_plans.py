@@ -5,8 +5,11 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from badgelog.operators.direction import resolve_directions
 from badgelog.plans import dashboard, ingest, registry, reports
+from badgelog.sources.tables import Tables
 
 
 def plan_of(df) -> str:
@@ -56,6 +59,25 @@ def test_busy_cards_are_dealt_out_by_key_and_bucket(spark, sf001):
         spark.conf.set(broadcast, before)
 
 
+def _shuffles_of(df, column: str) -> int:
+    """How many exchanges of the plan, joined without broadcasts, move this column."""
+    spark, broadcast = df.sparkSession, "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")
+    try:
+        moved = re.findall(r"Exchange\s*\nInput \[\d+\]: \[([^\]]*)\]", plan_of(df))
+        return sum(f"{column}#" in columns for columns in moved)
+    finally:
+        spark.conf.set(broadcast, before)
+
+
+def test_events_are_shuffled_once_for_their_direction(spark, sf001):
+    logs = Tables(spark, sf001).attendance_logs
+    events = logs.select(F.col("id").alias("event_id"), F.col("scanned_at").alias("received_at"), "card_id",
+                         F.col("direction").alias("explicit_direction"), "device_serial")
+    assert _shuffles_of(resolve_directions(events, logs), "device_serial") == 1
+
+
 def test_day_filter_and_columns_reach_the_scan(spark, sf001):
     plan = plan_of(reports.scans_since_midnight_report(spark, sf001))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(scanned_at", plan)

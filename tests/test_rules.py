@@ -14,6 +14,7 @@ from badgelog.functions.ids import alert_id, card_uid
 from badgelog.operators import aggregates as agg
 from badgelog.operators.admission import ingest_punches, ingest_scans
 from badgelog.operators.alerts import open_alerts
+from badgelog.operators.direction import resolve_directions
 from badgelog.operators.latest import latest_scan
 from badgelog.operators.reads import kept_reads
 from badgelog.plans import reports
@@ -170,6 +171,15 @@ def test_equal_times_break_ties_by_id(spark):
     assert got == {"A1": "OUT", "B1": "IN"}
 
 
+def test_directions_of_events_without_a_card_or_time(spark):
+    logs = spark.sql("SELECT 1L AS id, 'A' AS card_id, 'IN' AS direction, TIMESTAMP_NTZ'2026-03-01 08:00:00' AS scanned_at")
+    events = spark.sql("""SELECT * FROM VALUES (1L, TIMESTAMP_NTZ'2026-03-02 08:00:00', 'A'), (2L, NULL, 'A'), (3L, NULL, NULL),
+                          (4L, TIMESTAMP_NTZ'2026-03-02 10:00:00', NULL) AS e(event_id, received_at, card_id)""")
+    got = resolve_directions(events.withColumn("explicit_direction", F.lit(None).cast("string")), logs)
+    # The event of card A without a time comes first, so the other one is the second.
+    assert {r.event_id: r.direction for r in got.collect()} == {1: "IN", 2: "IN", 3: "OUT", 4: "OUT"}
+
+
 def test_debounce_keeps_from_last_kept_read(spark):
     schema = "event_id bigint, received_at timestamp_ntz, uid binary, reader string, serial string, ip string, fw string"
     ms = [0, 1500, 3000, 4500, 5000]
