ingest_all_feeds: decode and look up the scans once for both passes

Symptom: ingest_all_feeds decoded every scan body twice and shuffled the decoded scans twice, because directions need two passes with different columns.
Evidence: on 0.01 GB it wrote 23 MB of shuffle data and read 28 MB. The plan showed both the registry lookup and the deal by card and hour twice.
Fix: accepted scans are checkpointed after the lookup and both passes read them. History no longer needs a shuffle of its own either, since it comes with the card's running totals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1747 -> 1162 s, shuffle 2.72 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.60 GB, longest task 54 -> 41 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 7456 -> 4045 s, shuffle 23.78 -> 16.74 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 3.59 GB, longest task 59 -> 40 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1649 -> 989 s, shuffle 2.71 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 48 -> 36 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -18,6 +18,7 @@ from badgelog.operators import reads as rd
 from badgelog.operators import requests as rq
 from badgelog.operators.lateness import replay_bounds
 from badgelog.operators.replay import ingest_with_registry_changes
+from badgelog.session import checkpoint_root
 from badgelog.sources import sinks
 from badgelog.sources.tables import Tables
 
@@ -47,8 +48,11 @@ def streaming_replay_bounds_report(spark: SparkSession, tables_dir: str) -> Data
 
 def ingest_all_feeds_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    rows = adm.new_log_rows(adm.scan_outcomes(t.scan_requests, t.workers),
-                            adm.punch_outcomes(t.manual_punches, t.workers), t.attendance_logs)
+    checkpoint_root(spark)
+    # Directions take two passes over the scans, so they are decoded and looked up once before.
+    scans = (adm.scan_outcomes(t.scan_requests, t.workers).where(F.col("outcome") == "accepted")
+             .select("event_id", "received_at", "card_id", "outcome", "explicit_direction", "serial", "ip", "fw").checkpoint())
+    rows = adm.new_log_rows(scans, adm.punch_outcomes(t.manual_punches, t.workers), t.attendance_logs)
     return rows.select(*adm.LOG_ROW)
 
 

@@ -78,6 +78,10 @@ def test_events_are_shuffled_once_for_their_direction(spark, sf001):
     assert _shuffles_of(resolve_directions(events, logs), "device_serial") == 1
 
 
+def test_scan_bodies_are_decoded_once_for_all_feeds(spark, sf001):
+    assert "body#" not in plan_of(BATCH["ingest_all_feeds"](spark, sf001))   # both passes read decoded scans
+
+
 def test_day_filter_and_columns_reach_the_scan(spark, sf001):
     plan = plan_of(reports.scans_since_midnight_report(spark, sf001))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(scanned_at", plan)
