@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from badgelog.operators.direction import resolve_directions
+from badgelog.operators.scan import recent_previous
 from badgelog.plans import dashboard, ingest, registry, reports
 from badgelog.sources.tables import Tables
 
@@ -82,6 +83,12 @@ def test_scan_bodies_are_decoded_once_for_all_feeds(spark, sf001):
     assert "body#" not in plan_of(BATCH["ingest_all_feeds"](spark, sf001))   # both passes read decoded scans
 
 
+def test_looking_back_shuffles_no_second_hour(spark, sf001):
+    logs = Tables(spark, sf001).attendance_logs.select("card_id", "scanned_at", "id")
+    seen = recent_previous(logs, ["card_id"], "scanned_at", ["scanned_at", "id"], ("id",), 1_999_999)
+    assert (_shuffles_of(seen, "_bucket"), _shuffles_of(seen, "_hour")) == (1, 0)
+
+
 def test_day_filter_and_columns_reach_the_scan(spark, sf001):
     plan = plan_of(reports.scans_since_midnight_report(spark, sf001))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(scanned_at", plan)
